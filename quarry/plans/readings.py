@@ -16,7 +16,7 @@ thereby spread over up to twelve tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,6 +24,7 @@ from quarry.functions.parsing import (
     decimal_number, season_of, tenths_f_to_celsius, whole_number,
 )
 from quarry.session import fresh_dir
+from quarry.sources.csv import merge_csv_parts, read_csv_inferred, write_delimited
 from quarry.sources.tables import overwrite_parquet, read_table
 
 RAW_COLUMNS = ["station", "month", "day", "hour", "temp", "flag", "latitude",
@@ -305,3 +306,33 @@ def snapshot_at_job(spark: SparkSession, root: str) -> DataFrame:
 
 def count_readings_at_job(spark: SparkSession, root: str) -> DataFrame:
     return count_readings_at(read_raw_readings(spark, root), 9, 22, 17)
+
+
+# ---------------------------------------------------------------- CSV exchange
+
+def first_half_year(raw: DataFrame) -> Column:
+    """True for rows whose trimmed month is a whole number from 1 to 6."""
+    return F.coalesce(whole_number("month").between(1, 6), F.lit(False))
+
+
+def export_half_years(raw: DataFrame, folder: str) -> list[str]:
+    """Write raw readings as two CSV datasets with header lines and CR LF
+    line ends: months 1-6 and everything else. Returns their paths."""
+    first, second = f"{folder}/first_half", f"{folder}/second_half"
+    write_delimited(raw.filter(first_half_year(raw)), first, header=True, line_sep="\r\n")
+    write_delimited(raw.filter(~first_half_year(raw)), second, header=True, line_sep="\r\n")
+    return [first, second]
+
+
+def readings_csv_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
+    """Export the raw readings as two half-year CSV files and read them back
+    as one table with the declared schema; a file whose header names the
+    columns in another order fails the read."""
+    paths = export_half_years(read_raw_readings(spark, root), fresh_dir(spark, "readings_csv"))
+    return merge_csv_parts(spark, paths, RAW_SCHEMA)
+
+
+def readings_csv_inferred_job(spark: SparkSession, root: str) -> DataFrame:
+    """Read exported readings with names from the header and inferred types."""
+    paths = export_half_years(read_raw_readings(spark, root), fresh_dir(spark, "readings_csv"))
+    return read_csv_inferred(spark, paths)

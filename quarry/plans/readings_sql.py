@@ -111,3 +111,10 @@ COUNT_READINGS_AT_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS reading_count FROM readings
 WHERE {_whole('month')} = 9 AND {_whole('day')} = 22 AND {_whole('hour')} = 17
 """
+
+READINGS_CSV_ROUNDTRIP_SQL = """
+SELECT """ + ", ".join(f"CASE WHEN {c} = '' THEN NULL ELSE {c} END AS {c}" for c in
+                       ["station", "month", "day", "hour", "temp", "flag", "latitude", "longitude",
+                        "elevation", "state", "name"]) + """
+FROM readings
+"""

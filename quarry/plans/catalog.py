@@ -63,7 +63,7 @@ def list_tables(tables: DataFrame) -> DataFrame:
     return (
         snapshots(tables).filter(F.col("table_type") == "BASE TABLE")
         .select("site", "env", "table_catalog", "table_schema", "table_name").distinct()
-        .orderBy("site", "env", "table_name")
+        .orderBy("site", "env", "table_name", F.asc_nulls_first("table_catalog"), F.asc_nulls_first("table_schema"))
     )
 
 
@@ -187,7 +187,7 @@ def char_width_per_table(columns: DataFrame, length_col: str = "data_length") ->
     return (
         distinct_snapshots(columns).filter(is_character("data_type"))
         .groupBy(*SNAPSHOT, "table_name").agg(F.sum(length_col).cast("bigint").alias("char_width"))
-        .orderBy(F.desc_nulls_last("char_width"), "table_name")
+        .orderBy(F.desc_nulls_last("char_width"), "table_name", "site", "env")
     )
 
 
@@ -197,7 +197,7 @@ def row_width_per_table(columns: DataFrame) -> DataFrame:
     return (
         distinct_snapshots(columns).filter(~F.coalesce(is_binary("data_type"), F.lit(False)))
         .groupBy(*SNAPSHOT, "table_name").agg(F.sum(width).cast("bigint").alias("row_width"))
-        .orderBy(F.desc_nulls_last("row_width"), "table_name")
+        .orderBy(F.desc_nulls_last("row_width"), "table_name", "site", "env")
     )
 
 
@@ -209,7 +209,7 @@ def binary_columns(columns: DataFrame) -> DataFrame:
 def temporal_columns(columns: DataFrame) -> DataFrame:
     return snapshots(columns).filter(is_temporal("data_type")) \
         .select(*SNAPSHOT, "table_name", "column_name", "data_type").distinct() \
-        .orderBy("column_name", "table_name")
+        .orderBy("column_name", "table_name", "site", "env", "data_type")
 
 
 def temporal_name_frequency(columns: DataFrame) -> DataFrame:

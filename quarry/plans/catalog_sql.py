@@ -21,7 +21,8 @@ _FAMILY = """CASE WHEN upper(data_type) LIKE '%CHAR%' THEN 'character'
 
 LIST_TABLES_SQL = f"""
 SELECT DISTINCT site, env, table_catalog, table_schema, table_name FROM {_TABS}
-WHERE table_type = 'BASE TABLE' ORDER BY site, env, table_name
+WHERE table_type = 'BASE TABLE'
+ORDER BY site, env, table_name, table_catalog NULLS FIRST, table_schema NULLS FIRST
 """
 
 CATALOG_TOTALS_SQL = f"""
@@ -80,19 +81,19 @@ WHERE upper(data_type) LIKE '%CHAR%' GROUP BY ALL
 
 CHAR_WIDTH_PER_TABLE_SQL = f"""
 SELECT site, env, table_name, CAST(sum(data_length) AS BIGINT) AS char_width FROM {_DCOLS}
-WHERE upper(data_type) LIKE '%CHAR%' GROUP BY ALL ORDER BY char_width DESC NULLS LAST, table_name
+WHERE upper(data_type) LIKE '%CHAR%' GROUP BY ALL ORDER BY char_width DESC NULLS LAST, table_name, site, env
 """
 
 ROW_WIDTH_PER_TABLE_SQL = f"""
 SELECT site, env, table_name, CAST(sum(data_length + coalesce(num_precision, 0)) AS BIGINT) AS row_width
-FROM {_DCOLS} WHERE NOT coalesce({_BINARY}, false) GROUP BY ALL ORDER BY row_width DESC NULLS LAST, table_name
+FROM {_DCOLS} WHERE NOT coalesce({_BINARY}, false) GROUP BY ALL ORDER BY row_width DESC NULLS LAST, table_name, site, env
 """
 
 BINARY_COLUMNS_SQL = f"SELECT DISTINCT site, env, table_name, column_name, data_type FROM {_COLS} WHERE {_BINARY}"
 
 TEMPORAL_COLUMNS_SQL = f"""
 SELECT DISTINCT site, env, table_name, column_name, data_type FROM {_COLS} WHERE {_TEMPORAL}
-ORDER BY column_name, table_name
+ORDER BY column_name, table_name, site, env, data_type
 """
 
 TEMPORAL_NAME_FREQUENCY_SQL = f"""

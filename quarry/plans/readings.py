@@ -246,7 +246,7 @@ def snapshot_at(raw: DataFrame, month: int = 9, day: int = 22, hour: int = 17) -
     return (
         _at_instant(raw, month, day, hour)
         .select("station", "name", decimal_number("temp").alias("temp_raw"))
-        .orderBy(F.asc_nulls_first("name"), F.asc_nulls_first("temp_raw"))
+        .orderBy(F.asc_nulls_first("name"), F.asc_nulls_first("temp_raw"), F.asc_nulls_first("station"))
     )
 
 

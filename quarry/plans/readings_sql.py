@@ -104,7 +104,7 @@ WHERE rn = 1
 SNAPSHOT_AT_SQL = f"""
 SELECT station, name, {_decimal('temp')} AS temp_raw FROM readings
 WHERE {_whole('month')} = 9 AND {_whole('day')} = 22 AND {_whole('hour')} = 17
-ORDER BY name NULLS FIRST, temp_raw NULLS FIRST
+ORDER BY name NULLS FIRST, temp_raw NULLS FIRST, station NULLS FIRST
 """
 
 COUNT_READINGS_AT_SQL = f"""

@@ -39,7 +39,7 @@ SELECT word, CAST(count(*) AS BIGINT) AS count FROM ({_words(_PUNCT_NO_DQUOTE, F
 GROUP BY word ORDER BY count DESC, word LIMIT 10
 """
 
-APPROX_VOCABULARY_SIZE_SQL = f"""
+EXACT_VOCABULARY_SIZE_SQL = f"""
 SELECT CAST(count(DISTINCT word) AS BIGINT) AS distinct_words FROM ({_words(_EDGE, False)})
 """
 

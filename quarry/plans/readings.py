@@ -129,12 +129,13 @@ def hour_of_year(month, day, hour):
     return F.when(valid, ((before + d - 1) * 24 + h).cast("bigint"))
 
 
-def _order_key(day, hour, celsius):
-    """Sort key equal to ordering by (day, hour, celsius), nulls first."""
+def _order_key(day, hour, celsius, state):
+    """Sort key equal to ordering by (day, hour, celsius, state), nulls first."""
     return F.struct(
         F.col(day).isNotNull().alias("d0"), F.col(day).alias("d"),
         F.col(hour).isNotNull().alias("h0"), F.col(hour).alias("h"),
         F.col(celsius).isNotNull().alias("c0"), F.col(celsius).alias("c"),
+        F.col(state).isNotNull().alias("s0"), F.col(state).alias("s"),
     )
 
 
@@ -142,7 +143,9 @@ def step_deltas(loaded: DataFrame) -> DataFrame:
     """Every loaded reading with its station's previous reading.
 
     Readings of a station are ordered by (month, day, hour), nulls first, and
-    equal times by Celsius, nulls first. Adds prev_month, prev_day, prev_hour,
+    equal times by Celsius, nulls first; rows equal in all of these are
+    ordered by state (nulls first) so that the result does not depend on
+    the input order. Adds prev_month, prev_day, prev_hour,
     prev_celsius (null for a station's first reading, which also gets
     has_prev = false) and delta = prev_celsius - celsius.
 
@@ -153,14 +156,15 @@ def step_deltas(loaded: DataFrame) -> DataFrame:
     """
     base = loaded.select("station", "state", "month", "day", "hour", "celsius")
     w = Window.partitionBy("station", "month").orderBy(
-        F.asc_nulls_first("day"), F.asc_nulls_first("hour"), F.asc_nulls_first("celsius"))
+        F.asc_nulls_first("day"), F.asc_nulls_first("hour"), F.asc_nulls_first("celsius"),
+        F.asc_nulls_first("state"))
     seq = (
         base.withColumn("_rn", F.row_number().over(w))
         .withColumn("_lag_day", F.lag("day").over(w))
         .withColumn("_lag_hour", F.lag("hour").over(w))
         .withColumn("_lag_celsius", F.lag("celsius").over(w))
     )
-    last = seq.groupBy("station", "month").agg(F.max(_order_key("day", "hour", "celsius")).alias("_last"))
+    last = seq.groupBy("station", "month").agg(F.max(_order_key("day", "hour", "celsius", "state")).alias("_last"))
     wm = Window.partitionBy("station").orderBy("month")
     boundary = last.select(
         "station", "month",

@@ -60,7 +60,8 @@ FROM loaded GROUP BY state, month
 _STEP_DELTAS_SQL = f"""
 WITH loaded AS ({LOADED_READINGS_SQL}),
 o AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY month NULLS FIRST, day NULLS FIRST,
-                                   hour NULLS FIRST, celsius NULLS FIRST) AS rn FROM loaded),
+                                   hour NULLS FIRST, celsius NULLS FIRST, state NULLS FIRST) AS rn
+      FROM loaded),
 d AS (SELECT o.*, lag(celsius) OVER w AS prev_celsius, lag(month) OVER w AS prev_month,
              lag(day) OVER w AS prev_day, lag(hour) OVER w AS prev_hour,
              lag(celsius) OVER w - celsius AS delta

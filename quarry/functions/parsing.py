@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # White space as the jobs understand it: space, tab, LF, CR, FF, VT.
 WHITE_SPACE = " \t\n\r\f\u000b"
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A character that cannot occur in a (blank-padded) whole or decimal number.
+_NOT_WHOLE = r"[^0-9+\- \t\n\r\f\x0B]"
+_NOT_DECIMAL = r"[^0-9.+\- \t\n\r\f\x0B]"
 
 # Season labels by month: spring 3-5, summer 6-8, autumn 9-11, winter 12, 1, 2.
 SEASONS = {"spring": (3, 4, 5), "summer": (6, 7, 8), "autumn": (9, 10, 11), "winter": (12, 1, 2)}
@@ -26,16 +27,23 @@ def trim_ws(c) -> Column:
 
 def whole_number(c, type_name: str = "int") -> Column:
     """The trimmed value as an integer when it is a whole decimal number
-    ('07' is 7), otherwise null ('7.5', '', 'M', a header word)."""
-    t = trim_ws(c)
-    return F.when(t.rlike(WHOLE_NUMBER), t.try_cast(type_name))
+    ('07' is 7), otherwise null ('7.5', '', 'M', a header word, overflow).
+
+    A safe cast already trims and accepts exactly an optional sign and
+    digits; the character guard keeps control characters other than white
+    space from being trimmed as well."""
+    c = _col(c)
+    return F.when(~c.rlike(_NOT_WHOLE), c.try_cast(type_name))
 
 
 def decimal_number(c) -> Column:
     """The trimmed value as a double when it is a decimal number
-    ('715.0', ' 715'), otherwise null ('M', '-', '')."""
-    t = trim_ws(c)
-    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+    ('715.0', ' 715', '.5'), otherwise null ('M', '-', '', '1e5', 'NaN').
+
+    The guard admits only digits, sign, point and white space, so the safe
+    cast cannot take exponents, 'NaN', 'Infinity' or type suffixes."""
+    c = _col(c)
+    return F.when(~c.rlike(_NOT_DECIMAL), c.try_cast("double"))
 
 
 def tenths_f_to_celsius(c) -> Column:

@@ -1,0 +1,19 @@
+"""Spreading a narrow scan before heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when its scan yields fewer partitions.
+
+    A large table arrives in many files and splits and is returned unchanged;
+    a single unsplittable file (one Parquet row group) would otherwise run all
+    parsing and tokenising in one task. Columns not used later are pruned
+    before the exchange, so only what the job needs moves."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

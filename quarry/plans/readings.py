@@ -129,16 +129,6 @@ def hour_of_year(month, day, hour):
     return F.when(valid, ((before + d - 1) * 24 + h).cast("bigint"))
 
 
-def _order_key(day, hour, celsius, state):
-    """Sort key equal to ordering by (day, hour, celsius, state), nulls first."""
-    return F.struct(
-        F.col(day).isNotNull().alias("d0"), F.col(day).alias("d"),
-        F.col(hour).isNotNull().alias("h0"), F.col(hour).alias("h"),
-        F.col(celsius).isNotNull().alias("c0"), F.col(celsius).alias("c"),
-        F.col(state).isNotNull().alias("s0"), F.col(state).alias("s"),
-    )
-
-
 def step_deltas(loaded: DataFrame) -> DataFrame:
     """Every loaded reading with its station's previous reading.
 
@@ -154,7 +144,10 @@ def step_deltas(loaded: DataFrame) -> DataFrame:
     the last reading of the station's nearest earlier month, found on a small
     per-(station, month) table and joined back on the same keys.
     """
-    base = loaded.select("station", "state", "month", "day", "hour", "celsius")
+    # station is never null in readings; stating it lets both branches below
+    # share one exchange (the boundary join would otherwise add the filter
+    # to one side only).
+    base = loaded.select("station", "state", "month", "day", "hour", "celsius").filter(F.col("station").isNotNull())
     w = Window.partitionBy("station", "month").orderBy(
         F.asc_nulls_first("day"), F.asc_nulls_first("hour"), F.asc_nulls_first("celsius"),
         F.asc_nulls_first("state"))
@@ -164,7 +157,12 @@ def step_deltas(loaded: DataFrame) -> DataFrame:
         .withColumn("_lag_hour", F.lag("hour").over(w))
         .withColumn("_lag_celsius", F.lag("celsius").over(w))
     )
-    last = seq.groupBy("station", "month").agg(F.max(_order_key("day", "hour", "celsius", "state")).alias("_last"))
+    # The last reading of each (station, month), taken from the window's own
+    # numbering: the aggregate reuses the window's partitioning, and both
+    # branches share one exchange, so the readings are scanned once.
+    last = seq.groupBy("station", "month").agg(
+        F.max_by(F.struct(F.col("day").alias("d"), F.col("hour").alias("h"), F.col("celsius").alias("c")),
+                 "_rn").alias("_last"))
     wm = Window.partitionBy("station").orderBy("month")
     boundary = last.select(
         "station", "month",

@@ -26,6 +26,7 @@ from quarry.functions.text import (
     ASCII_PUNCTUATION_NO_DQUOTE, DISTINCT_WORDS_DELETE, EDGE_PUNCTUATION,
     delete_chars, keyed_ref, keyed_text, strip_chars, tokens,
 )
+from quarry.operators.spread import spread
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
@@ -38,6 +39,12 @@ def read_verses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "verses")
 
 
+def _tokenising(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed lines for the jobs that split every line into tokens: spread
+    over the cores when the table arrives as one narrow file."""
+    return spread(read_verses(spark, root))
+
+
 def read_roster(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "roster_lines")
 
@@ -236,7 +243,7 @@ def parse_keyed_text_job(spark: SparkSession, root: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Count words and save them as 'word<TAB>count' lines; returns the saved counts."""
-    counts = word_count(read_verses(spark, root))
+    counts = word_count(_tokenising(spark, root))
     out = fresh_dir(spark, "word_count")
     counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value")) \
         .write.mode("overwrite").text(out)
@@ -248,19 +255,19 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_length_histogram_job(spark: SparkSession, root: str) -> DataFrame:
-    return word_length_histogram(read_verses(spark, root))
+    return word_length_histogram(_tokenising(spark, root))
 
 
 def top_words_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_words(read_verses(spark, root), 10)
+    return top_words(_tokenising(spark, root), 10)
 
 
 def longest_records_job(spark: SparkSession, root: str) -> DataFrame:
-    return longest_records(read_verses(spark, root), 1)
+    return longest_records(_tokenising(spark, root), 1)
 
 
 def most_distinct_words_job(spark: SparkSession, root: str) -> DataFrame:
-    return most_distinct_words(read_verses(spark, root), 1)
+    return most_distinct_words(_tokenising(spark, root), 1)
 
 
 def count_records_with_word_job(spark: SparkSession, root: str) -> DataFrame:
@@ -280,11 +287,11 @@ def oversized_values_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_words_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_top_words(read_verses(spark, root), 10)
+    return approx_top_words(_tokenising(spark, root), 10)
 
 
 def approx_vocabulary_size_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_vocabulary_size(read_verses(spark, root))
+    return approx_vocabulary_size(_tokenising(spark, root))
 
 
 def players_by_federation_sex_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import fresh_dir
-from quarry.sources.tables import append_parquet, overwrite_parquet, read_table
+from quarry.session import fresh_dir, fresh_table_name
+from quarry.sources.tables import append_to_table, read_table, store_table
 
 
 def read_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +86,6 @@ def append_match_result_job(spark: SparkSession, root: str, row: tuple = (357, 3
     """Store the match table, append one literal result row to the stored
     table and return the whole stored table."""
     matches = read_matches(spark, root)
-    path = fresh_dir(spark, "match_results")
-    overwrite_parquet(matches, path)
-    literal = spark.createDataFrame([row], matches.schema)
-    return append_parquet(literal, path)
+    table = fresh_table_name("match_results")
+    store_table(matches, table, fresh_dir(spark, table))
+    return append_to_table(spark.createDataFrame([row], matches.schema), table)

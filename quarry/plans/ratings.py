@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.constraints import constraint_violations
-from quarry.session import fresh_dir
-from quarry.sources.tables import append_parquet, overwrite_parquet, read_table
+from quarry.session import fresh_dir, fresh_table_name
+from quarry.sources.tables import append_to_table, read_table, replace_table, store_table
 
 
 def read_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -191,22 +191,40 @@ def low_ratings_outside_years_job(spark: SparkSession, root: str) -> DataFrame:
     return low_ratings_outside_years(read_ratings(spark, root), read_movies(spark, root))
 
 
+def _stored(spark: SparkSession, root: str, name: str) -> str:
+    """Store a table of ``root`` as a named table of this run; returns its name."""
+    table = fresh_table_name(name)
+    store_table(read_table(spark, root, name), table, fresh_dir(spark, table))
+    return table
+
+
 def delete_low_ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    """Store the ratings left after the delete as a new table version."""
-    kept = delete_matching_ratings(read_ratings(spark, root), read_movies(spark, root))
-    return overwrite_parquet(kept, fresh_dir(spark, "ratings"))
+    """Replace a stored ratings table with the ratings left after the delete."""
+    table = _stored(spark, root, "ratings")
+    movies = read_movies(spark, root)
+    return replace_table(spark, table, lambda current: delete_matching_ratings(current, movies),
+                         fresh_dir(spark, table))
 
 
 def raise_year_of_top_movies_job(spark: SparkSession, root: str) -> DataFrame:
-    """Store the updated movies as a new table version."""
-    updated = raise_year_of_top_movies(read_movies(spark, root), read_ratings(spark, root))
-    return overwrite_parquet(updated, fresh_dir(spark, "movies"))
+    """Replace a stored movies table with the updated movies."""
+    table = _stored(spark, root, "movies")
+    ratings = read_ratings(spark, root)
+    return replace_table(spark, table, lambda current: raise_year_of_top_movies(current, ratings),
+                         fresh_dir(spark, table))
 
 
 def insert_ratings_for_reviewer_job(spark: SparkSession, root: str) -> DataFrame:
     """Append the new ratings to a stored ratings table; returns the new rows."""
-    new = insert_ratings(read_ratings(spark, root), read_reviewers(spark, root), read_movies(spark, root))
-    return append_parquet(new, fresh_dir(spark, "ratings_inserted"))
+    table = _stored(spark, root, "ratings")
+    new = insert_ratings(spark.table(table), read_reviewers(spark, root), read_movies(spark, root))
+    # The new rows are read from the table they are appended to, so they are
+    # staged first; evaluated after the append they would include themselves.
+    staging = fresh_dir(spark, table + "_new")
+    new.write.mode("overwrite").parquet(staging)
+    new_rows = spark.read.parquet(staging)
+    append_to_table(new_rows, table)
+    return new_rows
 
 
 def movies_averaging_at_least_job(spark: SparkSession, root: str) -> DataFrame:

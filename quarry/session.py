@@ -61,3 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run's output."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def fresh_table_name(purpose: str) -> str:
+    """A new, unique table name for one run's stored table."""
+    return f"{purpose}_{uuid.uuid4().hex[:12]}"

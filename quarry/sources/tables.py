@@ -49,3 +49,30 @@ def define_view(df: DataFrame, name: str) -> DataFrame:
     """Name a frame for later SQL; views may be built on views."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def store_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Store ``df`` as the named table with its data at ``path``."""
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def replace_table(spark: SparkSession, name: str, change, new_path: str) -> DataFrame:
+    """Replace the contents of a stored table with ``change(current)``.
+
+    The new contents are written to a new folder while the current version
+    is still being read, and the table is then pointed at it; a reader sees
+    either the old or the new version, never a half-written one. The old
+    folder is left for the caller to retire."""
+    new = change(spark.table(name))
+    new.write.mode("overwrite").parquet(new_path)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_path}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def append_to_table(df: DataFrame, name: str) -> DataFrame:
+    """Append rows to a stored table, matching columns by name."""
+    df.write.mode("append").format("parquet").saveAsTable(name)
+    df.sparkSession.catalog.refreshTable(name)
+    return df.sparkSession.table(name)

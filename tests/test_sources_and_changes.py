@@ -73,3 +73,16 @@ def test_delete_and_low_ratings_partition_known_ratings(spark, data_dir):
         assert kept.unionByName(removed).exceptAll(known).count() == 0
     assert kept.filter(F.col("stars") < 4).join(
         movies.filter("release_year < 1970 or release_year > 2000"), "movie_id", "left_semi").count() == 0
+
+
+def test_stored_table_replace_and_append(spark):
+    from quarry.sources.tables import append_to_table, replace_table, store_table
+    folder = tempfile.mkdtemp(prefix="tbl-")
+    df = spark.createDataFrame([(1, 3), (2, 5), (3, 1)], "movie_id long, stars int")
+    store_table(df, "stored_ratings_test", folder + "/v1")
+    replaced = replace_table(spark, "stored_ratings_test", lambda cur: cur.filter("stars >= 3"), folder + "/v2")
+    assert sorted(r.movie_id for r in replaced.collect()) == [1, 2]
+    # the first version is untouched; readers of the table see the new one
+    assert spark.read.parquet(folder + "/v1").count() == 3
+    appended = append_to_table(spark.createDataFrame([(5, 9)], "stars int, movie_id long"), "stored_ratings_test")
+    assert sorted(tuple(r) for r in appended.collect()) == [(1, 3), (2, 5), (9, 5)]

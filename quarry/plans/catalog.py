@@ -454,3 +454,12 @@ def schema_drift_report_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "schema_drift")
     catalog_key_violations(columns).write.mode("overwrite").parquet(out + "/violations")
     return create_table_as(schema_drift_report(columns), "schema_drift_report", out + "/report")
+
+
+def drift_summary(columns: DataFrame) -> DataFrame:
+    """Per site, non-production env and kind of drift, the number of findings."""
+    return schema_drift_report(columns).groupBy("site", "env", "kind").agg(F.count(F.lit(1)).alias("findings"))
+
+
+def drift_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return drift_summary(_cols(spark, root))

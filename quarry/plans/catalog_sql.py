@@ -193,3 +193,7 @@ SELECT site, env, 'extra_table' AS kind, table_name, CAST(NULL AS VARCHAR) AS co
 UNION ALL SELECT site, env, 'extra_column', table_name, column_name FROM ({EXTRA_COLUMNS_SQL})
 UNION ALL SELECT DISTINCT site, env, 'changed_column', table_name, column_name FROM ({_PAIRS})
 """
+
+DRIFT_SUMMARY_SQL = f"""
+SELECT site, env, kind, CAST(count(*) AS BIGINT) AS findings FROM ({SCHEMA_DRIFT_REPORT_SQL}) GROUP BY ALL
+"""

@@ -338,3 +338,74 @@ def readings_csv_inferred_job(spark: SparkSession, root: str) -> DataFrame:
     """Read exported readings with names from the header and inferred types."""
     paths = export_half_years(read_raw_readings(spark, root), fresh_dir(spark, "readings_csv"))
     return read_csv_inferred(spark, paths)
+
+
+# ---------------------------------------------------------------- data quality
+
+HOURS_PER_YEAR = 8760
+
+
+def restated_readings(loaded: DataFrame) -> DataFrame:
+    """Station hours reported with more than one distinct Celsius value:
+    (station, month, day, hour, min_celsius, max_celsius, distinct_values).
+    Repeats of the same value are not restatements."""
+    values = loaded.filter(F.col("day").isNotNull() & F.col("hour").isNotNull() & F.col("celsius").isNotNull()) \
+        .select("station", "month", "day", "hour", "celsius").distinct()
+    return (
+        values.groupBy("station", "month", "day", "hour")
+        .agg(F.min("celsius").alias("min_celsius"), F.max("celsius").alias("max_celsius"),
+             F.count(F.lit(1)).alias("distinct_values"))
+        .filter(F.col("distinct_values") > 1)
+    )
+
+
+def station_coverage(loaded: DataFrame) -> DataFrame:
+    """Per station: hours of the year with a usable reading (valid time and
+    a Celsius value), their share of the 8,760 hours, and the longest run of
+    hours without one between two usable hours (null with fewer than two).
+
+    Distinct usable hours of a station are bounded by the hours of a year,
+    so the per-station window holds at most 8,760 rows whatever the input."""
+    hours = loaded.filter(F.col("celsius").isNotNull()) \
+        .select("station", hour_of_year("month", "day", "hour").alias("h")) \
+        .filter(F.col("h").isNotNull()).distinct()
+    w = Window.partitionBy("station").orderBy("h")
+    gaps = hours.withColumn("_gap", F.col("h") - F.lag("h").over(w) - 1)
+    return gaps.groupBy("station").agg(
+        F.count(F.lit(1)).alias("usable_hours"),
+        (F.count(F.lit(1)) / F.lit(float(HOURS_PER_YEAR))).alias("coverage"),
+        F.max("_gap").cast("bigint").alias("longest_gap_hours"),
+    )
+
+
+def readings_quality(raw: DataFrame) -> DataFrame:
+    """Per state as delivered: raw rows, header lines, rows without a usable
+    month, loaded rows without a usable temperature, and surplus copies of
+    exactly repeated rows."""
+    header = F.lit(True)
+    for c in RAW_COLUMNS:
+        header = header & (F.col(c) == F.lit(c.upper()))
+    month = whole_number("month")
+    copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    surplus = copies.groupBy("state").agg(F.sum(F.col("_n") - 1).alias("repeated_rows"))
+    counts = raw.groupBy("state").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count(F.when(F.coalesce(header, F.lit(False)), 1)).alias("header_rows"),
+        F.count(F.when(month.isNull(), 1)).alias("no_month_rows"),
+        F.count(F.when(month.isNotNull() & decimal_number("temp").isNull(), 1)).alias("no_temp_rows"),
+    )
+    return counts.join(surplus, counts["state"].eqNullSafe(surplus["state"])).select(
+        counts["state"], "raw_rows", "header_rows", "no_month_rows", "no_temp_rows",
+        F.col("repeated_rows").cast("bigint").alias("repeated_rows"))
+
+
+def restated_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    return restated_readings(_loaded(spark, root))
+
+
+def station_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return station_coverage(_loaded(spark, root))
+
+
+def readings_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    return readings_quality(read_raw_readings(spark, root))

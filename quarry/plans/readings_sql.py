@@ -119,3 +119,41 @@ SELECT """ + ", ".join(f"CASE WHEN {c} = '' THEN NULL ELSE {c} END AS {c}" for c
                         "elevation", "state", "name"]) + """
 FROM readings
 """
+
+RESTATED_READINGS_SQL = f"""
+WITH loaded AS ({LOADED_READINGS_SQL}),
+v AS (SELECT DISTINCT station, month, day, hour, celsius FROM loaded
+      WHERE day IS NOT NULL AND hour IS NOT NULL AND celsius IS NOT NULL)
+SELECT station, month, day, hour, min(celsius) AS min_celsius, max(celsius) AS max_celsius,
+       CAST(count(*) AS BIGINT) AS distinct_values
+FROM v GROUP BY ALL HAVING count(*) > 1
+"""
+
+STATION_COVERAGE_SQL = f"""
+WITH loaded AS ({LOADED_READINGS_SQL}),
+h AS (SELECT DISTINCT station, {_HOY.format(m='month', d='day', h='hour')} AS h FROM loaded
+      WHERE celsius IS NOT NULL),
+g AS (SELECT station, h, h - lag(h) OVER (PARTITION BY station ORDER BY h) - 1 AS gap FROM h WHERE h IS NOT NULL)
+SELECT station, CAST(count(*) AS BIGINT) AS usable_hours, count(*) / 8760.0 AS coverage,
+       CAST(max(gap) AS BIGINT) AS longest_gap_hours
+FROM g GROUP BY station
+"""
+
+_HEADER = " AND ".join(f"{c} = '{c.upper()}'" for c in
+                       ["station", "month", "day", "hour", "temp", "flag", "latitude", "longitude",
+                        "elevation", "state", "name"])
+READINGS_QUALITY_SQL = f"""
+WITH c AS (
+  SELECT state, CAST(count(*) AS BIGINT) AS raw_rows,
+         CAST(count(*) FILTER (WHERE coalesce({_HEADER}, false)) AS BIGINT) AS header_rows,
+         CAST(count(*) FILTER (WHERE {_whole('month')} IS NULL) AS BIGINT) AS no_month_rows,
+         CAST(count(*) FILTER (WHERE {_whole('month')} IS NOT NULL AND {_decimal('temp')} IS NULL) AS BIGINT)
+           AS no_temp_rows
+  FROM readings GROUP BY state),
+r AS (SELECT state, CAST(sum(n - 1) AS BIGINT) AS repeated_rows FROM (
+        SELECT state, count(*) AS n FROM readings
+        GROUP BY station, month, day, hour, temp, flag, latitude, longitude, elevation, state, name)
+      GROUP BY state)
+SELECT c.state, raw_rows, header_rows, no_month_rows, no_temp_rows, repeated_rows
+FROM c JOIN r ON c.state IS NOT DISTINCT FROM r.state
+"""

@@ -192,8 +192,10 @@ def approx_top_words(lines: DataFrame, k: int = 10, counters: int = SKETCH_COUNT
     return merged.orderBy(F.desc("count"), F.asc("word")).limit(k)
 
 
-def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++)."""
+def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct words (HyperLogLog++ with 2^14 registers
+    at the default relative standard deviation of 1%, so a 3% error is more
+    than three deviations away). Each task keeps one fixed-size sketch."""
     return word_tokens(lines).agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words"))
 
 

@@ -1,0 +1,163 @@
+"""Relational building blocks: projection, filters, keyed aggregates, ordering,
+anti-join shapes and set-valued columns.
+
+Each is plain DataFrame code, so Catalyst pushes the filters and column
+choices into the scans and keeps the expressions in generated code.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _c(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+# ---------------------------------------------------------------- projection and filters
+
+def project(df: DataFrame, columns: list, rename: dict | None = None) -> DataFrame:
+    """Pick columns by name or by 1-based position and optionally rename them."""
+    rename = rename or {}
+    names = [df.columns[c - 1] if isinstance(c, int) else c for c in columns]
+    return df.select(*[F.col(n).alias(rename.get(n, n)) for n in names])
+
+
+def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
+    """Rows with ``lo <= col <= hi``; nulls never match."""
+    return df.filter(F.col(col).between(lo, hi))
+
+
+def filter_in(df: DataFrame, col: str, values, negate: bool = False) -> DataFrame:
+    """Allow or deny list. Long lists become a hash set and reach the scan.
+    A null value matches neither way, as in SQL."""
+    cond = F.col(col).isin(*list(values))
+    return df.filter(~cond if negate else cond)
+
+
+def filter_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
+
+
+def filter_like(df: DataFrame, col: str, pattern: str, negate: bool = False) -> DataFrame:
+    """SQL wildcard match (``%`` and ``_``)."""
+    cond = F.col(col).like(pattern)
+    return df.filter(~cond if negate else cond)
+
+
+def filter_regex(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """Rows whose value has a match of the Java regular expression anywhere."""
+    return df.filter(F.col(col).rlike(pattern))
+
+
+# ---------------------------------------------------------------- aggregates
+
+def count_where(df: DataFrame, condition, name: str = "count") -> DataFrame:
+    """One row: the number of rows meeting ``condition`` (0 when none)."""
+    return df.agg(F.count(F.when(_c(condition), 1)).alias(name))
+
+
+def count_by_pattern(lines: DataFrame, pattern: str, names: list[str], col: str = "line",
+                     count_name: str = "count") -> DataFrame:
+    """Extract every non-overlapping match of ``pattern`` and count each
+    combination of its capture groups, named by ``names``."""
+    matches = lines.select(F.explode(F.regexp_extract_all(col, F.lit(pattern), 0)).alias("_m"))
+    groups = [F.regexp_extract("_m", pattern, i + 1).alias(n) for i, n in enumerate(names)]
+    return matches.select(*groups).groupBy(*names).agg(F.count(F.lit(1)).alias(count_name))
+
+
+def sum_by_key(df: DataFrame, keys: list[str], value: str, name: str | None = None) -> DataFrame:
+    return df.groupBy(*keys).agg(F.sum(value).alias(name or f"sum_{value}"))
+
+
+def mean_by_key(df: DataFrame, keys: list[str], value: str, name: str | None = None) -> DataFrame:
+    """Mean of the non-null values per key (partial sums and counts combine map-side)."""
+    return df.groupBy(*keys).agg(F.avg(value).alias(name or f"avg_{value}"))
+
+
+def max_by_key(df: DataFrame, keys: list[str], value: str, name: str | None = None) -> DataFrame:
+    return df.groupBy(*keys).agg(F.max(value).alias(name or f"max_{value}"))
+
+
+# ---------------------------------------------------------------- order
+
+def sort_rows(df: DataFrame, keys: list) -> DataFrame:
+    """Order by names, 1-based positions or Column expressions. A name or
+    position prefixed with '-' (as a string) sorts descending; ascending puts
+    nulls first and descending puts them last."""
+    order = []
+    for k in keys:
+        if isinstance(k, Column):
+            order.append(k)
+            continue
+        desc = isinstance(k, str) and k.startswith("-")
+        k = k[1:] if desc else k
+        name = df.columns[int(k) - 1] if (isinstance(k, int) or str(k).isdigit()) else k
+        order.append(F.desc_nulls_last(name) if desc else F.asc_nulls_first(name))
+    return df.orderBy(*order)
+
+
+def top_k(df: DataFrame, k: int, order: list | None = None) -> DataFrame:
+    """The first k rows in ``order`` (a per-task top-k, then a merge); without
+    an order, any k rows as a preview."""
+    return (sort_rows(df, order) if order else df).limit(k)
+
+
+# ---------------------------------------------------------------- anti-join shapes
+
+def parents_without_children(parent: DataFrame, child: DataFrame, on: str | list[str]) -> DataFrame:
+    """Parent rows with no child row (NOT EXISTS as a left anti join)."""
+    return parent.join(child.select(*([on] if isinstance(on, str) else on)).distinct(), on, "left_anti")
+
+
+def parents_with_empty_children(parent: DataFrame, child: DataFrame, grandchild: DataFrame,
+                                parent_key: str, child_key: str) -> DataFrame:
+    """One row per child without grandchildren, joined to its parent."""
+    empty = child.join(grandchild.select(child_key).distinct(), child_key, "left_anti")
+    return parent.join(empty, parent_key)
+
+
+# ---------------------------------------------------------------- set-valued columns
+
+def collect_distinct(df: DataFrame, key: str, value: str, split_on: str | None = None,
+                     name: str = "values") -> DataFrame:
+    """Per key, the sorted distinct non-null values (an empty list when all
+    are null). With ``split_on``, values are split on it and trimmed first.
+    Distinct pairs are formed before grouping, so repeats never reach the
+    list and a hot key costs its distinct values only."""
+    if split_on is not None:
+        parts = F.explode_outer(F.split(F.col(value), re.escape(split_on)))
+        df = df.select(key, parts.alias(value)).withColumn(value, F.trim(value))
+    pairs = df.select(key, value).distinct()
+    return pairs.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(name))
+
+
+def groups_containing(sets: DataFrame, col: str, item: str) -> DataFrame:
+    """Rows whose array column holds ``item`` exactly."""
+    return sets.filter(F.array_contains(col, item))
+
+
+# ---------------------------------------------------------------- changes
+
+def update_matching(df: DataFrame, keys_df: DataFrame, on: list[str], assignments: dict[str, Column]) -> DataFrame:
+    """Every row of ``df``; rows whose ``on`` values occur in ``keys_df`` get
+    the ``assignments`` (column -> expression over the row), others stay."""
+    hits = keys_df.select(*on).distinct().withColumn("_hit", F.lit(True))
+    joined = df.join(hits, on, "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    return joined.select(*[
+        F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
+        for c in df.columns
+    ])
+
+
+def delete_matching(df: DataFrame, other: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` for which no ``other`` row satisfies ``condition``; a
+    condition that is null keeps the row."""
+    return df.join(other, condition, "left_anti")

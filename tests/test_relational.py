@@ -1,0 +1,117 @@
+"""Generic relational building blocks and catalog administration on small
+made-up frames, with nulls and repeats."""
+
+from __future__ import annotations
+
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from quarry.operators import relational as R
+from quarry.operators.sets import diff_rows, except_distinct, union_all
+
+
+@pytest.fixture()
+def people(spark):
+    rows = [(1, "Ann", "CZE", "F", 2100), (2, "Bob", "CZE", "M", None), (3, "Cid", "SVK", "M", 1900),
+            (4, None, "CZE", "M", 2000), (4, None, "CZE", "M", 2000)]
+    return spark.createDataFrame(rows, "id long, name string, fed string, sex string, rating int")
+
+
+def test_project_by_position_and_name(people):
+    out = R.project(people, [3, "id"], {"fed": "federation"})
+    assert out.columns == ["federation", "id"]
+
+
+def test_filters(people):
+    assert R.filter_range(people, "rating", 1950, 2100).count() == 3
+    assert R.filter_in(people, "fed", ["SVK"], negate=True).count() == 4
+    assert R.filter_not_null(people, ["name", "rating"]).count() == 2
+    assert R.filter_like(people, "name", "_o%").count() == 1
+    assert R.filter_regex(people, "fed", "^C").count() == 4
+
+
+def test_aggregates(people):
+    assert R.count_where(people, (F.col("fed") == "CZE") & (F.col("sex") == "M")).first()[0] == 3
+    means = {r.fed: r.avg_rating for r in R.mean_by_key(people, ["fed"], "rating").collect()}
+    assert means == {"CZE": (2100 + 2000 + 2000) / 3, "SVK": 1900.0}
+    sums = {r.fed: r.sum_rating for r in R.sum_by_key(people, ["fed"], "rating").collect()}
+    assert sums == {"CZE": 6100, "SVK": 1900}
+    assert {r.sex: r.max_rating for r in R.max_by_key(people, ["sex"], "rating").collect()} == {"F": 2100, "M": 2000}
+
+
+def test_count_by_pattern(spark):
+    # made-up report lines
+    lines = spark.createDataFrame([("x" + " " * 10 + "CZE M y" + " " * 10 + "SVK F",), ("none",)], "line string")
+    got = {(r.fed, r.sex): r["count"] for r in R.count_by_pattern(lines, r" {10}([A-Z]{3}) ([MF])", ["fed", "sex"])
+           .collect()}
+    assert got == {("CZE", "M"): 1, ("SVK", "F"): 1}
+
+
+def test_sort_and_top_k(people):
+    assert [r.id for r in R.sort_rows(people, ["-rating", "id"]).collect()] == [1, 4, 4, 3, 2]
+    assert [r.id for r in R.sort_rows(people, [5, "-1"]).collect()] == [2, 3, 4, 4, 1]
+    assert [r.id for r in R.top_k(people, 2, ["-rating", "id"]).collect()] == [1, 4]
+
+
+def test_anti_join_shapes(spark):
+    countries = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "country_id int, country string")
+    locations = spark.createDataFrame([(10, 1), (11, 1), (12, 2)], "location_id int, country_id int")
+    departments = spark.createDataFrame([(100, 10)], "department_id int, location_id int")
+    assert [r.country for r in R.parents_without_children(countries, locations, "country_id").collect()] == ["C"]
+    got = sorted((r.country, r.location_id) for r in
+                 R.parents_with_empty_children(countries, locations, departments, "country_id", "location_id")
+                 .collect())
+    assert got == [("A", 11), ("B", 12)]
+
+
+def test_collect_distinct_and_contains(spark):
+    df = spark.createDataFrame([("X", "Gold, Iron"), ("X", "Gold"), ("X", None), ("Y", None)], "c string, m string")
+    whole = {r.c: r["values"] for r in R.collect_distinct(df, "c", "m").collect()}
+    assert whole == {"X": ["Gold", "Gold, Iron"], "Y": []}
+    split = {r.c: r["values"] for r in R.collect_distinct(df, "c", "m", split_on=",").collect()}
+    assert split == {"X": ["Gold", "Iron"], "Y": []}
+    assert [r.c for r in R.groups_containing(R.collect_distinct(df, "c", "m"), "values", "Gold").collect()] == ["X"]
+
+
+def test_update_and_delete_matching(spark):
+    movies = spark.createDataFrame([(1, 1990), (2, None), (3, 1960)], "movie_id long, year int")
+    top = spark.createDataFrame([(1,), (2,), (2,)], "movie_id long")
+    upd = {r.movie_id: r.year for r in R.update_matching(movies, top, ["movie_id"],
+                                                        {"year": F.col("year") + 25}).collect()}
+    assert upd == {1: 2015, 2: None, 3: 1960}
+    ratings = spark.createDataFrame([(1, 3), (3, 2), (3, None), (9, 1)], "movie_id long, stars int")
+    old = movies.filter("year < 1970")
+    kept = R.delete_matching(ratings, old, (ratings["movie_id"] == old["movie_id"]) & (ratings["stars"] < 4))
+    assert sorted((r.movie_id, r.stars) for r in kept.collect()) == [(1, 3), (3, None), (9, 1)]
+
+
+def test_set_operations(spark):
+    a = spark.createDataFrame([(1,), (1,), (2,), (None,)], "v int")
+    b = spark.createDataFrame([(1,), (3,)], "v int")
+    assert sorted(r.v for r in except_distinct(a, b).collect() if r.v is not None) == [2]
+    assert union_all([a, b, b]).count() == 8
+    got = sorted((r.v if r.v is not None else -1, r.side, r.copies) for r in diff_rows(a, b).collect())
+    assert got == [(-1, "before", 1), (1, "before", 1), (2, "before", 1), (3, "after", 1)]
+
+
+def test_catalog_admin(spark):
+    from quarry.plans.sizing import catalog_from_session
+    from quarry.sources.catalog_admin import (
+        list_session_tables, rename_table, unregister_table, use_database,
+    )
+    folder = tempfile.mkdtemp(prefix="db-")
+    current = spark.catalog.currentDatabase()
+    try:
+        use_database(spark, "quarry_admin_test", folder + "/db")
+        spark.range(3).write.mode("overwrite").option("path", folder + "/t").saveAsTable("t_one")
+        rename_table(spark, "t_one", "t_two")
+        assert [r.tableName for r in list_session_tables(spark).collect()] == ["t_two"]
+        columns, storage = catalog_from_session(spark, "quarry_admin_test")
+        assert [tuple(r) for r in columns.collect()] == [("t_two", "id", "bigint", 1)]
+        assert storage.first()["bytes"] > 0
+        unregister_table(spark, "t_two")
+        assert spark.read.parquet(folder + "/t").count() == 3
+    finally:
+        spark.catalog.setCurrentDatabase(current)

@@ -4,7 +4,12 @@ writers the jobs use to persist their results."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ByteType, DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType, StringType, StructType,
+)
+
+from quarry.functions.parsing import decimal_number, whole_number
 
 
 def table_path(root: str, name: str) -> str:
@@ -76,3 +81,29 @@ def append_to_table(df: DataFrame, name: str) -> DataFrame:
     df.write.mode("append").format("parquet").saveAsTable(name)
     df.sparkSession.catalog.refreshTable(name)
     return df.sparkSession.table(name)
+
+
+def typed_frame(df: DataFrame, schema: StructType) -> DataFrame:
+    """Convert string staging columns to the types of ``schema`` by name.
+
+    Integers take whole decimal numbers and decimals or doubles take decimal
+    numbers (both after trimming white space); anything else becomes null
+    instead of failing the load. Other types use a safe cast."""
+    cols = []
+    for field in schema.fields:
+        t = field.dataType
+        if isinstance(t, (ByteType, ShortType, IntegerType, LongType)):
+            expr = whole_number(field.name, t.simpleString())
+        elif isinstance(t, (DoubleType, FloatType, DecimalType)):
+            expr = decimal_number(field.name).cast(t)
+        elif isinstance(t, StringType):
+            expr = F.col(field.name)
+        else:
+            expr = F.col(field.name).try_cast(t)
+        cols.append(expr.alias(field.name))
+    return df.select(*cols)
+
+
+def load_parquet_typed(df: DataFrame, schema: StructType, path: str) -> DataFrame:
+    """Convert staging strings to ``schema`` and overwrite the Parquet table at ``path``."""
+    return overwrite_parquet(typed_frame(df, schema), path)

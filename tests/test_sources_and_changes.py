@@ -86,3 +86,34 @@ def test_stored_table_replace_and_append(spark):
     assert spark.read.parquet(folder + "/v1").count() == 3
     appended = append_to_table(spark.createDataFrame([(5, 9)], "stars int, movie_id long"), "stored_ratings_test")
     assert sorted(tuple(r) for r in appended.collect()) == [(1, 3), (2, 5), (9, 5)]
+
+
+def test_read_keyed_text_file(spark):
+    from quarry.sources.text import read_keyed_text
+    folder = tempfile.mkdtemp(prefix="txt-")
+    with open(folder + "/part.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("Gen 1:1\tIn the beginning\r\nno tab\nGen 1:2\tand\textra\n")
+    got = [tuple(r) for r in read_keyed_text(spark, folder).collect()]
+    assert got == [("Gen 1:1", "In the beginning"), ("no tab", None), ("Gen 1:2", "and")]
+
+
+def test_load_parquet_typed(spark):
+    from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+    from quarry.sources.tables import load_parquet_typed
+    staging = spark.createDataFrame([(" 07", "715.0", "x"), ("7.5", "M", None), ("", " 1", "y")],
+                                    "month string, temp string, name string")
+    schema = StructType([StructField("month", IntegerType()), StructField("temp", DoubleType()),
+                         StructField("name", StringType())])
+    out = load_parquet_typed(staging, schema, tempfile.mkdtemp(prefix="typed-") + "/t")
+    assert out.schema == schema
+    rows = {r.name: (r.month, r.temp) for r in out.collect()}
+    assert rows == {"x": (7, 715.0), None: (None, None), "y": (None, 1.0)}
+
+
+def test_extract_binary_columns(spark):
+    from quarry.plans.sizing import extract_typed_columns
+    df = spark.createDataFrame([(1, bytearray(b"ab"), bytearray(b"z")), (2, None, bytearray(b""))],
+                               "id int, a binary, b binary")
+    got = sorted((r.column_name, bytes(r.value) if r.value is not None else b"<null>")
+                 for r in extract_typed_columns({"t": df}).collect())
+    assert got == [("a", b"<null>"), ("a", b"ab"), ("b", b""), ("b", b"z")]

@@ -40,20 +40,21 @@ def league_points(matches: DataFrame, win: int = 2, draw: int = 1, loss: int = 0
     rows = matches.filter(F.col("match_id").isNotNull() & F.col("team_id").isNotNull()) \
         .groupBy("match_id", "team_id", "score").agg(F.count(F.lit(1)).alias("c"))
     scored = F.when(F.col("score").isNotNull(), F.col("c")).otherwise(0)
-    m = Window.partitionBy("match_id")
-    mt = Window.partitionBy("match_id", "team_id")
-    ms = Window.partitionBy("match_id", "score")
-    mts = Window.partitionBy("match_id", "team_id", "score")
+    # Two orderings serve every count: rows of the match and rows of the team
+    # within the match, both by score; frames pick all rows, lower scores, or
+    # equal scores. Rows of the same team and score are the row itself (c).
+    m = Window.partitionBy("match_id").orderBy("score")
+    mt = Window.partitionBy("match_id", "team_id").orderBy("score")
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    lower = (Window.unboundedPreceding, -1)
     counted = rows.select(
         "match_id", "team_id", "score", "c",
-        F.sum("c").over(m).alias("rows_m"),
-        F.sum("c").over(mt).alias("rows_mt"),
-        F.coalesce(F.sum(scored).over(m.orderBy("score").rangeBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("below_m"),
-        F.coalesce(F.sum(scored).over(mt.orderBy("score").rangeBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("below_mt"),
-        F.sum("c").over(ms).alias("equal_m"),
-        F.sum("c").over(mts).alias("equal_mt"),
+        F.sum("c").over(m.rangeBetween(*everything)).alias("rows_m"),
+        F.sum("c").over(mt.rangeBetween(*everything)).alias("rows_mt"),
+        F.coalesce(F.sum(scored).over(m.rangeBetween(*lower)), F.lit(0)).alias("below_m"),
+        F.coalesce(F.sum(scored).over(mt.rangeBetween(*lower)), F.lit(0)).alias("below_mt"),
+        F.sum("c").over(m.rangeBetween(0, 0)).alias("equal_m"),
+        F.col("c").alias("equal_mt"),
     )
     opponents = F.col("rows_m") - F.col("rows_mt")
     wins = F.when(F.col("score").isNotNull(), F.col("below_m") - F.col("below_mt")).otherwise(0)

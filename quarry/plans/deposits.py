@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from quarry.functions.parsing import trim_ws
 from quarry.operators.numbering import number_rows
 from quarry.operators.sets import diff_rows
 from quarry.session import fresh_dir
@@ -110,3 +111,17 @@ def deposits_csv_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "deposits_csv")
     write_delimited(read_deposits(spark, root).select("dep_id", "country", "commodity"), path, header=True)
     return register_external_csv(spark, "deposits_csv", path, CSV_SCHEMA)
+
+
+def commodity_part_counts(deposits: DataFrame) -> DataFrame:
+    """Deposits per country and single commodity: compound strings are split
+    on commas and trimmed, empty parts dropped, and each deposit (dep_id)
+    counts once per commodity however often it is repeated or listed."""
+    parts = deposits.filter(F.col("commodity").isNotNull()).select(
+        "country", "dep_id", F.explode(F.split("commodity", ",")).alias("part"))
+    named = parts.select("country", "dep_id", trim_ws("part").alias("commodity")).filter(F.length("commodity") > 0)
+    return named.distinct().groupBy("country", "commodity").agg(F.count(F.lit(1)).alias("deposits"))
+
+
+def commodity_part_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return commodity_part_counts(read_deposits(spark, root))

@@ -35,3 +35,12 @@ SELECT dep_id, CASE WHEN country = '' THEN NULL ELSE country END AS country,
        CASE WHEN commodity = '' THEN NULL ELSE commodity END AS commodity
 FROM deposits
 """
+
+COMMODITY_PART_COUNTS_SQL = """
+SELECT country, commodity, CAST(count(*) AS BIGINT) AS deposits FROM (
+  SELECT DISTINCT country, dep_id, trim(part, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS commodity
+  FROM (SELECT country, dep_id, unnest(string_split(commodity, ',')) AS part FROM deposits
+        WHERE commodity IS NOT NULL))
+WHERE length(commodity) > 0
+GROUP BY ALL
+"""

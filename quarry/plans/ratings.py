@@ -247,3 +247,14 @@ def reviewers_with_orphan_ratings_job(spark: SparkSession, root: str) -> DataFra
 def rating_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
     return constraint_violations(read_ratings(spark, root), ["reviewer_id", "movie_id"], ["stars"],
                                  null_problem="null_stars")
+
+
+def rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per year of rating_date (null for undated ratings): number of ratings,
+    number with stars and mean stars, to see whether reviewers grew harsher."""
+    return ratings.groupBy(F.year("rating_date").alias("rating_year")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.count("stars").alias("starred"), F.avg("stars").alias("avg_stars"))
+
+
+def rating_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return rating_trend(read_ratings(spark, root))

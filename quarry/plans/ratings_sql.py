@@ -83,3 +83,9 @@ UNION ALL
 SELECT reviewer_id, movie_id, 'null_stars', CAST(count(*) AS BIGINT)
 FROM ratings WHERE stars IS NULL GROUP BY reviewer_id, movie_id
 """
+
+RATING_TREND_SQL = """
+SELECT CAST(year(rating_date) AS INTEGER) AS rating_year, CAST(count(*) AS BIGINT) AS ratings,
+       CAST(count(stars) AS BIGINT) AS starred, avg(stars) AS avg_stars
+FROM ratings GROUP BY 1
+"""

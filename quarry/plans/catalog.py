@@ -463,3 +463,27 @@ def drift_summary(columns: DataFrame) -> DataFrame:
 
 def drift_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return drift_summary(_cols(spark, root))
+
+
+def key_drift(keys: DataFrame) -> DataFrame:
+    """Primary-key columns that differ between a site's production and
+    another environment, for tables with a primary key on both sides:
+    (site, env, table_name, column_name, side) with side 'production_only'
+    or 'environment_only'."""
+    pk = snapshots(keys).filter(is_primary_key("constraint_type")) \
+        .select("site", "env", "table_name", "column_name").distinct()
+    prd = pk.filter(F.col("env") == PRODUCTION).drop("env")
+    other = pk.filter(F.col("env") != PRODUCTION)
+    both = prd.select("site", "table_name").distinct() \
+        .join(other.select("site", "env", "table_name").distinct(), ["site", "table_name"])
+    prd_cols = prd.join(both, ["site", "table_name"])
+    only_prd = prd_cols.join(other, ["site", "env", "table_name", "column_name"], "left_anti") \
+        .withColumn("side", F.lit("production_only"))
+    only_env = other.join(both, ["site", "env", "table_name"], "left_semi") \
+        .join(prd, ["site", "table_name", "column_name"], "left_anti").withColumn("side", F.lit("environment_only"))
+    cols = ["site", "env", "table_name", "column_name", "side"]
+    return only_prd.select(*cols).unionByName(only_env.select(*cols))
+
+
+def key_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    return key_drift(_keys(spark, root))

@@ -197,3 +197,19 @@ UNION ALL SELECT DISTINCT site, env, 'changed_column', table_name, column_name F
 DRIFT_SUMMARY_SQL = f"""
 SELECT site, env, kind, CAST(count(*) AS BIGINT) AS findings FROM ({SCHEMA_DRIFT_REPORT_SQL}) GROUP BY ALL
 """
+
+_PKS = f"(SELECT DISTINCT site, env, table_name, column_name FROM {_KEYS} WHERE {_PK})"
+KEY_DRIFT_SQL = f"""
+WITH pk AS {_PKS},
+both_sides AS (SELECT DISTINCT p.site, o.env, p.table_name FROM pk p JOIN pk o
+               ON p.site = o.site AND p.table_name = o.table_name WHERE p.env = 'PRD' AND o.env <> 'PRD')
+SELECT b.site, b.env, b.table_name, p.column_name, 'production_only' AS side
+FROM both_sides b JOIN pk p ON p.site = b.site AND p.table_name = b.table_name AND p.env = 'PRD'
+WHERE NOT EXISTS (SELECT 1 FROM pk o WHERE o.site = b.site AND o.env = b.env AND o.table_name = b.table_name
+                  AND o.column_name = p.column_name)
+UNION ALL
+SELECT b.site, b.env, b.table_name, o.column_name, 'environment_only'
+FROM both_sides b JOIN pk o ON o.site = b.site AND o.env = b.env AND o.table_name = b.table_name
+WHERE NOT EXISTS (SELECT 1 FROM pk p WHERE p.site = b.site AND p.env = 'PRD' AND p.table_name = b.table_name
+                  AND p.column_name = o.column_name)
+"""

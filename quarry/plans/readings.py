@@ -409,3 +409,24 @@ def station_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 
 def readings_quality_job(spark: SparkSession, root: str) -> DataFrame:
     return readings_quality(read_raw_readings(spark, root))
+
+
+def monthly_anomalies(loaded: DataFrame, z: float = 3.0) -> DataFrame:
+    """Readings more than ``z`` sample standard deviations from the mean of
+    their (state, month), to flag sensor faults before ranking.
+
+    The per-(state, month) statistics are one aggregate (combined map-side);
+    that table has one row per state and month and is joined back on those
+    keys, null state included, so no state or month is ever one task."""
+    stats = loaded.groupBy("state", "month").agg(
+        F.avg("celsius").alias("mean_celsius"), F.stddev_samp("celsius").alias("sd_celsius"))
+    rows = loaded.filter(F.col("celsius").isNotNull()).select("station", "state", "month", "day", "hour", "celsius")
+    joined = rows.join(stats.withColumnRenamed("state", "_state").withColumnRenamed("month", "_month"),
+                       rows["state"].eqNullSafe(F.col("_state")) & (rows["month"] == F.col("_month")))
+    score = (F.col("celsius") - F.col("mean_celsius")) / F.col("sd_celsius")
+    return joined.filter((F.col("sd_celsius") > 0) & (F.abs(score) > z)).select(
+        "station", "state", "month", "day", "hour", "celsius", "mean_celsius", score.alias("z_score"))
+
+
+def monthly_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_anomalies(_loaded(spark, root))

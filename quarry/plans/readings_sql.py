@@ -157,3 +157,12 @@ r AS (SELECT state, CAST(sum(n - 1) AS BIGINT) AS repeated_rows FROM (
 SELECT c.state, raw_rows, header_rows, no_month_rows, no_temp_rows, repeated_rows
 FROM c JOIN r ON c.state IS NOT DISTINCT FROM r.state
 """
+
+MONTHLY_ANOMALIES_SQL = f"""
+WITH loaded AS ({LOADED_READINGS_SQL}),
+s AS (SELECT state, month, avg(celsius) AS mean_celsius, stddev_samp(celsius) AS sd FROM loaded GROUP BY ALL)
+SELECT l.station, l.state, l.month, l.day, l.hour, l.celsius, s.mean_celsius,
+       (l.celsius - s.mean_celsius) / s.sd AS z_score
+FROM loaded l JOIN s ON l.state IS NOT DISTINCT FROM s.state AND l.month = s.month
+WHERE l.celsius IS NOT NULL AND s.sd > 0 AND abs((l.celsius - s.mean_celsius) / s.sd) > 3
+"""

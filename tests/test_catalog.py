@@ -56,3 +56,14 @@ def test_drift_report_kinds(spark):
     got = sorted(tuple(r) for r in schema_drift_report(cat).collect())
     assert got == [("S0001", "DEV", "changed_column", "T", "A"), ("S0001", "DEV", "extra_column", "T", "B"),
                    ("S0001", "DEV", "extra_table", "U", None)]
+
+
+def test_key_drift_sides(spark):
+    from quarry.plans.catalog import key_drift
+    rows = [("s0001", "PRD", "T", "P", "A"), ("s0001", "PRD", "T", "P", "B"), ("s0001", "dev", "T", "PRIMARY KEY", "A"),
+            ("s0001", "dev", "T", "P", "C"), ("s0001", "DEV", "U", "P", "X"), ("s0001", "PRD", "V", "R", "Y"),
+            ("s0001", "DEV", "V", "P", "Y")]
+    keys = spark.createDataFrame(rows, "site string, env string, table_name string, constraint_type string, "
+                                       "column_name string")
+    got = sorted(tuple(r) for r in key_drift(keys).collect())
+    assert got == [("S0001", "DEV", "T", "B", "production_only"), ("S0001", "DEV", "T", "C", "environment_only")]

@@ -90,3 +90,12 @@ def test_largest_step_change_ties_go_to_earliest(spark):
     rows = [("S", "A", 1, 1, 0, 0.0), ("S", "A", 1, 1, 1, 2.0), ("S", "A", 1, 1, 2, 0.0), ("S", "A", 1, 1, 3, 2.0)]
     got = [tuple(r) for r in largest_step_change(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert got == [("A", "S", -2.0, 1, 1, 1)]
+
+
+def test_monthly_anomalies(spark):
+    from quarry.plans.readings import monthly_anomalies
+    rows = [("S", "A", 7, d, 12, 20.0) for d in range(1, 21)] + [("S", "A", 7, 21, 12, 60.0)] \
+        + [("T", None, 7, d, 12, 10.0 + (d % 2)) for d in range(1, 21)] + [("T", None, 7, 22, 12, 30.0)] \
+        + [("U", "B", 1, 1, 0, 5.0)]
+    got = [(r.station, r.day) for r in monthly_anomalies(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(got) == [("S", 21), ("T", 22)]

@@ -1,10 +1,11 @@
 """Stateful streaming aggregates published after every micro-batch.
 
-Running totals live in the streaming state store (in the checkpoint). Each
-micro-batch emits the keys it changed; ``foreachBatch`` writes them into an
-update log partitioned by batch id, replacing that partition if a batch is
-replayed after a failure, so the log is exactly-once. The current answer is
-the latest logged value of each key."""
+Running totals live in the streaming state store (in the checkpoint). Word
+counts grow with the vocabulary, so each micro-batch emits only the words it
+changed and ``foreachBatch`` writes them into an update log partitioned by
+batch id, replacing that partition if a batch is replayed after a failure;
+the current count of a word is its latest logged value. The hottest-state
+answer has one row per state and month, so it is republished whole."""
 
 from __future__ import annotations
 
@@ -64,21 +65,22 @@ def monthly_answer(totals: DataFrame) -> DataFrame:
     return means.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).select("state", "month", "avg_temp")
 
 
-def start_top_state_per_month(spark: SparkSession, source: str, log: str, answer: str, checkpoint: str,
+def start_top_state_per_month(spark: SparkSession, source: str, answer: str, checkpoint: str,
                               available_now: bool = True, max_files_per_trigger: int | None = None,
                               file_filter: str | None = None):
-    """Keep running sums and counts of Celsius per (state, month) and, after
-    each batch, publish the hottest state(s) per month to ``answer``. Late
-    rows for a month already published change that month's answer."""
+    """Keep running sums and counts of Celsius per (state, month) in the
+    state store and, after each batch, publish the hottest state(s) per
+    month to ``answer``. The totals have one row per state and month, so
+    each batch receives all of them (complete mode) and the answer is
+    rewritten whole, which also makes a replayed batch harmless. Late rows
+    for a month already published change that month's answer."""
     loaded = typed_readings(raw_readings_stream(spark, source, max_files_per_trigger, file_filter))
     totals = loaded.groupBy("state", "month").agg(
         F.sum("celsius").alias("total"), F.count("celsius").alias("n"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        _log_updates(batch, epoch, log)
-        current = latest_values(batch.sparkSession, log, ["state", "month"], ["total", "n"])
-        monthly_answer(current).write.mode("overwrite").parquet(answer)
+        monthly_answer(batch).write.mode("overwrite").parquet(answer)
 
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -33,6 +33,6 @@ def word_count_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_state_per_month_stream_job(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "top_state_stream")
-    start_top_state_per_month(spark, root, work + "/log", work + "/answer", work + "/checkpoint",
+    start_top_state_per_month(spark, root, work + "/answer", work + "/checkpoint",
                               file_filter=table_file(root, "readings")).awaitTermination()
     return spark.read.parquet(work + "/answer")

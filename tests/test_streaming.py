@@ -58,9 +58,9 @@ def test_top_state_stream_updates_late_months(spark):
     src = work + "/in"
     os.makedirs(src)
     _batch(spark, [_reading("S1", "7", "900", "AA"), _reading("S2", "7", "800", "BB")], src, "b1")
-    start_top_state_per_month(spark, src + "/*", work + "/log", work + "/answer", work + "/ckpt").awaitTermination()
+    start_top_state_per_month(spark, src + "/*", work + "/answer", work + "/ckpt").awaitTermination()
     assert [r.state for r in spark.read.parquet(work + "/answer").collect()] == ["AA"]
     # late, hotter readings for the same month change the answer
     _batch(spark, [_reading("S2", "7", "1200", "BB"), _reading("S2", "7", "1200", "BB")], src, "b2")
-    start_top_state_per_month(spark, src + "/*", work + "/log", work + "/answer", work + "/ckpt").awaitTermination()
+    start_top_state_per_month(spark, src + "/*", work + "/answer", work + "/ckpt").awaitTermination()
     assert [r.state for r in spark.read.parquet(work + "/answer").collect()] == ["BB"]

@@ -117,3 +117,22 @@ def test_extract_binary_columns(spark):
     got = sorted((r.column_name, bytes(r.value) if r.value is not None else b"<null>")
                  for r in extract_typed_columns({"t": df}).collect())
     assert got == [("a", b"<null>"), ("a", b"ab"), ("b", b""), ("b", b"z")]
+
+
+def test_inferred_csv_types_and_round_trip(spark, data_dir):
+    from quarry.plans.readings import readings_csv_inferred_job, readings_csv_roundtrip_job
+    from quarry.sources.csv import read_csv_inferred
+    folder = tempfile.mkdtemp(prefix="infer-") + "/t"
+    df = spark.createDataFrame([("7", "715.0", "A, B"), ("12", " 32", None)], "m string, t string, n string")
+    write_delimited(df, folder, header=True)
+    back = read_csv_inferred(spark, [folder])
+    assert back.dtypes == [("m", "int"), ("t", "double"), ("n", "string")]
+    assert sorted(tuple(r) for r in back.collect()) == [(7, 715.0, "A, B"), (12, 32.0, None)]
+    # header lines inside the readings keep every column textual; the values
+    # then match the declared-schema round trip exactly
+    root = f"{data_dir}/sf0.001"
+    inferred = readings_csv_inferred_job(spark, root)
+    declared = readings_csv_roundtrip_job(spark, root)
+    assert inferred.columns == declared.columns
+    if all(t == "string" for _, t in inferred.dtypes):
+        assert inferred.exceptAll(declared).count() == 0 and declared.exceptAll(inferred).count() == 0

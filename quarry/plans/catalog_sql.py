@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog jobs, over views
+"""DuckDB SQL asking the same questions as the catalog jobs, over views
 ``catalog_columns``, ``catalog_keys``, ``catalog_tables``."""
 
 _COLS = """(SELECT * REPLACE (upper(site) AS site, upper(env) AS env) FROM catalog_columns)"""

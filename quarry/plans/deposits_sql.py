@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deposit jobs, over a view ``deposits``."""
+"""DuckDB SQL asking the same questions as the deposit jobs, over a view ``deposits``."""
 
 DEDUPE_AND_NUMBER_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY country NULLS FIRST, commodity NULLS FIRST) AS BIGINT) AS id,

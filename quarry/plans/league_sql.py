@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the match jobs, over a view ``match_results``."""
+"""DuckDB SQL asking the same questions as the match jobs, over a view ``match_results``."""
 
 OPPONENT_PAIRS_SQL = """
 SELECT a.match_id, a.team_id, a.score, b.team_id AS opp_team_id, b.score AS opp_score

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rating jobs, over views ``ratings``,
+"""DuckDB SQL asking the same questions as the rating jobs, over views ``ratings``,
 ``movies`` and ``reviewers``."""
 
 RATING_DETAILS_SQL = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the readings jobs, over a view named
+"""DuckDB SQL asking the same questions as the readings jobs, over a view named
 ``readings`` holding the raw table. Tests run it beside the Spark jobs and
 compare the results."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sizing and profiling jobs, over
+"""DuckDB SQL asking the same questions as the sizing and profiling jobs, over
 views named after the tables."""
 
 

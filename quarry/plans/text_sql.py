@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text jobs, over views ``verses`` and
+"""DuckDB SQL asking the same questions as the text jobs, over views ``verses`` and
 ``roster_lines``."""
 
 # Line with one trailing carriage return removed, its label and its body.

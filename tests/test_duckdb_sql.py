@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running
+"""Every job that has DuckDB SQL beside it returns the same rows as DuckDB running
 that SQL over the same tables (sf0.01 and the table copy with nulls,
 repeated rows and repeated keys)."""
 
@@ -47,7 +47,7 @@ def test_cases_found():
 
 
 @pytest.mark.parametrize("name,job,sql", CASES)
-def test_job_matches_reference_sql(spark, tables, name, job, sql):
+def test_job_matches_duckdb_sql(spark, tables, name, job, sql):
     root, con = tables
     assert_same_rows(job(spark, root), con, sql, ordered=False)
     if name in ORDERED:

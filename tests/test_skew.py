@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-
 from quarry.plans.deposits import dedupe_and_number
 from quarry.plans.league import league_points
 from quarry.plans.readings import step_change_extremes

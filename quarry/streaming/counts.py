@@ -9,6 +9,7 @@ answer has one row per state and month, so it is republished whole."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +24,6 @@ def _log_updates(batch: DataFrame, epoch_id: int, log: str) -> None:
      .partitionBy("epoch").parquet(log))
 
 
-def latest_values(spark: SparkSession, log: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values logged by the most recent batch that changed it."""
-    logged = spark.read.parquet(log)
-    latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_v"))
-    return latest.select(*keys, *[F.col("_v." + v).alias(v) for v in values])
-
-
 # ---------------------------------------------------------------- word counts
 
 def verses_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -39,21 +33,53 @@ def verses_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 def start_word_count(spark: SparkSession, source: str, log: str, checkpoint: str,
                      available_now: bool = True, max_files_per_trigger: int | None = None,
-                     file_filter: str | None = None):
+                     file_filter: str | None = None, snapshot_every: int = 20):
     """Keep word counts (word-count tokens) of the text lines streaming into
-    ``source``; changed counts are logged after each batch."""
+    ``source``; changed counts are logged after each batch, and every
+    ``snapshot_every`` batches the current counts are written as a snapshot
+    so that reading them never has to go through the whole log."""
     counts = word_tokens(verses_stream(spark, source, max_files_per_trigger, file_filter)) \
         .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    writer = (
-        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, epoch: _log_updates(batch, epoch, log))
-    )
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        _log_updates(batch, epoch, log)
+        if snapshot_every and (epoch + 1) % snapshot_every == 0:
+            current = current_word_counts(batch.sparkSession, log, upto=epoch)
+            (current.withColumn("epoch", F.lit(epoch).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("epoch").parquet(_snapshots(log)))
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_word_counts(spark: SparkSession, log: str) -> DataFrame:
-    return latest_values(spark, log, ["word"], ["count"])
+def _snapshots(log: str) -> str:
+    return log.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, log: str, upto: int | None) -> int | None:
+    """Batch id of the newest snapshot (not after ``upto``), or None."""
+    try:
+        snaps = spark.read.parquet(_snapshots(log))
+    except AnalysisException:
+        return None
+    if upto is not None:
+        snaps = snaps.filter(F.col("epoch") <= upto)
+    return snaps.select(F.max("epoch")).first()[0]
+
+
+def current_word_counts(spark: SparkSession, log: str, upto: int | None = None) -> DataFrame:
+    """Current counts: the newest snapshot plus the words logged after it."""
+    logged = spark.read.parquet(log)
+    if upto is not None:
+        logged = logged.filter(F.col("epoch") <= upto)
+    base = _latest_snapshot(spark, log, upto)
+    if base is not None:
+        snap = spark.read.parquet(_snapshots(log)).filter(F.col("epoch") == base)
+        logged = snap.unionByName(logged.filter(F.col("epoch") > base))
+    latest = logged.groupBy("word").agg(F.max_by(F.struct("count"), "epoch").alias("_v"))
+    return latest.select("word", F.col("_v.count").alias("count"))
 
 
 # ---------------------------------------------------------------- hottest state

@@ -53,6 +53,19 @@ def test_word_count_stream_survives_restart(spark):
     assert got["the"] == 3
 
 
+def test_word_count_snapshots_agree_with_the_log(spark):
+    work = tempfile.mkdtemp(prefix="snap-")
+    src, log, ckpt = work + "/in", work + "/log", work + "/ckpt"
+    os.makedirs(src)
+    batches = [[(1, "A\tx y")], [(2, "A\ty z")], [(3, "A\tz z")], [(4, "A\tw")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, "line_no long, line string").coalesce(1).write.parquet(f"{src}/b{i}")
+        start_word_count(spark, src + "/*", log, ckpt, snapshot_every=2).awaitTermination()
+    assert os.path.isdir(log + "_snapshots")
+    got = {r.word: r["count"] for r in current_word_counts(spark, log).collect()}
+    assert got == {"x": 1, "y": 2, "z": 3, "w": 1}
+
+
 def test_top_state_stream_updates_late_months(spark):
     work = tempfile.mkdtemp(prefix="hot-")
     src = work + "/in"

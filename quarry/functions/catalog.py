@@ -44,15 +44,25 @@ def is_binary(data_type) -> Column:
     return ~u.contains("CHAR") & u.isin(*BINARY_TYPES)
 
 
-def type_family(data_type) -> Column:
-    """character, numeric, temporal, binary, long_text or other (null types too)."""
+def type_family(data_type, rules: dict | None = None) -> Column:
+    """character, numeric, temporal, binary, long_text or other (null types too).
+
+    ``rules`` replaces the type lists of any family, for a catalog of one
+    dialect only: e.g. ``{"numeric": ("NUMBER",), "temporal": ("DATE",)}``.
+    Names are compared upper-cased; character types are those containing
+    CHAR and temporal ones also include names starting with TIMESTAMP."""
+    rules = rules or {}
     u = F.upper(_col(data_type))
+
+    def listed(family: str, default: tuple) -> Column:
+        return u.isin(*[t.upper() for t in rules.get(family, default)])
+
     return (
         F.when(u.contains("CHAR"), "character")
-        .when(u.isin(*NUMERIC_TYPES), "numeric")
-        .when(u.isin(*TEMPORAL_TYPES) | u.startswith("TIMESTAMP"), "temporal")
-        .when(u.isin(*BINARY_TYPES), "binary")
-        .when(u.isin(*LONG_TEXT_TYPES), "long_text")
+        .when(listed("numeric", NUMERIC_TYPES), "numeric")
+        .when(listed("temporal", TEMPORAL_TYPES) | u.startswith("TIMESTAMP"), "temporal")
+        .when(listed("binary", BINARY_TYPES), "binary")
+        .when(listed("long_text", LONG_TEXT_TYPES), "long_text")
         .otherwise("other")
     )
 

@@ -115,6 +115,13 @@ def pk_column_counts(tables: DataFrame, keys: DataFrame) -> DataFrame:
         .select(*SNAPSHOT, "table_name", F.coalesce("pk_columns", F.lit(0).cast("bigint")).alias("pk_columns"))
 
 
+def pk_column_counts_from_flags(columns: DataFrame) -> DataFrame:
+    """Primary-key columns per table from the catalog's own key flag (is_pk
+    'Y'), for catalogs that come without key constraints; 0 when none."""
+    return snapshots(columns).groupBy(*SNAPSHOT, "table_name").agg(
+        F.countDistinct(F.when(F.col("is_pk") == "Y", F.col("column_name"))).alias("pk_columns"))
+
+
 def key_column_counts(columns: DataFrame, tables: DataFrame, keys: DataFrame) -> DataFrame:
     """Columns of each base table that belong to any key constraint."""
     base = snapshots(tables).filter(F.col("table_type") == "BASE TABLE").select(*SNAPSHOT, "table_name").distinct()

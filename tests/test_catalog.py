@@ -67,3 +67,11 @@ def test_key_drift_sides(spark):
                                        "column_name string")
     got = sorted(tuple(r) for r in key_drift(keys).collect())
     assert got == [("S0001", "DEV", "T", "B", "production_only"), ("S0001", "DEV", "T", "C", "environment_only")]
+
+
+def test_pk_counts_from_flags(spark, data_dir):
+    from quarry.plans.catalog import pk_column_counts_from_flags
+    cat = _catalog(spark, data_dir)
+    got = pk_column_counts_from_flags(cat)
+    flagged = cat.filter("is_pk = 'Y'").select(F.upper("site"), F.upper("env"), "table_name", "column_name").distinct()
+    assert got.agg(F.sum("pk_columns")).first()[0] == flagged.count()

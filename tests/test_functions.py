@@ -70,3 +70,8 @@ def test_effective_length(spark):
 def test_size_text_to_mb(spark):
     got = _one(spark, ["1024 KB", " 2048 KB", "0 KB", "KB", "", None, "abc KB"], size_text_to_mb)
     assert got == [1.0, 2.0, 0.0, None, None, None, None]
+
+
+def test_type_family_with_dialect_rules(spark):
+    got = _one(spark, ["int", "NUMBER", "DATE", "image"], lambda c: type_family(c, {"numeric": ("NUMBER",)}))
+    assert got == ["other", "numeric", "temporal", "binary"]

@@ -136,3 +136,21 @@ def test_inferred_csv_types_and_round_trip(spark, data_dir):
     assert inferred.columns == declared.columns
     if all(t == "string" for _, t in inferred.dtypes):
         assert inferred.exceptAll(declared).count() == 0 and declared.exceptAll(inferred).count() == 0
+
+
+def test_named_orc_table_partition_replacement(spark):
+    from quarry.sources.orc import create_orc_table, replace_orc_partitions
+    folder = tempfile.mkdtemp(prefix="orct-")
+    first = spark.createDataFrame([(1, "Gold", "A"), (2, "Iron", "B")], "id long, commodity string, country string")
+    create_orc_table(first, "orc_by_country_test", ["country"], folder + "/t")
+    reload = spark.createDataFrame([("A", 7, "Tin")], "country string, id long, commodity string")
+    table = replace_orc_partitions(reload, "orc_by_country_test")
+    assert sorted(tuple(r) for r in table.collect()) == [(2, "Iron", "B"), (7, "Tin", "A")]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
+def test_views_stack(spark):
+    from quarry.sources.tables import define_view
+    define_view(spark.range(5), "numbers_view_test")
+    define_view(spark.sql("SELECT id * 2 AS twice FROM numbers_view_test"), "twice_view_test")
+    assert [r.twice for r in spark.sql("SELECT twice FROM twice_view_test ORDER BY twice").collect()] == [0, 2, 4, 6, 8]

@@ -31,9 +31,9 @@ RAW_COLUMNS = ["station", "month", "day", "hour", "temp", "flag", "latitude",
                "longitude", "elevation", "state", "name"]
 RAW_SCHEMA = StructType([StructField(c, StringType(), True) for c in RAW_COLUMNS])
 
-# Means closer than this are treated as equal when ranking, so that float
-# rounding in a distributed sum cannot split a true tie.
-TIE_DECIMALS = 9
+# Means within this relative distance of the best are treated as equal, so
+# that float rounding in a distributed sum cannot split a true tie.
+TIE_TOLERANCE = 1e-9
 
 
 def read_raw_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -63,10 +63,14 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def _rank_top(groups: DataFrame, period: str, value: str = "avg_temp") -> DataFrame:
-    """Rows whose value equals the highest of their period; ties kept."""
-    w = Window.partitionBy(period).orderBy(F.desc(F.round(F.col(value), TIE_DECIMALS)))
-    return groups.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+def top_per_period(groups: DataFrame, period: str, value: str = "avg_temp") -> DataFrame:
+    """Rows whose value equals the highest of their period (within
+    TIE_TOLERANCE, relative); ties are all kept. The window runs over one
+    row per group, never over raw readings."""
+    best = F.col("_best")
+    slack = F.lit(TIE_TOLERANCE) * F.greatest(F.lit(1.0), F.abs(best))
+    return groups.withColumn("_best", F.max(value).over(Window.partitionBy(period))) \
+        .filter(F.col(value) >= best - slack).drop("_best")
 
 
 def top_state_per_month(loaded: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def top_state_per_month(loaded: DataFrame) -> DataFrame:
         .agg(F.avg("celsius").alias("avg_temp"))
         .filter(F.col("avg_temp").isNotNull())
     )
-    return _rank_top(groups, "month").select("state", "month", "avg_temp")
+    return top_per_period(groups, "month").select("state", "month", "avg_temp")
 
 
 def top_state_per_season(loaded: DataFrame, labels: dict | None = None) -> DataFrame:
@@ -89,7 +93,7 @@ def top_state_per_season(loaded: DataFrame, labels: dict | None = None) -> DataF
         .agg(F.avg("celsius").alias("avg_temp"))
         .filter(F.col("avg_temp").isNotNull())
     )
-    return _rank_top(groups, "season").select("state", "season", "avg_temp")
+    return top_per_period(groups, "season").select("state", "season", "avg_temp")
 
 
 def period_mean_ranking(loaded: DataFrame, first_month: int = 6, last_month: int = 8,

@@ -28,9 +28,8 @@ TOP_STATE_PER_MONTH_SQL = f"""
 WITH loaded AS ({LOADED_READINGS_SQL}),
 g AS (SELECT state, month, avg(celsius) AS avg_temp FROM loaded GROUP BY state, month
       HAVING avg(celsius) IS NOT NULL)
-SELECT state, month, avg_temp FROM (
-  SELECT *, rank() OVER (PARTITION BY month ORDER BY round(avg_temp, 9) DESC) AS r FROM g)
-WHERE r = 1
+SELECT state, month, avg_temp FROM (SELECT *, max(avg_temp) OVER (PARTITION BY month) AS best FROM g)
+WHERE avg_temp >= best - 1e-9 * greatest(1.0, abs(best))
 """
 
 TOP_STATE_PER_SEASON_SQL = f"""
@@ -40,9 +39,8 @@ s AS (SELECT *, CASE WHEN month IN (3,4,5) THEN 'spring' WHEN month IN (6,7,8) T
       FROM loaded),
 g AS (SELECT state, season, avg(celsius) AS avg_temp FROM s GROUP BY state, season
       HAVING avg(celsius) IS NOT NULL)
-SELECT state, season, avg_temp FROM (
-  SELECT *, rank() OVER (PARTITION BY season ORDER BY round(avg_temp, 9) DESC) AS r FROM g)
-WHERE r = 1
+SELECT state, season, avg_temp FROM (SELECT *, max(avg_temp) OVER (PARTITION BY season) AS best FROM g)
+WHERE avg_temp >= best - 1e-9 * greatest(1.0, abs(best))
 """
 
 SUMMER_STATE_RANKING_SQL = f"""

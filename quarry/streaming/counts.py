@@ -10,10 +10,10 @@ answer has one row per state and month, so it is republished whole."""
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.readings import TIE_DECIMALS, typed_readings
+from quarry.plans.readings import top_per_period, typed_readings
 from quarry.plans.text import word_tokens
 from quarry.streaming.ingest import file_stream, raw_readings_stream
 
@@ -87,8 +87,7 @@ def current_word_counts(spark: SparkSession, log: str, upto: int | None = None)
 def monthly_answer(totals: DataFrame) -> DataFrame:
     """Hottest state(s) per month from running (sum, count) per (state, month)."""
     means = totals.filter(F.col("n") > 0).select("state", "month", (F.col("total") / F.col("n")).alias("avg_temp"))
-    w = Window.partitionBy("month").orderBy(F.desc(F.round("avg_temp", TIE_DECIMALS)))
-    return means.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).select("state", "month", "avg_temp")
+    return top_per_period(means, "month").select("state", "month", "avg_temp")
 
 
 def start_top_state_per_month(spark: SparkSession, source: str, answer: str, checkpoint: str,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +49,3 @@ def diff_rows(before: DataFrame, after: DataFrame, side_col: str = "side",
 def stack(frames: dict[str, DataFrame], name_col: str = "table_name") -> DataFrame:
     """Union of frames with the same columns, each tagged with its name."""
     return union_all([df.select(F.lit(name).alias(name_col), *df.columns) for name, df in frames.items()])
-
-
-def reduce_union_by_name(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

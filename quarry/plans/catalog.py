@@ -25,7 +25,7 @@ from quarry.functions.catalog import (
     is_temporal, type_family,
 )
 from quarry.operators.constraints import constraint_violations
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, fresh_table_name
 from quarry.sources.tables import create_table_as, read_table
 
 SNAPSHOT = ["site", "env"]
@@ -459,8 +459,8 @@ def schema_drift_report_job(spark: SparkSession, root: str) -> DataFrame:
     beside the report, and store the drift report as a table."""
     columns = _cols(spark, root)
     out = fresh_dir(spark, "schema_drift")
-    catalog_key_violations(columns).write.mode("overwrite").parquet(out + "/violations")
-    return create_table_as(schema_drift_report(columns), "schema_drift_report", out + "/report")
+    catalog_key_violations(columns).write.mode("errorifexists").parquet(out + "/violations")
+    return create_table_as(schema_drift_report(columns), fresh_table_name("schema_drift_report"), out + "/report")
 
 
 def drift_summary(columns: DataFrame) -> DataFrame:

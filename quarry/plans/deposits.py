@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from quarry.functions.parsing import trim_ws
 from quarry.operators.numbering import number_rows
 from quarry.operators.sets import diff_rows
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, fresh_table_name
 from quarry.sources.csv import register_external_csv, write_delimited
 from quarry.sources.orc import write_orc_partitioned
 from quarry.sources.tables import create_table_as, read_table
@@ -90,7 +90,8 @@ def write_deposits_by_country_job(spark: SparkSession, root: str) -> DataFrame:
 
 def country_commodity_sets_job(spark: SparkSession, root: str) -> DataFrame:
     sets = commodity_sets(read_deposits(spark, root))
-    return create_table_as(sets, "country_commodity_sets", fresh_dir(spark, "country_commodity_sets"))
+    name = fresh_table_name("country_commodity_sets")
+    return create_table_as(sets, name, fresh_dir(spark, name))
 
 
 def countries_with_commodity_job(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +111,7 @@ def deposits_csv_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     folder as an external table and read it back with the declared schema."""
     path = fresh_dir(spark, "deposits_csv")
     write_delimited(read_deposits(spark, root).select("dep_id", "country", "commodity"), path, header=True)
-    return register_external_csv(spark, "deposits_csv", path, CSV_SCHEMA)
+    return register_external_csv(spark, fresh_table_name("deposits_csv"), path, CSV_SCHEMA)
 
 
 def commodity_part_counts(deposits: DataFrame) -> DataFrame:

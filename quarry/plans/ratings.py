@@ -221,7 +221,7 @@ def insert_ratings_for_reviewer_job(spark: SparkSession, root: str) -> DataFrame
     # The new rows are read from the table they are appended to, so they are
     # staged first; evaluated after the append they would include themselves.
     staging = fresh_dir(spark, table + "_new")
-    new.write.mode("overwrite").parquet(staging)
+    new.write.mode("errorifexists").parquet(staging)
     new_rows = spark.read.parquet(staging)
     append_to_table(new_rows, table)
     return new_rows

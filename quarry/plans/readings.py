@@ -25,7 +25,7 @@ from quarry.functions.parsing import (
 )
 from quarry.session import fresh_dir
 from quarry.sources.csv import merge_csv_parts, read_csv_inferred, write_delimited
-from quarry.sources.tables import overwrite_parquet, read_table
+from quarry.sources.tables import read_table, write_new_parquet
 
 RAW_COLUMNS = ["station", "month", "day", "hour", "temp", "flag", "latitude",
                "longitude", "elevation", "state", "name"]
@@ -264,10 +264,11 @@ def count_readings_at(raw: DataFrame, month: int = 9, day: int = 22, hour: int =
 # ---------------------------------------------------------------- jobs
 
 def load_readings_job(spark: SparkSession, root: str) -> DataFrame:
-    """Read raw readings with the declared schema, convert them and overwrite
-    a typed Parquet table; returns the stored table."""
+    """Read raw readings with the declared schema, convert them and store
+    them as a new typed Parquet table (a new version for every load);
+    returns the stored table."""
     typed = typed_readings(read_raw_readings(spark, root))
-    return overwrite_parquet(typed, fresh_dir(spark, "readings_typed"))
+    return write_new_parquet(typed, fresh_dir(spark, "readings_typed"))
 
 
 def _loaded(spark: SparkSession, root: str) -> DataFrame:

@@ -248,7 +248,7 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     counts = word_count(_tokenising(spark, root))
     out = fresh_dir(spark, "word_count")
     counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value")) \
-        .write.mode("overwrite").text(out)
+        .write.mode("errorifexists").text(out)
     saved = spark.read.text(out)
     return saved.select(
         F.substring_index("value", "\t", 1).alias("word"),

@@ -43,7 +43,7 @@ def read_csv_inferred(spark: SparkSession, paths, sep: str = ",") -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
-                    line_sep: str = "\n", mode: str = "overwrite") -> None:
+                    line_sep: str = "\n", mode: str = "errorifexists") -> None:
     """Write quoted CSV: values holding the separator, quotes or line breaks
     are quoted with inner quotes doubled; empty strings are written as empty
     fields, so they read back as null like nulls do."""
@@ -60,10 +60,10 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
 
 def register_external_csv(spark: SparkSession, name: str, path: str, schema: StructType,
                           **options) -> DataFrame:
-    """Name a CSV folder as a table without copying it; the data stays at
-    ``path`` and the declared schema is applied on every read."""
+    """Name a CSV folder as a new table without copying it; the data stays
+    at ``path`` and the declared schema is applied on every read. An
+    existing table of that name is an error."""
     opts = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", **{k: str(v) for k, v in options.items()}}
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="csv", schema=schema, **opts)
     return spark.table(name)

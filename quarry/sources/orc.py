@@ -24,10 +24,10 @@ def write_orc_partitioned(df: DataFrame, path: str, by: list[str], compression:
 
 
 def create_orc_table(df: DataFrame, name: str, by: list[str], path: str, compression: str = "snappy") -> DataFrame:
-    """Create the named ORC table partitioned by ``by`` (partition columns
+    """Create a new named ORC table partitioned by ``by`` (partition columns
     last) at ``path``."""
     ordered = df.select(*[c for c in df.columns if c not in by], *by)
-    (ordered.write.mode("overwrite").format("orc").option("compression", compression)
+    (ordered.write.mode("errorifexists").format("orc").option("compression", compression)
      .partitionBy(*by).option("path", path).saveAsTable(name))
     return df.sparkSession.table(name)
 

@@ -25,13 +25,11 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(table_path(root, name))
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table at ``path`` and return it read back.
-
-    The input must not read ``path`` itself: Spark deletes the target before
-    the plan runs, so write a new version and switch readers to it instead.
-    """
-    df.write.mode("overwrite").parquet(path)
+def write_new_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table to a new folder ``path`` and return it read back.
+    An existing folder is an error: nothing already stored is ever deleted,
+    so a new version is written and readers are switched to it."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -42,8 +40,9 @@ def append_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def create_table_as(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Store a query result as a named table (arrays included) and return it."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Store a query result as a new named table (arrays included) and
+    return it; an existing table of that name is an error."""
+    writer = df.write.mode("errorifexists").format(fmt)
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
@@ -57,8 +56,8 @@ def define_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def store_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store ``df`` as the named table with its data at ``path``."""
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    """Store ``df`` as a new named table with its data at ``path``."""
+    df.write.mode("errorifexists").format("parquet").option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
@@ -70,7 +69,7 @@ def replace_table(spark: SparkSession, name: str, change, new_path: str) -> Data
     either the old or the new version, never a half-written one. The old
     folder is left for the caller to retire."""
     new = change(spark.table(name))
-    new.write.mode("overwrite").parquet(new_path)
+    new.write.mode("errorifexists").parquet(new_path)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{new_path}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)
@@ -105,5 +104,5 @@ def typed_frame(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def load_parquet_typed(df: DataFrame, schema: StructType, path: str) -> DataFrame:
-    """Convert staging strings to ``schema`` and overwrite the Parquet table at ``path``."""
-    return overwrite_parquet(typed_frame(df, schema), path)
+    """Convert staging strings to ``schema`` and store them as a new Parquet table at ``path``."""
+    return write_new_parquet(typed_frame(df, schema), path)

@@ -33,10 +33,12 @@ def spark(scratch):
         "local[*]", "quarry-tests", 8,
         extra={
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.driver.memory": "8g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # keep a checkpoint folder the environment names; set one only without it
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()

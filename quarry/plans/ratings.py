@@ -144,7 +144,11 @@ def insert_ratings(ratings: DataFrame, reviewers: DataFrame, movies: DataFrame,
 
 
 def movies_without_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    return movies.join(ratings.select("movie_id"), "movie_id", "left_anti").select("movie_id", "title")
+    """Movies rows whose movie_id occurs in no rating (repeats kept). The
+    rated ids are made distinct first, so the most rated movie reaches the
+    anti join as one row per map task rather than as all its ratings."""
+    rated = ratings.select("movie_id").distinct()
+    return movies.join(rated, "movie_id", "left_anti").select("movie_id", "title")
 
 
 def reviewers_with_orphan_ratings(reviewers: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:

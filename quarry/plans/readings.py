@@ -63,28 +63,35 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def top_per_period(groups: DataFrame, period: str, value: str = "avg_temp") -> DataFrame:
+def top_per_period(groups: DataFrame, period: str, value: str = "avg_temp", ties: bool = True,
+                   key: str = "state") -> DataFrame:
     """Rows whose value equals the highest of their period (within
-    TIE_TOLERANCE, relative); ties are all kept. The window runs over one
+    TIE_TOLERANCE, relative); ties are all kept, or with ``ties=False`` only
+    the smallest ``key`` among them (nulls first). The window runs over one
     row per group, never over raw readings."""
     best = F.col("_best")
     slack = F.lit(TIE_TOLERANCE) * F.greatest(F.lit(1.0), F.abs(best))
-    return groups.withColumn("_best", F.max(value).over(Window.partitionBy(period))) \
+    top = groups.withColumn("_best", F.max(value).over(Window.partitionBy(period))) \
         .filter(F.col(value) >= best - slack).drop("_best")
+    if ties:
+        return top
+    first = Window.partitionBy(period).orderBy(F.asc_nulls_first(key))
+    return top.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).drop("_n")
 
 
-def top_state_per_month(loaded: DataFrame) -> DataFrame:
+def top_state_per_month(loaded: DataFrame, ties: bool = True) -> DataFrame:
     """(state, month, avg_temp) of the state or states with the highest mean
-    Celsius in each month; groups without any reading are ignored."""
+    Celsius in each month; groups without any reading are ignored. With
+    ``ties=False`` one state per month, the smallest."""
     groups = (
         loaded.groupBy("state", "month")
         .agg(F.avg("celsius").alias("avg_temp"))
         .filter(F.col("avg_temp").isNotNull())
     )
-    return top_per_period(groups, "month").select("state", "month", "avg_temp")
+    return top_per_period(groups, "month", ties=ties).select("state", "month", "avg_temp")
 
 
-def top_state_per_season(loaded: DataFrame, labels: dict | None = None) -> DataFrame:
+def top_state_per_season(loaded: DataFrame, labels: dict | None = None, ties: bool = True) -> DataFrame:
     """(state, season, avg_temp) of the hottest state or states per season.
     The mean is over the readings of the season, not over monthly means."""
     groups = (
@@ -93,7 +100,7 @@ def top_state_per_season(loaded: DataFrame, labels: dict | None = None) -> DataF
         .agg(F.avg("celsius").alias("avg_temp"))
         .filter(F.col("avg_temp").isNotNull())
     )
-    return top_per_period(groups, "season").select("state", "season", "avg_temp")
+    return top_per_period(groups, "season", ties=ties).select("state", "season", "avg_temp")
 
 
 def period_mean_ranking(loaded: DataFrame, first_month: int = 6, last_month: int = 8,

@@ -20,6 +20,7 @@ def test_true_ties_survive_float_rounding(spark):
     df = spark.createDataFrame(rows, SCHEMA).repartition(13)
     assert sorted(r.state for r in top_state_per_month(df).collect()) == ["AA", "BB"]
     assert sorted(r.state for r in top_state_per_season(df).collect()) == ["AA", "BB"]
+    assert [r.state for r in top_state_per_month(df, ties=False).collect()] == ["AA"]
 
 
 def test_summer_ranking_order(spark):

@@ -134,8 +134,8 @@ def hour_of_year(month, day, hour):
     """Hours since January 1, 0:00 of a non-leap year; null for an invalid
     or incomplete time."""
     m, d, h = F.col(month), F.col(day), F.col(hour)
-    before = F.element_at(F.array(*[F.lit(x) for x in _DAYS_BEFORE_MONTH]), m)
-    length = F.element_at(F.array(*[F.lit(x) for x in _DAYS_IN_MONTH]), m)
+    before = F.try_element_at(F.array(*[F.lit(x) for x in _DAYS_BEFORE_MONTH]), m)
+    length = F.try_element_at(F.array(*[F.lit(x) for x in _DAYS_IN_MONTH]), m)
     valid = m.between(1, 12) & d.between(1, length) & h.between(0, 23)
     return F.when(valid, ((before + d - 1) * 24 + h).cast("bigint"))
 

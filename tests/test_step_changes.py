@@ -80,6 +80,16 @@ def test_extremes_match_brute_force(spark):
             assert got == want
 
 
+def test_months_outside_the_year_never_count(spark):
+    rows = [("S", "A", 0, 1, 0, 1.0), ("S", "A", 0, 1, 1, 2.0), ("S", "A", 13, 1, 0, 5.0), ("S", "A", 13, 1, 1, 9.0),
+            ("S", "A", 4, 31, 0, 1.0), ("S", "A", 5, 1, 0, 3.0)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert step_change_extremes(df, consecutive_only=True).count() == 0
+    assert {(r.max_delta, r.min_delta) for r in step_change_extremes(df).collect()} == {(1.0, -4.0)}
+    from quarry.plans.readings import station_coverage
+    assert [r.usable_hours for r in station_coverage(df).collect()] == [1]
+
+
 def test_first_reading_has_no_previous(spark):
     rows = [("S", "A", 5, 1, 0, 1.0), ("S", "A", 3, 1, 0, 4.0), ("T", "B", 1, 1, 0, None)]
     got = {(r.month, r.has_prev, r.prev_celsius) for r in step_deltas(spark.createDataFrame(rows, SCHEMA)).collect()}

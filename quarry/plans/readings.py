@@ -435,8 +435,8 @@ def monthly_anomalies(loaded: DataFrame, z: float = 3.0) -> DataFrame:
     rows = loaded.filter(F.col("celsius").isNotNull()).select("station", "state", "month", "day", "hour", "celsius")
     joined = rows.join(stats.withColumnRenamed("state", "_state").withColumnRenamed("month", "_month"),
                        rows["state"].eqNullSafe(F.col("_state")) & (rows["month"] == F.col("_month")))
-    score = (F.col("celsius") - F.col("mean_celsius")) / F.col("sd_celsius")
-    return joined.filter((F.col("sd_celsius") > 0) & (F.abs(score) > z)).select(
+    score = F.when(F.col("sd_celsius") > 0, (F.col("celsius") - F.col("mean_celsius")) / F.col("sd_celsius"))
+    return joined.filter(F.abs(score) > z).select(
         "station", "state", "month", "day", "hour", "celsius", "mean_celsius", score.alias("z_score"))
 
 

@@ -106,6 +106,6 @@ def test_monthly_anomalies(spark):
     from quarry.plans.readings import monthly_anomalies
     rows = [("S", "A", 7, d, 12, 20.0) for d in range(1, 21)] + [("S", "A", 7, 21, 12, 60.0)] \
         + [("T", None, 7, d, 12, 10.0 + (d % 2)) for d in range(1, 21)] + [("T", None, 7, 22, 12, 30.0)] \
-        + [("U", "B", 1, 1, 0, 5.0)]
+        + [("U", "B", 1, 1, 0, 5.0)] + [("V", "E", 2, d, 0, 4.0) for d in range(1, 6)]
     got = [(r.station, r.day) for r in monthly_anomalies(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert sorted(got) == [("S", 21), ("T", 22)]

@@ -94,7 +94,7 @@ def typed_frame(df: DataFrame, schema: StructType) -> DataFrame:
         if isinstance(t, (ByteType, ShortType, IntegerType, LongType)):
             expr = whole_number(field.name, t.simpleString())
         elif isinstance(t, (DoubleType, FloatType, DecimalType)):
-            expr = decimal_number(field.name).cast(t)
+            expr = decimal_number(field.name).try_cast(t)
         elif isinstance(t, StringType):
             expr = F.col(field.name)
         else:

@@ -122,7 +122,7 @@ def raise_year_of_top_movies(movies: DataFrame, ratings: DataFrame, minimum: flo
     joined = movies.join(hits, "movie_id", "left")
     return joined.select(
         "movie_id", "title",
-        F.when(F.col("_hit"), F.col("release_year") + years).otherwise(F.col("release_year"))
+        F.when(F.col("_hit"), F.try_add(F.col("release_year"), F.lit(years))).otherwise(F.col("release_year"))
         .alias("release_year"),
         "director",
     )

@@ -243,7 +243,7 @@ def hottest_day(raw: DataFrame, month: int = 7, hour: int = 12) -> DataFrame:
         (F.col("month") == month) & (F.col("hour") == hour)
         & F.col("day").isNotNull() & F.col("temp_raw").isNotNull()
     )
-    best = F.struct(F.col("temp_raw").alias("t"), (-F.col("day")).alias("nd"), F.col("day").alias("day"))
+    best = F.struct(F.col("temp_raw").alias("t"), (-F.col("day").cast("bigint")).alias("nd"), F.col("day").alias("day"))
     return rows.groupBy("station").agg(F.max(best).alias("_b")).select(
         "station", "_b.day", F.col("_b.t").alias("temp_raw"))
 

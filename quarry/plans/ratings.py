@@ -262,3 +262,20 @@ def rating_trend(ratings: DataFrame) -> DataFrame:
 
 def rating_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return rating_trend(read_ratings(spark, root))
+
+
+def reviewer_consistency(ratings: DataFrame) -> DataFrame:
+    """Per reviewer who rated some movie more than once with stars: the
+    number of such movies, how many of them got differing stars, and the
+    widest spread of stars given to one movie."""
+    per_pair = ratings.filter(F.col("stars").isNotNull()).groupBy("reviewer_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), (F.max("stars") - F.min("stars")).alias("spread"))
+    again = per_pair.filter(F.col("n") > 1)
+    return again.groupBy("reviewer_id").agg(
+        F.count(F.lit(1)).alias("rerated_movies"),
+        F.count(F.when(F.col("spread") > 0, 1)).alias("changed_movies"),
+        F.max("spread").alias("max_spread"))
+
+
+def reviewer_consistency_job(spark: SparkSession, root: str) -> DataFrame:
+    return reviewer_consistency(read_ratings(spark, root))

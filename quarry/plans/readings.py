@@ -442,3 +442,16 @@ def monthly_anomalies(loaded: DataFrame, z: float = 3.0) -> DataFrame:
 
 def monthly_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_anomalies(_loaded(spark, root))
+
+
+def flag_summary(loaded: DataFrame) -> DataFrame:
+    """Per state and quality flag (as delivered, '' and null kept apart):
+    loaded readings, how many have a usable temperature and their mean
+    Celsius, to decide which flags to leave out of the rankings."""
+    return loaded.groupBy("state", "flag").agg(
+        F.count(F.lit(1)).alias("readings"), F.count("celsius").alias("with_temp"),
+        F.avg("celsius").alias("avg_temp"))
+
+
+def flag_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return flag_summary(_loaded(spark, root))

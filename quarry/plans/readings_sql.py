@@ -164,3 +164,10 @@ SELECT l.station, l.state, l.month, l.day, l.hour, l.celsius, s.mean_celsius,
 FROM loaded l JOIN s ON l.state IS NOT DISTINCT FROM s.state AND l.month = s.month
 WHERE l.celsius IS NOT NULL AND s.sd > 0 AND abs((l.celsius - s.mean_celsius) / s.sd) > 3
 """
+
+FLAG_SUMMARY_SQL = f"""
+WITH loaded AS ({LOADED_READINGS_SQL})
+SELECT state, flag, CAST(count(*) AS BIGINT) AS readings, CAST(count(celsius) AS BIGINT) AS with_temp,
+       avg(celsius) AS avg_temp
+FROM loaded GROUP BY state, flag
+"""

@@ -66,3 +66,26 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def fresh_table_name(purpose: str) -> str:
     """A new, unique table name for one run's stored table."""
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * 1024 ** 2,
+                   max_split_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` on ``total_cores``.
+
+    Shuffles start with enough partitions that each holds about
+    ``target_partition_bytes`` of input (and at least two per core), and AQE
+    coalesces them to that advisory size at run time, splitting skewed join
+    partitions over five times the median. Scans read splits of up to
+    ``max_split_bytes``. Broadcasts stay at Spark's measured-size threshold.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
+    }

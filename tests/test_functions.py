@@ -75,3 +75,12 @@ def test_size_text_to_mb(spark):
 def test_type_family_with_dialect_rules(spark):
     got = _one(spark, ["int", "NUMBER", "DATE", "image"], lambda c: type_family(c, {"numeric": ("NUMBER",)}))
     assert got == ["other", "numeric", "temporal", "binary"]
+
+
+def test_scale_settings():
+    from quarry.session import scale_settings
+    big = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    small = scale_settings(10 * 1024 ** 2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"

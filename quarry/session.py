@@ -69,7 +69,7 @@ def fresh_table_name(purpose: str) -> str:
 
 
 def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * 1024 ** 2,
-                   max_split_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+                   max_split_bytes: int = 256 * 1024 ** 2, max_partitions: int = 100_000) -> dict[str, str]:
     """Session settings sized for a run over ``input_bytes`` on ``total_cores``.
 
     Shuffles start with enough partitions that each holds about
@@ -77,8 +77,11 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
     coalesces them to that advisory size at run time, splitting skewed join
     partitions over five times the median. Scans read splits of up to
     ``max_split_bytes``. Broadcasts stay at Spark's measured-size threshold.
+    The partition count is capped at ``max_partitions``: beyond that the
+    driver's bookkeeping of map outputs costs more than smaller tasks save.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    wanted = -(-input_bytes // target_partition_bytes)
+    partitions = max(2 * total_cores, min(wanted, max_partitions))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "true",

@@ -80,7 +80,7 @@ def test_type_family_with_dialect_rules(spark):
 def test_scale_settings():
     from quarry.session import scale_settings
     big = scale_settings(100 * 1024 ** 4, 8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert int(big["spark.sql.shuffle.partitions"]) == 100000
     small = scale_settings(10 * 1024 ** 2, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"

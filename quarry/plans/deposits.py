@@ -20,7 +20,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.functions.parsing import trim_ws
 from quarry.operators.numbering import number_rows
-from quarry.operators.sets import diff_rows
 from quarry.session import fresh_dir, fresh_table_name
 from quarry.sources.csv import register_external_csv, write_delimited
 from quarry.sources.orc import write_orc_partitioned
@@ -46,9 +45,10 @@ def dedupe_and_number(deposits: DataFrame, cols: tuple[str, ...] = ("country", "
 
 def commodity_sets(deposits: DataFrame) -> DataFrame:
     """(country, min_list): the sorted distinct non-null commodity strings of
-    each country; all-null countries get an empty list."""
-    pairs = deposits.select("country", "commodity").distinct()
-    return pairs.groupBy("country").agg(F.sort_array(F.collect_list("commodity")).alias("min_list"))
+    each country; all-null countries get an empty list. The set is built
+    map-side first, so repeats of a pair never cross the shuffle and one
+    exchange suffices."""
+    return deposits.groupBy("country").agg(F.sort_array(F.collect_set("commodity")).alias("min_list"))
 
 
 def countries_with_commodity(deposits: DataFrame, item: str = "Diamond") -> DataFrame:
@@ -67,9 +67,15 @@ def countries_with_commodity_part(deposits: DataFrame, item: str = "Gold") -> Da
 
 def deposit_changes(deposits: DataFrame) -> DataFrame:
     """Rows removed by deduplication: raw (country, commodity) rows against
-    their distinct list, as a multiset difference with side and copies."""
-    before = deposits.select("country", "commodity")
-    return diff_rows(before, before.distinct())
+    their distinct list, as a multiset difference with side and copies.
+
+    The distinct list holds every pair once, so only the raw side can hold
+    more: each pair seen n > 1 times gives ('before', n - 1). That is one
+    grouped count (combined map-side) instead of a general difference; see
+    ``quarry.operators.sets.diff_rows`` for two unrelated inputs."""
+    counts = deposits.groupBy("country", "commodity").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > 1).select(
+        "country", "commodity", F.lit("before").alias("side"), (F.col("_n") - 1).alias("copies"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -279,3 +279,15 @@ def reviewer_consistency(ratings: DataFrame) -> DataFrame:
 
 def reviewer_consistency_job(spark: SparkSession, root: str) -> DataFrame:
     return reviewer_consistency(read_ratings(spark, root))
+
+
+def title_collisions(movies: DataFrame) -> DataFrame:
+    """Movies rows whose title is shared with another movie id, with the
+    number of distinct ids sharing it; per-title statistics merge them."""
+    shared = movies.groupBy("title").agg(F.countDistinct("movie_id").alias("movies_with_title")) \
+        .filter(F.col("movies_with_title") > 1)
+    return movies.join(shared, "title").select("title", "movie_id", "release_year", "director", "movies_with_title")
+
+
+def title_collisions_job(spark: SparkSession, root: str) -> DataFrame:
+    return title_collisions(read_movies(spark, root))

@@ -97,3 +97,9 @@ FROM (SELECT reviewer_id, movie_id, count(*) AS n, max(stars) - min(stars) AS sp
       FROM ratings WHERE stars IS NOT NULL GROUP BY reviewer_id, movie_id)
 WHERE n > 1 GROUP BY reviewer_id
 """
+
+TITLE_COLLISIONS_SQL = """
+SELECT m.title, m.movie_id, m.release_year, m.director, s.n AS movies_with_title
+FROM movies m JOIN (SELECT title, CAST(count(DISTINCT movie_id) AS BIGINT) AS n FROM movies GROUP BY title
+                    HAVING count(DISTINCT movie_id) > 1) s ON m.title = s.title
+"""

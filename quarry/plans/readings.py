@@ -455,3 +455,18 @@ def flag_summary(loaded: DataFrame) -> DataFrame:
 
 def flag_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return flag_summary(_loaded(spark, root))
+
+
+def seasonal_step_changes(loaded: DataFrame, labels: dict | None = None) -> DataFrame:
+    """Per state and season of the later reading: the largest and smallest
+    change between a station's successive readings (previous minus
+    current), and how many changes were measured, to see when stations
+    swing most. Same ordering and null rules as ``step_change_extremes``."""
+    d = step_deltas(loaded).filter(F.col("delta").isNotNull())
+    return d.groupBy("state", season_of("month", labels).alias("season")).agg(
+        F.max("delta").alias("max_delta"), F.min("delta").alias("min_delta"),
+        F.count(F.lit(1)).alias("changes"))
+
+
+def seasonal_step_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return seasonal_step_changes(_loaded(spark, root))

@@ -171,3 +171,10 @@ SELECT state, flag, CAST(count(*) AS BIGINT) AS readings, CAST(count(celsius) AS
        avg(celsius) AS avg_temp
 FROM loaded GROUP BY state, flag
 """
+
+SEASONAL_STEP_CHANGES_SQL = _STEP_DELTAS_SQL + """
+SELECT state, CASE WHEN month IN (3,4,5) THEN 'spring' WHEN month IN (6,7,8) THEN 'summer'
+                   WHEN month IN (9,10,11) THEN 'autumn' WHEN month IN (12,1,2) THEN 'winter' END AS season,
+       max(delta) AS max_delta, min(delta) AS min_delta, CAST(count(*) AS BIGINT) AS changes
+FROM d WHERE delta IS NOT NULL GROUP BY 1, 2
+"""

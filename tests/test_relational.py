@@ -115,3 +115,11 @@ def test_catalog_admin(spark):
         assert spark.read.parquet(folder + "/t").count() == 3
     finally:
         spark.catalog.setCurrentDatabase(current)
+
+
+def test_title_collisions(spark):
+    from quarry.plans.ratings import title_collisions
+    movies = spark.createDataFrame([(1, "Up", 2009, "A"), (2, "Up", 1990, None), (3, "Jaws", 1975, "B"),
+                                    (1, "Up", 2009, "A")], "movie_id long, title string, release_year int, director string")
+    got = sorted((r.movie_id, r.movies_with_title) for r in title_collisions(movies).collect())
+    assert got == [(1, 2), (1, 2), (2, 2)]

@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import strip_trailing_cr
@@ -217,12 +217,14 @@ def players_by_federation_sex(roster: DataFrame, pattern: str = ROSTER_ENTRY) ->
     )
 
 
-def count_players(roster: DataFrame, federation: str) -> DataFrame:
+def count_players(roster: DataFrame, federation) -> DataFrame:
     """Two rows, sex 'M' and 'F': lines containing the federation, a blank and
-    that sex mark anywhere (case-sensitive)."""
+    that sex mark anywhere (case-sensitive). ``federation`` is a code or a
+    Column (such as a scalar subquery)."""
+    fed = F.lit(federation) if isinstance(federation, str) else federation
     counts = roster.agg(
-        F.count(F.when(F.col("line").contains(f"{federation} M"), 1)).alias("M"),
-        F.count(F.when(F.col("line").contains(f"{federation} F"), 1)).alias("F"),
+        F.count(F.when(F.col("line").contains(F.concat(fed, F.lit(" M"))), 1)).alias("M"),
+        F.count(F.when(F.col("line").contains(F.concat(fed, F.lit(" F"))), 1)).alias("F"),
     )
     return counts.select(F.explode(F.array(
         F.struct(F.lit("M").alias("sex"), F.col("M").alias("player_count")),
@@ -230,11 +232,12 @@ def count_players(roster: DataFrame, federation: str) -> DataFrame:
     )).alias("r")).select("r.sex", "r.player_count")
 
 
-def most_listed_federation(roster: DataFrame) -> str | None:
-    """The federation with the most entries (ties to the smaller code)."""
+def most_listed_federation(roster: DataFrame) -> Column:
+    """The federation with the most entries (ties to the smaller code), as a
+    scalar subquery evaluated inside the plan that uses it."""
     top = players_by_federation_sex(roster).groupBy("federation") \
-        .agg(F.sum("player_count").alias("n")).orderBy(F.desc("n"), F.asc("federation")).first()
-    return top["federation"] if top else None
+        .agg(F.sum("player_count").alias("n")).orderBy(F.desc("n"), F.asc("federation")).limit(1)
+    return top.select("federation").scalar()
 
 
 # ---------------------------------------------------------------- jobs
@@ -303,5 +306,4 @@ def players_by_federation_sex_job(spark: SparkSession, root: str) -> DataFrame:
 def count_players_job(spark: SparkSession, root: str, federation: str | None = None) -> DataFrame:
     """Men and women of one federation; by default the most listed one."""
     roster = read_roster(spark, root)
-    federation = federation or most_listed_federation(roster) or "CZE"
-    return count_players(roster, federation)
+    return count_players(roster, federation if federation is not None else most_listed_federation(roster))

@@ -494,3 +494,15 @@ def key_drift(keys: DataFrame) -> DataFrame:
 
 def key_drift_job(spark: SparkSession, root: str) -> DataFrame:
     return key_drift(_keys(spark, root))
+
+
+def env_coverage(columns: DataFrame) -> DataFrame:
+    """Per site, which environments have a column catalog snapshot and how
+    many, to see where drift against production cannot be measured."""
+    snap = snapshots(columns).select("site", "env").distinct()
+    flags = [F.max(F.when(F.col("env") == e, True).otherwise(False)).alias(f"has_{e.lower()}") for e in ENVIRONMENTS]
+    return snap.groupBy("site").agg(*flags, F.count(F.lit(1)).alias("snapshots"))
+
+
+def env_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return env_coverage(_cols(spark, root))

@@ -213,3 +213,9 @@ FROM both_sides b JOIN pk o ON o.site = b.site AND o.env = b.env AND o.table_nam
 WHERE NOT EXISTS (SELECT 1 FROM pk p WHERE p.site = b.site AND p.env = 'PRD' AND p.table_name = b.table_name
                   AND p.column_name = o.column_name)
 """
+
+ENV_COVERAGE_SQL = f"""
+SELECT site, bool_or(env = 'DEV') AS has_dev, bool_or(env = 'SIT') AS has_sit, bool_or(env = 'UAT') AS has_uat,
+       bool_or(env = 'PRD') AS has_prd, CAST(count(*) AS BIGINT) AS snapshots
+FROM (SELECT DISTINCT site, env FROM {_COLS}) GROUP BY site
+"""

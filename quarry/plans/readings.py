@@ -470,3 +470,22 @@ def seasonal_step_changes(loaded: DataFrame, labels: dict | None = None) -> Data
 
 def seasonal_step_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return seasonal_step_changes(_loaded(spark, root))
+
+
+def station_moves(loaded: DataFrame) -> DataFrame:
+    """Stations reported at more than one latitude, longitude or elevation:
+    the number of distinct non-null values of each and their ranges, to
+    catch relocated or mislabelled stations."""
+    per = loaded.select("station", "latitude", "longitude", "elevation").distinct()
+    out = per.groupBy("station").agg(
+        F.countDistinct("latitude").alias("latitudes"), F.countDistinct("longitude").alias("longitudes"),
+        F.countDistinct("elevation").alias("elevations"),
+        F.min("latitude").alias("min_latitude"), F.max("latitude").alias("max_latitude"),
+        F.min("longitude").alias("min_longitude"), F.max("longitude").alias("max_longitude"),
+        F.min("elevation").alias("min_elevation"), F.max("elevation").alias("max_elevation"),
+    )
+    return out.filter((F.col("latitudes") > 1) | (F.col("longitudes") > 1) | (F.col("elevations") > 1))
+
+
+def station_moves_job(spark: SparkSession, root: str) -> DataFrame:
+    return station_moves(_loaded(spark, root))

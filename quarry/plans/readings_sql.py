@@ -178,3 +178,16 @@ SELECT state, CASE WHEN month IN (3,4,5) THEN 'spring' WHEN month IN (6,7,8) THE
        max(delta) AS max_delta, min(delta) AS min_delta, CAST(count(*) AS BIGINT) AS changes
 FROM d WHERE delta IS NOT NULL GROUP BY 1, 2
 """
+
+STATION_MOVES_SQL = f"""
+WITH loaded AS ({LOADED_READINGS_SQL})
+SELECT * FROM (
+  SELECT station, CAST(count(DISTINCT latitude) AS BIGINT) AS latitudes,
+         CAST(count(DISTINCT longitude) AS BIGINT) AS longitudes,
+         CAST(count(DISTINCT elevation) AS BIGINT) AS elevations,
+         min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+         min(longitude) AS min_longitude, max(longitude) AS max_longitude,
+         min(elevation) AS min_elevation, max(elevation) AS max_elevation
+  FROM loaded GROUP BY station)
+WHERE latitudes > 1 OR longitudes > 1 OR elevations > 1
+"""

@@ -109,3 +109,12 @@ def test_monthly_anomalies(spark):
         + [("U", "B", 1, 1, 0, 5.0)] + [("V", "E", 2, d, 0, 4.0) for d in range(1, 6)]
     got = [(r.station, r.day) for r in monthly_anomalies(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert sorted(got) == [("S", 21), ("T", 22)]
+
+
+def test_station_moves(spark):
+    from quarry.plans.readings import station_moves
+    schema = "station string, latitude double, longitude double, elevation double"
+    rows = [("S", 1.0, 2.0, 10.0), ("S", 1.0, 2.0, 10.0), ("T", 1.0, 2.0, None), ("T", 1.5, 2.0, 3.0),
+            ("U", None, None, None), ("U", 4.0, 5.0, 6.0)]
+    got = [(r.station, r.latitudes, r.elevations) for r in station_moves(spark.createDataFrame(rows, schema)).collect()]
+    assert got == [("T", 2, 1)]

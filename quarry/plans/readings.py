@@ -63,19 +63,20 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def top_per_period(groups: DataFrame, period: str, value: str = "avg_temp", ties: bool = True,
+def top_per_period(groups: DataFrame, period, value: str = "avg_temp", ties: bool = True,
                    key: str = "state") -> DataFrame:
     """Rows whose value equals the highest of their period (within
     TIE_TOLERANCE, relative); ties are all kept, or with ``ties=False`` only
     the smallest ``key`` among them (nulls first). The window runs over one
     row per group, never over raw readings."""
+    periods = [period] if isinstance(period, str) else list(period)
     best = F.col("_best")
     slack = F.lit(TIE_TOLERANCE) * F.greatest(F.lit(1.0), F.abs(best))
-    top = groups.withColumn("_best", F.max(value).over(Window.partitionBy(period))) \
+    top = groups.withColumn("_best", F.max(value).over(Window.partitionBy(*periods))) \
         .filter(F.col(value) >= best - slack).drop("_best")
     if ties:
         return top
-    first = Window.partitionBy(period).orderBy(F.asc_nulls_first(key))
+    first = Window.partitionBy(*periods).orderBy(F.asc_nulls_first(key))
     return top.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).drop("_n")
 
 
@@ -489,3 +490,16 @@ def station_moves(loaded: DataFrame) -> DataFrame:
 
 def station_moves_job(spark: SparkSession, root: str) -> DataFrame:
     return station_moves(_loaded(spark, root))
+
+
+def hottest_station_per_state(loaded: DataFrame) -> DataFrame:
+    """Per state and month, the station or stations with the highest mean
+    Celsius (ties within the tolerance kept), to see which sites drive a
+    state's ranking. The ranking window holds one row per station."""
+    groups = loaded.groupBy("state", "month", "station").agg(F.avg("celsius").alias("avg_temp")) \
+        .filter(F.col("avg_temp").isNotNull())
+    return top_per_period(groups, ["state", "month"]).select("state", "month", "station", "avg_temp")
+
+
+def hottest_station_per_state_job(spark: SparkSession, root: str) -> DataFrame:
+    return hottest_station_per_state(_loaded(spark, root))

@@ -191,3 +191,12 @@ SELECT * FROM (
   FROM loaded GROUP BY station)
 WHERE latitudes > 1 OR longitudes > 1 OR elevations > 1
 """
+
+HOTTEST_STATION_PER_STATE_SQL = f"""
+WITH loaded AS ({LOADED_READINGS_SQL}),
+g AS (SELECT state, month, station, avg(celsius) AS avg_temp FROM loaded GROUP BY ALL
+      HAVING avg(celsius) IS NOT NULL)
+SELECT state, month, station, avg_temp FROM (
+  SELECT *, max(avg_temp) OVER (PARTITION BY state, month) AS best FROM g)
+WHERE avg_temp >= best - 1e-9 * greatest(1.0, abs(best))
+"""

@@ -17,7 +17,7 @@ test is a scalar subquery, not a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.constraints import constraint_violations
@@ -291,3 +291,20 @@ def title_collisions(movies: DataFrame) -> DataFrame:
 
 def title_collisions_job(spark: SparkSession, root: str) -> DataFrame:
     return title_collisions(read_movies(spark, root))
+
+
+def rating_gaps(ratings: DataFrame) -> DataFrame:
+    """Per reviewer with dated ratings: the number of distinct rating days
+    and the longest stretch in days between two successive ones (null with
+    a single day), to tell occasional from steady reviewers. Distinct days
+    are bounded by the calendar, so the per-reviewer window stays small
+    whatever share of the ratings one reviewer holds."""
+    days = ratings.filter(F.col("rating_date").isNotNull()).select("reviewer_id", "rating_date").distinct()
+    w = Window.partitionBy("reviewer_id").orderBy("rating_date")
+    gaps = days.withColumn("_gap", F.datediff("rating_date", F.lag("rating_date").over(w)))
+    return gaps.groupBy("reviewer_id").agg(
+        F.count(F.lit(1)).alias("rating_days"), F.max("_gap").alias("longest_gap_days"))
+
+
+def rating_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return rating_gaps(read_ratings(spark, root))

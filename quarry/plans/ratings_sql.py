@@ -103,3 +103,11 @@ SELECT m.title, m.movie_id, m.release_year, m.director, s.n AS movies_with_title
 FROM movies m JOIN (SELECT title, CAST(count(DISTINCT movie_id) AS BIGINT) AS n FROM movies GROUP BY title
                     HAVING count(DISTINCT movie_id) > 1) s ON m.title = s.title
 """
+
+RATING_GAPS_SQL = """
+SELECT reviewer_id, CAST(count(*) AS BIGINT) AS rating_days, max(gap) AS longest_gap_days FROM (
+  SELECT reviewer_id, rating_date,
+         CAST(rating_date - lag(rating_date) OVER (PARTITION BY reviewer_id ORDER BY rating_date) AS INTEGER) AS gap
+  FROM (SELECT DISTINCT reviewer_id, rating_date FROM ratings WHERE rating_date IS NOT NULL))
+GROUP BY reviewer_id
+"""

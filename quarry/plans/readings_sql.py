@@ -200,3 +200,10 @@ SELECT state, month, station, avg_temp FROM (
   SELECT *, max(avg_temp) OVER (PARTITION BY state, month) AS best FROM g)
 WHERE avg_temp >= best - 1e-9 * greatest(1.0, abs(best))
 """
+
+READINGS_DAILY_RANGE_SQL = f"""
+WITH loaded AS ({LOADED_READINGS_SQL})
+SELECT station, month, day, min(celsius) AS min_celsius, max(celsius) AS max_celsius,
+       CAST(count(*) AS BIGINT) AS readings, max(celsius) - min(celsius) AS spread
+FROM loaded WHERE day IS NOT NULL AND celsius IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""

@@ -343,114 +343,142 @@ def _tables(spark, root):
 
 
 def list_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Base tables of each snapshot, sorted."""
     return list_tables(_tables(spark, root))
 
 
 def catalog_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tables and tables with a primary-key column per snapshot."""
     return catalog_totals(_cols(spark, root))
 
 
 def column_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Columns per table and snapshot."""
     return column_counts(_cols(spark, root))
 
 
 def describe_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows of the tables whose names start with ACCOUNT or Account."""
     return describe_tables(_cols(spark, root))
 
 
 def type_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Columns per data type and snapshot."""
     return type_histogram(_cols(spark, root))
 
 
 def type_signatures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Columns per type, effective length, precision and scale."""
     return type_signatures(_cols(spark, root))
 
 
 def oversized_types_job(spark: SparkSession, root: str) -> DataFrame:
+    """Type signatures whose length, precision or scale exceeds 4000."""
     return oversized_types(_cols(spark, root), 4000)
 
 
 def nonstandard_types_job(spark: SparkSession, root: str) -> DataFrame:
+    """Type signatures outside the ordinary types."""
     return nonstandard_types(_cols(spark, root))
 
 
 def special_type_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Columns per table and type that are neither numeric, character nor temporal."""
     return special_type_counts(_cols(spark, root))
 
 
 def precision_scale_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric columns per precision and scale, with a 'p.s' label."""
     return precision_scale_histogram(_cols(spark, root))
 
 
 def char_length_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Character columns per type and declared length."""
     return char_length_histogram(_cols(spark, root))
 
 
 def char_width_per_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of declared character lengths per table, widest first."""
     return char_width_per_table(_cols(spark, root))
 
 
 def row_width_per_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Declared row width per table without binary columns, widest first."""
     return row_width_per_table(_cols(spark, root))
 
 
 def binary_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Binary columns of each snapshot."""
     return binary_columns(_cols(spark, root))
 
 
 def temporal_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Date and time columns, ordered by column name."""
     return temporal_columns(_cols(spark, root))
 
 
 def temporal_name_frequency_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many tables have a date or time column of each name."""
     return temporal_name_frequency(_cols(spark, root))
 
 
 def temporal_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tables with a date or time column."""
     return temporal_tables(_cols(spark, root))
 
 
 def temporal_tables_with_pk_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tables with a date or time column and a primary key."""
     return temporal_tables_with_pk(_cols(spark, root), _keys(spark, root))
 
 
 def type_variety_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct types per table, for tables with a TIMESTAMP(6) column."""
     return type_variety(_cols(spark, root), "TIMESTAMP(6)")
 
 
 def tables_with_pk_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tables with a primary-key constraint, per snapshot."""
     return primary_key_tables(_keys(spark, root))
 
 
 def tables_without_pk_job(spark: SparkSession, root: str) -> DataFrame:
+    """Base tables without a primary-key constraint, per snapshot."""
     return tables_without_pk(_tables(spark, root), _keys(spark, root))
 
 
 def pk_column_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key columns of every listed table, 0 when none."""
     return pk_column_counts(_tables(spark, root), _keys(spark, root))
 
 
 def key_column_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of each base table that belong to any key constraint."""
     return key_column_counts(_cols(spark, root), _tables(spark, root), _keys(spark, root))
 
 
 def load_catalog_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """The production column catalog of the smallest site."""
     return load_catalog_snapshot(_cols(spark, root), None, PRODUCTION)
 
 
 def extra_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Production tables missing from each other environment of the site."""
     return extra_tables(_cols(spark, root))
 
 
 def changed_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Production and other-environment rows of one column that differ."""
     return changed_columns(_cols(spark, root))
 
 
 def extra_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Production columns missing from another environment, for shared tables."""
     return extra_columns(_cols(spark, root))
 
 
 def catalog_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate keys and missing required fields per snapshot."""
     return catalog_key_violations(_cols(spark, root))
 
 
@@ -469,6 +497,7 @@ def drift_summary(columns: DataFrame) -> DataFrame:
 
 
 def drift_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Drift findings per site, environment and kind."""
     return drift_summary(_cols(spark, root))
 
 
@@ -493,6 +522,7 @@ def key_drift(keys: DataFrame) -> DataFrame:
 
 
 def key_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key columns on one side only between production and another environment."""
     return key_drift(_keys(spark, root))
 
 
@@ -505,4 +535,5 @@ def env_coverage(columns: DataFrame) -> DataFrame:
 
 
 def env_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which environments of each site have a catalog snapshot."""
     return env_coverage(_cols(spark, root))

@@ -95,20 +95,24 @@ def write_deposits_by_country_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_commodity_sets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct commodity strings per country, stored as a table."""
     sets = commodity_sets(read_deposits(spark, root))
     name = fresh_table_name("country_commodity_sets")
     return create_table_as(sets, name, fresh_dir(spark, name))
 
 
 def countries_with_commodity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Countries with a deposit whose commodity is exactly 'Diamond'."""
     return countries_with_commodity(read_deposits(spark, root), "Diamond")
 
 
 def countries_with_commodity_part_job(spark: SparkSession, root: str) -> DataFrame:
+    """Countries with a deposit listing 'Gold' among its commodities."""
     return countries_with_commodity_part(read_deposits(spark, root), "Gold")
 
 
 def deposit_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw (country, commodity) rows that deduplication removed, with copies."""
     return deposit_changes(read_deposits(spark, root))
 
 
@@ -131,4 +135,5 @@ def commodity_part_counts(deposits: DataFrame) -> DataFrame:
 
 
 def commodity_part_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits per country and single commodity."""
     return commodity_part_counts(read_deposits(spark, root))

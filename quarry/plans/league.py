@@ -76,10 +76,12 @@ def append_rows(df: DataFrame, rows: list[tuple]) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def opponent_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every ordered pair of result rows of a match with different teams."""
     return opponent_pairs(read_matches(spark, root))
 
 
 def league_points_job(spark: SparkSession, root: str) -> DataFrame:
+    """League points per team: 2 for a win, 1 for a draw, 0 for a loss."""
     return league_points(read_matches(spark, root))
 
 

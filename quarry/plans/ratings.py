@@ -164,34 +164,42 @@ def _details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_details_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each rating with its movie title and reviewer name."""
     return _details(spark, root)
 
 
 def latest_reviewed_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """Latest release year among the titles each reviewer name rated."""
     return latest_reviewed_year(_details(spark, root), read_movies(spark, root))
 
 
 def rating_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Star ratings and mean stars per title."""
     return rating_stats(_details(spark, root))
 
 
 def top_rated_job(spark: SparkSession, root: str) -> DataFrame:
+    """Titles with at least three star ratings and their mean."""
     return top_rated(rating_stats(_details(spark, root)), 3)
 
 
 def best_rated_titles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Among titles with at least three star ratings, those with the best mean."""
     return top_rated(rating_stats(_details(spark, root)), 3, best_only=True)
 
 
 def reviewer_favorites_job(spark: SparkSession, root: str) -> DataFrame:
+    """Movies each reviewer rated with their own highest stars."""
     return reviewer_favorites(read_ratings(spark, root))
 
 
 def ratings_beating_all_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings whose stars are at least every non-null star value."""
     return rows_at_least_all(read_ratings(spark, root), "stars")
 
 
 def low_ratings_outside_years_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings under four stars of movies from before 1970 or after 2000."""
     return low_ratings_outside_years(read_ratings(spark, root), read_movies(spark, root))
 
 
@@ -232,23 +240,28 @@ def insert_ratings_for_reviewer_job(spark: SparkSession, root: str) -> DataFrame
 
 
 def movies_averaging_at_least_job(spark: SparkSession, root: str) -> DataFrame:
+    """Movies whose mean stars are at least four."""
     return groups_having_mean(read_ratings(spark, root), "movie_id", "stars", 4)
 
 
 def best_stars_per_pair_job(spark: SparkSession, root: str) -> DataFrame:
+    """Highest stars per reviewer and movie."""
     return best_stars_per_pair(read_ratings(spark, root))
 
 
 def movies_without_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Movies that nobody rated."""
     return movies_without_ratings(read_movies(spark, root), read_ratings(spark, root))
 
 
 def reviewers_with_orphan_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Known reviewers' ratings of unknown movies."""
     return reviewers_with_orphan_ratings(read_reviewers(spark, root), read_ratings(spark, root),
                                          read_movies(spark, root))
 
 
 def rating_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings breaking the (reviewer, movie) key or lacking stars."""
     return constraint_violations(read_ratings(spark, root), ["reviewer_id", "movie_id"], ["stars"],
                                  null_problem="null_stars")
 
@@ -261,6 +274,7 @@ def rating_trend(ratings: DataFrame) -> DataFrame:
 
 
 def rating_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings and mean stars per year of rating."""
     return rating_trend(read_ratings(spark, root))
 
 
@@ -278,6 +292,7 @@ def reviewer_consistency(ratings: DataFrame) -> DataFrame:
 
 
 def reviewer_consistency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer, movies rated again and how far the stars moved."""
     return reviewer_consistency(read_ratings(spark, root))
 
 
@@ -290,6 +305,7 @@ def title_collisions(movies: DataFrame) -> DataFrame:
 
 
 def title_collisions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Movies sharing a title with another movie id."""
     return title_collisions(read_movies(spark, root))
 
 
@@ -307,4 +323,5 @@ def rating_gaps(ratings: DataFrame) -> DataFrame:
 
 
 def rating_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer, rating days and the longest gap between them."""
     return rating_gaps(read_ratings(spark, root))

@@ -284,42 +284,52 @@ def _loaded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_state_per_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hottest state or states per month by mean Celsius."""
     return top_state_per_month(_loaded(spark, root))
 
 
 def top_state_per_season_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hottest state or states per season by mean Celsius."""
     return top_state_per_season(_loaded(spark, root))
 
 
 def summer_state_ranking_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every state by mean June-August Celsius, hottest first."""
     return period_mean_ranking(_loaded(spark, root), 6, 8)
 
 
 def mean_temp_by_state_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean Celsius and loaded rows per state and month."""
     return mean_by_state_month(_loaded(spark, root))
 
 
 def step_change_extremes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Largest and smallest previous-minus-current change per station and state."""
     return step_change_extremes(_loaded(spark, root))
 
 
 def step_change_extremes_consecutive_job(spark: SparkSession, root: str) -> DataFrame:
+    """The same for readings exactly one hour apart."""
     return step_change_extremes(_loaded(spark, root), consecutive_only=True)
 
 
 def largest_step_change_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's single largest change and when it happened."""
     return largest_step_change(_loaded(spark, root))
 
 
 def hottest_july_noon_per_station_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's warmest July noon reading and its day."""
     return hottest_day(read_raw_readings(spark, root), 7, 12)
 
 
 def snapshot_at_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stations, names and raw readings on September 22 at hour 17."""
     return snapshot_at(read_raw_readings(spark, root), 9, 22, 17)
 
 
 def count_readings_at_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of readings on September 22 at hour 17."""
     return count_readings_at(read_raw_readings(spark, root), 9, 22, 17)
 
 
@@ -413,14 +423,17 @@ def readings_quality(raw: DataFrame) -> DataFrame:
 
 
 def restated_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Station hours reported with more than one Celsius value."""
     return restated_readings(_loaded(spark, root))
 
 
 def station_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Usable hours and the longest gap per station."""
     return station_coverage(_loaded(spark, root))
 
 
 def readings_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Header lines, unusable months and temperatures, and copies per state."""
     return readings_quality(read_raw_readings(spark, root))
 
 
@@ -442,6 +455,7 @@ def monthly_anomalies(loaded: DataFrame, z: float = 3.0) -> DataFrame:
 
 
 def monthly_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Readings more than three standard deviations from their state's monthly mean."""
     return monthly_anomalies(_loaded(spark, root))
 
 
@@ -455,6 +469,7 @@ def flag_summary(loaded: DataFrame) -> DataFrame:
 
 
 def flag_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded readings and mean Celsius per state and quality flag."""
     return flag_summary(_loaded(spark, root))
 
 
@@ -470,6 +485,7 @@ def seasonal_step_changes(loaded: DataFrame, labels: dict | None = None) -> Data
 
 
 def seasonal_step_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Change extremes per state and season."""
     return seasonal_step_changes(_loaded(spark, root))
 
 
@@ -489,6 +505,7 @@ def station_moves(loaded: DataFrame) -> DataFrame:
 
 
 def station_moves_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stations reported at more than one position."""
     return station_moves(_loaded(spark, root))
 
 
@@ -502,6 +519,7 @@ def hottest_station_per_state(loaded: DataFrame) -> DataFrame:
 
 
 def hottest_station_per_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hottest station or stations per state and month."""
     return hottest_station_per_state(_loaded(spark, root))
 
 
@@ -520,4 +538,5 @@ def readings_daily_range(loaded: DataFrame) -> DataFrame:
 
 
 def readings_daily_range_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily Celsius spread per station."""
     return readings_daily_range(_loaded(spark, root))

@@ -243,6 +243,7 @@ def most_listed_federation(roster: DataFrame) -> Column:
 # ---------------------------------------------------------------- jobs
 
 def parse_keyed_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """Label and body of every verses line."""
     return parse_keyed_text(read_verses(spark, root))
 
 
@@ -260,46 +261,57 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_length_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verse tokens counted by length, emptied tokens kept as length 0."""
     return word_length_histogram(_tokenising(spark, root))
 
 
 def top_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent verse words, ASCII punctuation but the double quote trimmed."""
     return top_words(_tokenising(spark, root), 10)
 
 
 def longest_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """The verse with the most raw tokens, label lower-cased."""
     return longest_records(_tokenising(spark, root), 1)
 
 
 def most_distinct_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """The verse with the most distinct words after deleting , . ; ? ! -."""
     return most_distinct_words(_tokenising(spark, root), 1)
 
 
 def count_records_with_word_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verse lines holding 'men' or 'Men' between delimiters."""
     return count_records_with_word(read_verses(spark, root), "men")
 
 
 def count_records_with_suffix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verse lines in which 'men' or 'Men' is followed by '!'."""
     return count_records_with_suffix(read_verses(spark, root), "men", "!")
 
 
 def word_form_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Written forms of 'men' with their adjacent punctuation, counted."""
     return word_form_histogram(read_verses(spark, root), "men")
 
 
 def oversized_values_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verse lines over 10,000 UTF-8 bytes, with their length."""
     return oversized_values(read_verses(spark, root), "line", "line_no", 10000)
 
 
 def approx_top_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent verse words from mergeable frequent-item summaries."""
     return approx_top_words(_tokenising(spark, root), 10)
 
 
 def approx_vocabulary_size_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct verse words."""
     return approx_vocabulary_size(_tokenising(spark, root))
 
 
 def players_by_federation_sex_job(spark: SparkSession, root: str) -> DataFrame:
+    """Roster entries counted per federation and sex."""
     return players_by_federation_sex(read_roster(spark, root))
 
 

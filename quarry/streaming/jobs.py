@@ -18,6 +18,7 @@ def table_file(root: str, name: str) -> str:
 
 
 def readings_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the readings file into the typed table and returns the table."""
     work = fresh_dir(spark, "readings_stream")
     ingest_readings(spark, root, work + "/table", work + "/checkpoint",
                     file_filter=table_file(root, "readings")).awaitTermination()
@@ -25,6 +26,7 @@ def readings_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the verses into running word counts and returns the counts."""
     work = fresh_dir(spark, "word_count_stream")
     start_word_count(spark, root, work + "/log", work + "/checkpoint",
                      file_filter=table_file(root, "verses")).awaitTermination()
@@ -32,6 +34,7 @@ def word_count_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_state_per_month_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the readings into running totals and returns the published answer."""
     work = fresh_dir(spark, "top_state_stream")
     start_top_state_per_month(spark, root, work + "/answer", work + "/checkpoint",
                               file_filter=table_file(root, "readings")).awaitTermination()

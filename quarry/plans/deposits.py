@@ -137,3 +137,18 @@ def commodity_part_counts(deposits: DataFrame) -> DataFrame:
 def commodity_part_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Deposits per country and single commodity."""
     return commodity_part_counts(read_deposits(spark, root))
+
+
+def commodity_by_status(deposits: DataFrame) -> DataFrame:
+    """Deposits (distinct dep_id) per single commodity and development
+    status as delivered, compound commodity strings split on commas and
+    trimmed, to see which commodities are mined and which are prospects."""
+    parts = deposits.filter(F.col("commodity").isNotNull()).select(
+        "dep_id", "dev_status", F.explode(F.split("commodity", ",")).alias("part"))
+    named = parts.select("dep_id", "dev_status", trim_ws("part").alias("commodity")).filter(F.length("commodity") > 0)
+    return named.distinct().groupBy("commodity", "dev_status").agg(F.count(F.lit(1)).alias("deposits"))
+
+
+def commodity_by_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits per single commodity and development status."""
+    return commodity_by_status(read_deposits(spark, root))

@@ -319,3 +319,20 @@ def count_players_job(spark: SparkSession, root: str, federation: str | None = N
     """Men and women of one federation; by default the most listed one."""
     roster = read_roster(spark, root)
     return count_players(roster, federation if federation is not None else most_listed_federation(roster))
+
+
+def record_lengths_by_book(lines: DataFrame) -> DataFrame:
+    """Per book (the label before its last space, e.g. 'Book' of 'Book 3:14'):
+    records with a body, their mean and largest raw token count."""
+    line = strip_trailing_cr("line")
+    recs = lines.select(keyed_ref(line).alias("ref"), keyed_text(line).alias("text")) \
+        .filter(F.col("text").isNotNull())
+    book = F.regexp_replace("ref", r"\s+\S*$", "")
+    sized = recs.select(book.alias("book"), F.size(tokens("text")).alias("n"))
+    return sized.groupBy("book").agg(F.count(F.lit(1)).alias("records"), F.avg("n").alias("mean_tokens"),
+                                     F.max("n").cast("bigint").alias("max_tokens"))
+
+
+def record_lengths_by_book_job(spark: SparkSession, root: str) -> DataFrame:
+    """Records, mean and largest token count per book of the verses."""
+    return record_lengths_by_book(_tokenising(spark, root))

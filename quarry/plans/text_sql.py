@@ -94,3 +94,10 @@ UNION ALL
 SELECT 'F', CAST(count(*) FILTER (WHERE contains(line, (SELECT federation FROM top) || ' F')) AS BIGINT)
 FROM roster_lines
 """
+
+RECORD_LENGTHS_BY_BOOK_SQL = f"""
+SELECT regexp_replace(ref, '\\s+\\S*$', '') AS book, CAST(count(*) AS BIGINT) AS records,
+       avg(len(regexp_extract_all(text, {_TOKEN}))) AS mean_tokens,
+       CAST(max(len(regexp_extract_all(text, {_TOKEN}))) AS BIGINT) AS max_tokens
+FROM ({_KEYED_SQL}) WHERE text IS NOT NULL GROUP BY 1
+"""

@@ -152,3 +152,19 @@ def commodity_by_status(deposits: DataFrame) -> DataFrame:
 def commodity_by_status_job(spark: SparkSession, root: str) -> DataFrame:
     """Deposits per single commodity and development status."""
     return commodity_by_status(read_deposits(spark, root))
+
+
+def deposits_near_duplicates(deposits: DataFrame) -> DataFrame:
+    """Sites with equal name and country (both non-null, exact) recorded
+    under more than one dep_id: the number of ids and the lowest and
+    highest, to find sites entered twice."""
+    ids = deposits.filter(F.col("site_name").isNotNull() & F.col("country").isNotNull()) \
+        .select("site_name", "country", "dep_id").distinct()
+    return ids.groupBy("site_name", "country").agg(
+        F.count(F.lit(1)).alias("ids"), F.min("dep_id").alias("min_dep_id"), F.max("dep_id").alias("max_dep_id")
+    ).filter(F.col("ids") > 1)
+
+
+def deposits_near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sites entered under more than one deposit id."""
+    return deposits_near_duplicates(read_deposits(spark, root))

@@ -54,3 +54,10 @@ SELECT commodity, dev_status, CAST(count(*) AS BIGINT) AS deposits FROM (
 WHERE length(commodity) > 0
 GROUP BY ALL
 """
+
+DEPOSITS_NEAR_DUPLICATES_SQL = """
+SELECT site_name, country, CAST(count(DISTINCT dep_id) AS BIGINT) AS ids, min(dep_id) AS min_dep_id,
+       max(dep_id) AS max_dep_id
+FROM deposits WHERE site_name IS NOT NULL AND country IS NOT NULL
+GROUP BY site_name, country HAVING count(DISTINCT dep_id) > 1
+"""

@@ -34,9 +34,10 @@ def opponent_pairs(matches: DataFrame) -> DataFrame:
         .select(a["match_id"], "team_id", "score", "opp_team_id", "opp_score")
 
 
-def league_points(matches: DataFrame, win: int = 2, draw: int = 1, loss: int = 0) -> DataFrame:
-    """(team_id, points) summed over all ordered pairs of rows of a match
-    with different teams; teams never paired get no row."""
+def _pair_counts(matches: DataFrame) -> DataFrame:
+    """Per (match, team, score) row and its copies ``c``: opponents' rows in
+    the match, and how many of them it beats and draws with (a null score
+    beats nothing and draws with nothing), without building the pairs."""
     rows = matches.filter(F.col("match_id").isNotNull() & F.col("team_id").isNotNull()) \
         .groupBy("match_id", "team_id", "score").agg(F.count(F.lit(1)).alias("c"))
     scored = F.when(F.col("score").isNotNull(), F.col("c")).otherwise(0)
@@ -59,12 +60,34 @@ def league_points(matches: DataFrame, win: int = 2, draw: int = 1, loss: int = 0
     opponents = F.col("rows_m") - F.col("rows_mt")
     wins = F.when(F.col("score").isNotNull(), F.col("below_m") - F.col("below_mt")).otherwise(0)
     draws = F.when(F.col("score").isNotNull(), F.col("equal_m") - F.col("equal_mt")).otherwise(0)
-    losses = opponents - wins - draws
-    per_row = F.col("c") * (wins * win + draws * draw + losses * loss)
-    return (
-        counted.filter(opponents > 0)
-        .groupBy("team_id").agg(F.sum(per_row).cast("bigint").alias("points"))
+    return counted.filter(opponents > 0).select(
+        "match_id", "team_id", "c", opponents.alias("opponents"), wins.alias("wins"), draws.alias("draws"))
+
+
+def league_points(matches: DataFrame, win: int = 2, draw: int = 1, loss: int = 0) -> DataFrame:
+    """(team_id, points) summed over all ordered pairs of rows of a match
+    with different teams; teams never paired get no row."""
+    p = _pair_counts(matches)
+    losses = F.col("opponents") - F.col("wins") - F.col("draws")
+    per_row = F.col("c") * (F.col("wins") * win + F.col("draws") * draw + losses * loss)
+    return p.groupBy("team_id").agg(F.sum(per_row).cast("bigint").alias("points"))
+
+
+def league_table(matches: DataFrame, win: int = 2, draw: int = 1, loss: int = 0) -> DataFrame:
+    """A printable league table: per team the matches played (with an
+    opponent), the pairings won, drawn and lost, and the points, ranked by
+    points, then wins, then team id."""
+    p = _pair_counts(matches)
+    losses = F.col("opponents") - F.col("wins") - F.col("draws")
+    table = p.groupBy("team_id").agg(
+        F.countDistinct("match_id").alias("played"),
+        F.sum(F.col("c") * F.col("wins")).cast("bigint").alias("won"),
+        F.sum(F.col("c") * F.col("draws")).cast("bigint").alias("drawn"),
+        F.sum(F.col("c") * losses).cast("bigint").alias("lost"),
     )
+    points = F.col("won") * win + F.col("drawn") * draw + F.col("lost") * loss
+    return table.withColumn("points", points.cast("bigint")) \
+        .orderBy(F.desc("points"), F.desc("won"), F.asc("team_id"))
 
 
 def append_rows(df: DataFrame, rows: list[tuple]) -> DataFrame:
@@ -80,6 +103,11 @@ def opponent_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     return opponent_pairs(read_matches(spark, root))
 
 
+def league_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Played, won, drawn, lost and points per team, ranked."""
+    return league_table(read_matches(spark, root))
+
+
 def league_points_job(spark: SparkSession, root: str) -> DataFrame:
     """League points per team: 2 for a win, 1 for a draw, 0 for a loss."""
     return league_points(read_matches(spark, root))

@@ -15,3 +15,14 @@ APPEND_MATCH_RESULT_SQL = """
 SELECT match_id, team_id, score, note FROM match_results
 UNION ALL SELECT 357, 3, 3, 'no'
 """
+
+LEAGUE_TABLE_SQL = f"""
+SELECT team_id, CAST(count(DISTINCT match_id) AS BIGINT) AS played,
+       CAST(count(*) FILTER (WHERE score > opp_score) AS BIGINT) AS won,
+       CAST(count(*) FILTER (WHERE score = opp_score) AS BIGINT) AS drawn,
+       CAST(count(*) FILTER (WHERE NOT coalesce(score >= opp_score, false)) AS BIGINT) AS lost,
+       CAST(2 * count(*) FILTER (WHERE score > opp_score) + count(*) FILTER (WHERE score = opp_score) AS BIGINT)
+         AS points
+FROM ({OPPONENT_PAIRS_SQL}) GROUP BY team_id
+ORDER BY points DESC, won DESC, team_id
+"""

@@ -56,3 +56,13 @@ def test_opponent_pairs_count(spark):
     df = spark.createDataFrame(rows, "match_id long, team_id long, score int")
     got = Counter(tuple(r) for r in opponent_pairs(df).collect())
     assert got == Counter({(1, 10, 3, 20, 1): 2, (1, 20, 1, 10, 3): 2})
+
+
+def test_league_table_matches_pairs(spark):
+    from quarry.plans.league import league_table
+    rows = [(1, 10, 3), (1, 20, 1), (2, 10, 2), (2, 30, 2), (3, 20, None), (3, 30, 4), (4, 40, 5),
+            (5, 10, 1), (5, 10, 1), (5, 20, 0)]
+    df = spark.createDataFrame(rows, "match_id long, team_id long, score int")
+    got = {r.team_id: (r.played, r.won, r.drawn, r.lost, r.points) for r in league_table(df).collect()}
+    assert got == {10: (3, 3, 1, 0, 7), 20: (3, 0, 0, 4, 0), 30: (2, 0, 1, 1, 1)}
+    assert [r.team_id for r in league_table(df).collect()] == [10, 30, 20]

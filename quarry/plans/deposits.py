@@ -168,3 +168,15 @@ def deposits_near_duplicates(deposits: DataFrame) -> DataFrame:
 def deposits_near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Sites entered under more than one deposit id."""
     return deposits_near_duplicates(read_deposits(spark, root))
+
+
+def deposits_by_province(deposits: DataFrame) -> DataFrame:
+    """Deposits (distinct dep_id) per country, province and development
+    status as delivered; null provinces and statuses are groups of their own."""
+    ids = deposits.select("country", "province", "dev_status", "dep_id").distinct()
+    return ids.groupBy("country", "province", "dev_status").agg(F.count(F.lit(1)).alias("deposits"))
+
+
+def deposits_by_province_job(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits per country, province and development status."""
+    return deposits_by_province(read_deposits(spark, root))

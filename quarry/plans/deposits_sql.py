@@ -61,3 +61,8 @@ SELECT site_name, country, CAST(count(DISTINCT dep_id) AS BIGINT) AS ids, min(de
 FROM deposits WHERE site_name IS NOT NULL AND country IS NOT NULL
 GROUP BY site_name, country HAVING count(DISTINCT dep_id) > 1
 """
+
+DEPOSITS_BY_PROVINCE_SQL = """
+SELECT country, province, dev_status, CAST(count(*) AS BIGINT) AS deposits
+FROM (SELECT DISTINCT country, province, dev_status, dep_id FROM deposits) GROUP BY ALL
+"""

@@ -55,6 +55,7 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
+    sums: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.bincount(self.doc, minlength=len(self.first_byte) - 1)
@@ -85,7 +86,16 @@ def find_words(texts: list[bytes]) -> Words:
     np.cumsum(_VALUE[codes] * _powers_of(_BASE, len(codes)), out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * _powers_of(_BASE_INVERSE, len(codes))[start])
     doc = np.searchsorted(first, start, side="right") - 1
-    return Words(data, first, doc, start, end, hashes)
+    return Words(data, first, doc, start, end, hashes, sums)
+
+
+def run_hashes(words: Words, n: int, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte position and hash of every run of ``n`` bytes inside the chosen words."""
+    start = words.start[chosen]
+    sizes = np.maximum(words.end[chosen] - start - n + 1, 0)
+    at = np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
+    inverse = _powers_of(_BASE_INVERSE, len(words.data))
+    return at, mix((words.sums[at + n] - words.sums[at]) * inverse[at])
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:

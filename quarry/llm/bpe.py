@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from quarry.llm.words import slices
@@ -204,7 +204,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     become those tokens. A column named ``ids`` of ``docs`` is replaced."""
     sent = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_json))
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "ids")], "text")
-    schema = kept.drop("text").schema.add("ids", ArrayType(IntegerType()))
+    schema = StructType([*kept.drop("text").schema, StructField("ids", ArrayType(IntegerType()))])
     return kept.mapInArrow(lambda batches: _encoded(batches, sent.value), schema)
 
 
@@ -213,7 +213,7 @@ def decode_tokens(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     included; null ids give a null text."""
     sent = encoded.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_json))
     kept = encoded.select(*[F.col(f"`{c}`") for c in encoded.columns if c not in ("ids", "decoded")], "ids")
-    schema = kept.schema.add("decoded", StringType())
+    schema = StructType([*kept.schema, StructField("decoded", StringType())])
     return kept.mapInArrow(lambda batches: _decoded(batches, sent.value), schema)
 
 

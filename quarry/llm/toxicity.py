@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarry.llm.words import Words, find_words, run_hashes, slices
 from quarry.sources.tables import read_table
@@ -73,6 +73,15 @@ def features(words: Words) -> Features:
                     np.searchsorted(place, words.end[last]) if len(doc) else last)
 
 
+def _joined(parts: list[Features], texts_each: int) -> Features:
+    """The features of several blocks of ``texts_each`` texts as one."""
+    before = np.cumsum([0, *(len(p.bucket) for p in parts)])
+    return Features(np.concatenate([p.bucket for p in parts]),
+                    np.concatenate([p.doc + i * texts_each for i, p in enumerate(parts)]),
+                    np.concatenate([p.low + n for p, n in zip(parts, before)]),
+                    np.concatenate([p.high + n for p, n in zip(parts, before)]))
+
+
 @dataclass
 class Model:
     """What a subword adds to the logit, and the logit of a text without words."""
@@ -98,9 +107,12 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
     Only some windows of a toxic text are toxic, so each round trains on the
     window of every text that the last round found worst, and on a random one
     of every clean text. Texts without words are left out; without texts of
-    both classes, the model scores everything by the share of toxic texts."""
+    both classes, the model scores everything by the share of toxic texts, and
+    without any text below one half."""
     rng = np.random.default_rng(seed)
-    f = features(find_words(texts))
+    if not texts:
+        return Model(np.zeros(BUCKETS, dtype=np.float32), -1.0)
+    f = _joined([features(find_words(texts[i:i + 100])) for i in range(0, len(texts), 100)], 100)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     model = Model(np.zeros(BUCKETS, dtype=np.float32), float(np.log(share / (1 - share))))
     if len(np.unique(toxic[f.doc])) < 2:
@@ -120,17 +132,20 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
         is_toxic = toxic[rows].astype(np.int64)
         sizes = high - low
         divisor = np.maximum(LEAST_SUBWORDS, sizes).astype(np.float32)
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        bucket = f.bucket[np.arange(len(row)) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)]
+        row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        shift = (low - np.cumsum(sizes) + sizes).astype(np.int32)
+        bucket = f.bucket[np.arange(len(row), dtype=np.int32) + shift[row]]
         row, bucket = row[kept[bucket]], bucket[kept[bucket]]
         order = np.argsort(bucket, kind="stable")
         used, begins = np.unique(bucket[order], return_index=True)
         full, starts = np.unique(row, return_index=True)
         by_bucket = row[order]
+        del row, order
         weight = 0.5 / np.bincount(is_toxic, minlength=2)[is_toxic]
         for epoch in range(EPOCHS):
             mean = np.zeros((len(sizes), DIMENSIONS + 1), dtype=np.float32)
-            mean[full, :-1] = np.add.reduceat(embedding[bucket], starts) / divisor[full, None]
+            for d in range(DIMENSIONS):
+                mean[full, d] = np.add.reduceat(embedding[:, d][bucket], starts) / divisor[full]
             mean[:, -1] = 1
             logits = mean @ softmax
             p = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -140,7 +155,8 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
             back = (error @ softmax[:-1].T) / divisor[:, None]
             step = turn * EPOCHS + epoch + 1
             _adam(softmax, slice(None), mean.T @ error, moments[1], step)
-            _adam(embedding, used, np.add.reduceat(back[by_bucket], begins), moments[0], step)
+            gradient = np.column_stack([np.add.reduceat(back[:, d][by_bucket], begins) for d in range(DIMENSIONS)])
+            _adam(embedding, used, gradient, moments[0], step)
             embedding *= 1 - DECAY
         difference = softmax[:, 1] - softmax[:, 0]
         model = Model(embedding @ difference[:-1], float(difference[-1]))
@@ -157,9 +173,10 @@ def _worst(f: Features, logits: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 def _frequent(whole: Features) -> np.ndarray:
     """Which buckets occur in enough texts to learn from."""
-    row = np.repeat(np.arange(len(whole.doc)), whole.high - whole.low)
-    pairs = np.unique(row.astype(np.int64) * BUCKETS + whole.bucket[whole.low[0]:whole.high[-1]])
-    return np.bincount(pairs % BUCKETS, minlength=BUCKETS) >= LEAST_TEXTS
+    texts = np.zeros(BUCKETS, dtype=np.int32)
+    for low, high in zip(whole.low, whole.high):
+        texts[np.unique(whole.bucket[low:high])] += 1
+    return texts >= LEAST_TEXTS
 
 
 def _adam(values: np.ndarray, rows, gradient: np.ndarray, moments: list[np.ndarray], step: int) -> None:
@@ -201,7 +218,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     column named ``score`` of ``docs`` is replaced."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "score")]
-    schema = docs.select(*others).schema.add("score", DoubleType())
+    schema = StructType([*docs.select(*others).schema, StructField("score", DoubleType())])
     source = docs.select(*others, F.encode("text", "UTF-8").alias("text"))
     return source.mapInArrow(lambda batches: _scored(batches, sent.value), schema)
 

@@ -13,7 +13,9 @@ import json
 import math
 import os
 import re
+import sys
 import unicodedata
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -31,7 +33,7 @@ from quarry.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.json"
 #: Letters and numbers below this code point are the same in all Unicode versions in use.
 _STABLE = 0x530
-_MAX_CACHED = 500_000
+_MAX_CACHED = 800_000
 
 
 def _char_class(first_letters: str) -> str:
@@ -85,6 +87,7 @@ class Vocabulary:
                         for end, found in lengths.items() if len(end) == 3}
         self.apart: dict[int, bool] = {}
         self.encoded: dict[str, bytes] = {}
+        self.tokens: pa.Array | None = None
         self.split_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.pattern = _splitter()
         self.unstable = re.compile(f"[^\x00-{chr(_STABLE - 1)}]")
@@ -145,7 +148,8 @@ class Vocabulary:
             while end:
                 found.append(last[end])
                 end -= len(token[last[end]])
-            encoded[text] = np.array(found[::-1], dtype="<i4").tobytes()
+            found.reverse()
+            encoded[text] = array("i", found).tobytes()
 
     def pieces(self, text: str) -> list[str]:
         """Words as the byte-level rule splits them."""
@@ -155,7 +159,7 @@ class Vocabulary:
         return [text[a:b] for _, (a, b) in rule.pre_tokenize_str(text)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text, as little-endian 32-bit numbers."""
+        """Token ids of each text, as the bytes of 32-bit numbers."""
         split = []
         for text in texts:
             parts, at = [], 0
@@ -170,10 +174,19 @@ class Vocabulary:
         self.learn(words - self.encoded.keys())
         known = self.encoded.__getitem__
         return [b"".join(chain.from_iterable(
-            map(known, p) if isinstance(p, list) else [p.to_bytes(4, "little")] for p in parts)) for parts in split]
+            map(known, p) if isinstance(p, list) else [p.to_bytes(4, sys.byteorder)] for p in parts)) for parts in split]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.token.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> list[str | None]:
+        """The text of each list of token ids; null for null."""
+        if self.tokens is None:
+            self.tokens = pa.array(self.token, pa.large_binary())
+        flat = self.tokens.take(ids.flatten())
+        lengths = np.diff(np.frombuffer(flat.buffers()[1], dtype=np.int64, count=len(flat) + 1)) if len(flat) else []
+        data, ends = flat.buffers()[2] or b"", np.concatenate([[0], np.cumsum(lengths)])
+        counts = np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
+        bounds = ends[counts].astype(np.int64).tolist()
+        return [str(data[a:b], "utf-8", "replace") if known else None
+                for a, b, known in zip(bounds, bounds[1:], ids.is_valid().to_pylist())]
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -181,7 +194,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
         found = vocabulary.encode([t or "" for t in batch.column("text").to_pylist()])
         offsets = np.zeros(len(found) + 1, dtype=np.int32)
         np.cumsum([len(ids) // 4 for ids in found], out=offsets[1:])
-        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
+        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=[*batch.schema.names[:-1], "ids"])
 
 
@@ -189,8 +202,7 @@ def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
-            texts = [None if ids is None else vocabulary.decode(ids) for ids in part.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(vocabulary.decode(part.column("ids")), pa.string())],
                                              names=[*part.schema.names, "decoded"])
 
 

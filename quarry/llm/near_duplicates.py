@@ -146,22 +146,23 @@ def _pair(one: str, two: str) -> list[F.Column]:
     return [F.least(one, two).alias("a"), F.greatest(one, two).alias("b")]
 
 
-def similar_pairs(bands: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
-    """Links (a, b, similarity) between texts that share a band (id, band).
+def similar_pairs(bands: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b, similarity) between texts that share a band (id, band),
+    and the groups (id, component) they make.
 
     Of the texts with equal keys in a band, one leads and the others are
-    compared with it. Those that are not similar to it choose new leaders
-    among themselves, four times as many in each turn, until every text has
-    found a similar one or has been compared with all that are left. A large
-    group of similar texts thus costs a few comparisons per member, not one
-    per pair."""
+    compared with it. Those that are not in its group then, over links of any
+    band, choose new leaders among themselves, four times as many in each
+    turn, until every text has joined the group of a leader or has been
+    compared with all that are left. A large group of similar texts thus costs
+    a few comparisons per member, not one per pair."""
     spark = bands.sparkSession
     left, leaders, links = bands, 1, None
     while True:
         part = F.pmod(F.xxhash64("id", "band", F.lit(0)), F.lit(leaders))
         led = left.groupBy("band", part.alias("part")).agg(
             F.min(F.struct(F.xxhash64("id", "band", F.lit(1)), "id")).alias("first")).select("band", F.col("first.id").alias("leader"))
-        pairs = left.join(led, "band").where("id <> leader").select("band", "id", *_pair("id", "leader"))
+        pairs = left.join(led, "band").where("id <> leader").select("band", "id", "leader", *_pair("id", "leader"))
         wanted = pairs.select("a", "b").distinct()
         with_texts = wanted.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         compared = write_new_parquet(
@@ -169,11 +170,14 @@ def similar_pairs(bands: DataFrame, texts: DataFrame, rarity: Broadcast, thresho
             fresh_dir(spark, "compared"))
         similar = compared.where(F.col("similarity") >= threshold)
         links = similar if links is None else links.union(similar)
-        done = pairs.join(similar, ["a", "b"]).select("band", "id").union(led.select("band", "leader"))
+        groups = connected_components(links.select("a", "b"))
+        group = lambda of: groups.select(F.col("id").alias(of), F.col("component").alias(f"{of}_group"))
+        grouped = pairs.join(group("id"), "id", "left").join(group("leader"), "leader", "left")
+        done = grouped.where("id_group = leader_group").select("band", "id").union(led.select("band", "leader"))
         left = write_new_parquet(pairs.select("band", "id").distinct().join(done, ["band", "id"], "left_anti"),
                                  fresh_dir(spark, "left"))
         if left.isEmpty():
-            return links.distinct()
+            return links.distinct(), groups
         leaders *= 4
 
 
@@ -184,7 +188,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
 
     One row per doc_id: ``class_id``, the smallest doc_id of its group;
     ``copy_of``, the smallest doc_id with exactly its text; ``n_links``, the
-    number of different texts found similar to it. Texts without words are
+    number of different texts it was compared with and found similar to. Texts without words are
     only grouped with exact copies, null texts with nothing. Rows without a
     doc_id are left out."""
     spark = docs.sparkSession
@@ -201,9 +205,9 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     bands = write_new_parquet(bands.join(shared, "band", "left_semi"), fresh_dir(spark, "bands"))
     texts = write_new_parquet(filled.join(bands.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]),
                               fresh_dir(spark, "candidates"))
-    links = similar_pairs(bands, texts, rarity, threshold)
+    links, groups = similar_pairs(bands, texts, rarity, threshold)
     ends = links.select(F.col("a").alias("copy_of")).union(links.select("b"))
-    groups = connected_components(links).withColumnRenamed("id", "copy_of")
+    groups = groups.withColumnRenamed("id", "copy_of")
     found = (signed.select("id", "digest").join(first, "digest").groupBy("id").agg(F.min("copy_of").alias("copy_of"))
              .join(groups, "copy_of", "left")
              .join(ends.groupBy("copy_of").agg(F.count(F.lit(1)).alias("n_links")), "copy_of", "left"))

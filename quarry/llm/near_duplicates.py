@@ -25,6 +25,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: A pair at the threshold shares no band in 1 of 5,000 cases: (1 - 0.8**4)**16.
 BANDS, ROWS = 16, 4
+#: Which keys texts are grouped by in each turn of comparisons, and how many lead a group.
+TURNS = (("band", 1), ("band", 4), ("band_2", 1), ("band_3", 1), ("band_4", 1))
 #: Document counts of shingles are kept by hash in this many buckets. Against
 #: the number of documents, unrelated shingles add about (shingles of a text /
 #: buckets) to a count, at any size of the corpus.
@@ -142,43 +144,44 @@ def _compared(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator
                                          names=["a", "b", "similarity"])
 
 
-def _pair(one: str, two: str) -> list[F.Column]:
-    return [F.least(one, two).alias("a"), F.greatest(one, two).alias("b")]
+def similar_pairs(bands: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
+    """Links (a, b, similarity) between texts that agree in a band.
 
-
-def similar_pairs(bands: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Links (a, b, similarity) between texts that share a band (id, band),
-    and the groups (id, component) they make.
-
-    Of the texts with equal keys in a band, one leads and the others are
-    compared with it. Those that are not in its group then, over links of any
-    band, choose new leaders among themselves, four times as many in each
-    turn, until every text has joined the group of a leader or has been
-    compared with all that are left. A large group of similar texts thus costs
-    a few comparisons per member, not one per pair."""
+    ``bands`` has id, band, and finer keys that join a band with those after
+    it. Of the texts with equal keys one leads, another one in each band, and
+    the others are compared with it. Those that are not in its group then,
+    over links of any band, are compared with four more leaders. What is left
+    shares a band with many texts that are not similar, so it goes on in ever
+    finer groups with a leader each. Comparisons thus grow with the number of
+    texts, not with the square of a group."""
     spark = bands.sparkSession
-    left, leaders, links = bands, 1, None
-    while True:
-        part = F.pmod(F.xxhash64("id", "band", F.lit(0)), F.lit(leaders))
-        led = left.groupBy("band", part.alias("part")).agg(
-            F.min(F.struct(F.xxhash64("id", "band", F.lit(1)), "id")).alias("first")).select("band", F.col("first.id").alias("leader"))
-        pairs = left.join(led, "band").where("id <> leader").select("band", "id", "leader", *_pair("id", "leader"))
-        wanted = pairs.select("a", "b").distinct()
-        with_texts = wanted.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    left, links = bands, None
+    for turn, (key, leaders) in enumerate(TURNS):
+        group = F.col(key).alias("group")
+        part = F.pmod(F.xxhash64("id", "band"), F.lit(leaders))
+        led = left.groupBy(group, part.alias("part")).agg(
+            F.min(F.struct(F.xxhash64("id", "band", F.lit(1)), "id")).alias("first")).select("group", F.col("first.id").alias("leader"))
+        pairs = left.withColumn("group", group).join(led, "group").where("id <> leader").select(
+            *bands.columns, "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        pairs = write_new_parquet(pairs, fresh_dir(spark, "pairs"))
+        with_texts = pairs.select("a", "b").distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         compared = write_new_parquet(
             with_texts.mapInArrow(lambda batches: _compared(batches, rarity.value), "a bigint, b bigint, similarity double"),
             fresh_dir(spark, "compared"))
         similar = compared.where(F.col("similarity") >= threshold)
         links = similar if links is None else links.union(similar)
-        groups = connected_components(links.select("a", "b"))
-        group = lambda of: groups.select(F.col("id").alias(of), F.col("component").alias(f"{of}_group"))
-        grouped = pairs.join(group("id"), "id", "left").join(group("leader"), "leader", "left")
-        done = grouped.where("id_group = leader_group").select("band", "id").union(led.select("band", "leader"))
-        left = write_new_parquet(pairs.select("band", "id").distinct().join(done, ["band", "id"], "left_anti"),
+        if turn == 0:
+            groups = connected_components(similar.select("a", "b"))
+            of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
+            done = pairs.join(of("id"), "id").join(of("leader"), "leader").where("id_group = leader_group")
+        else:
+            done = pairs.join(similar, ["a", "b"])
+        done = done.select("band", "id").union(pairs.select("band", "leader"))
+        left = write_new_parquet(pairs.select(bands.columns).distinct().join(done, ["band", "id"], "left_anti"),
                                  fresh_dir(spark, "left"))
         if left.isEmpty():
-            return links.distinct(), groups
-        leaders *= 4
+            break
+    return links.distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -200,14 +203,17 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
             lambda batches: _signed(batches, rarity.value), "id bigint, digest string, bands array<bigint>"),
         fresh_dir(spark, "signed"))
     first = signed.groupBy("digest").agg(F.min("id").alias("copy_of"))
-    bands = signed.join(first.select(F.col("copy_of").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("band")).distinct()
+    finer = lambda i, n: F.xxhash64(*[F.element_at("bands", (i + j) % BANDS + 1) for j in range(n)])
+    keys = F.transform("bands", lambda band, i: F.struct(band.alias("band"), *[finer(i, n).alias(f"band_{n}") for n in (2, 3, 4)]))
+    bands = (signed.join(first.select(F.col("copy_of").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+             .select("id", F.explode(keys).alias("key")).select("id", "key.*"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     bands = write_new_parquet(bands.join(shared, "band", "left_semi"), fresh_dir(spark, "bands"))
     texts = write_new_parquet(filled.join(bands.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]),
                               fresh_dir(spark, "candidates"))
-    links, groups = similar_pairs(bands, texts, rarity, threshold)
+    links = similar_pairs(bands, texts, rarity, threshold)
     ends = links.select(F.col("a").alias("copy_of")).union(links.select("b"))
-    groups = groups.withColumnRenamed("id", "copy_of")
+    groups = connected_components(links.select("a", "b")).withColumnRenamed("id", "copy_of")
     found = (signed.select("id", "digest").join(first, "digest").groupBy("id").agg(F.min("copy_of").alias("copy_of"))
              .join(groups, "copy_of", "left")
              .join(ends.groupBy("copy_of").agg(F.count(F.lit(1)).alias("n_links")), "copy_of", "left"))

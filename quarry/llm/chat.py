@@ -56,7 +56,7 @@ def render(messages: list[tuple[str, str]]) -> tuple[str, list[list[int]]]:
     """The transcript, and where (in characters) the texts to learn from are."""
     parts, spans, at = [], [], 0
     for role, text in messages:
-        head, body = f"{START}{escape(role).replace('\\n', '<|n|>')}\n", escape(text)
+        head, body = f"{START}{escape(role).replace('\n', '<|n|>')}\n", escape(text)
         if role == LEARNED_ROLE:
             spans.append([at + len(head), at + len(head) + len(body)])
         parts += [head, body, f"{END}\n"]

@@ -149,39 +149,32 @@ def similar_pairs(bands: DataFrame, texts: DataFrame, rarity: Broadcast, thresho
 
     ``bands`` has id, band, and finer keys that join a band with those after
     it. Of the texts with equal keys one leads, another one in each band, and
-    the others are compared with it. Those that are not in its group then,
-    over links of any band, are compared with four more leaders. What is left
+    the others are compared with it. Those that are not similar to it are
+    compared with four more leaders. What is left
     shares a band with many texts that are not similar, so it goes on in ever
     finer groups with a leader each. Comparisons thus grow with the number of
     texts, not with the square of a group."""
     spark = bands.sparkSession
     left, links = bands, None
-    for turn, (key, leaders) in enumerate(TURNS):
+    for key, leaders in TURNS:
         group = F.col(key).alias("group")
         part = F.pmod(F.xxhash64("id", "band"), F.lit(leaders))
-        led = left.groupBy(group, part.alias("part")).agg(
+        led = bands.groupBy(group, part.alias("part")).agg(
             F.min(F.struct(F.xxhash64("id", "band", F.lit(1)), "id")).alias("first")).select("group", F.col("first.id").alias("leader"))
         pairs = left.withColumn("group", group).join(led, "group").where("id <> leader").select(
             *bands.columns, "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         pairs = write_new_parquet(pairs, fresh_dir(spark, "pairs"))
+        if pairs.isEmpty():
+            break
         with_texts = pairs.select("a", "b").distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         compared = write_new_parquet(
             with_texts.mapInArrow(lambda batches: _compared(batches, rarity.value), "a bigint, b bigint, similarity double"),
             fresh_dir(spark, "compared"))
         similar = compared.where(F.col("similarity") >= threshold)
         links = similar if links is None else links.union(similar)
-        if turn == 0:
-            groups = connected_components(similar.select("a", "b"))
-            of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
-            done = pairs.join(of("id"), "id").join(of("leader"), "leader").where("id_group = leader_group")
-        else:
-            done = pairs.join(similar, ["a", "b"])
-        done = done.select("band", "id").union(pairs.select("band", "leader"))
-        left = write_new_parquet(pairs.select(bands.columns).distinct().join(done, ["band", "id"], "left_anti"),
-                                 fresh_dir(spark, "left"))
-        if left.isEmpty():
-            break
-    return links.distinct()
+        done = pairs.join(similar, ["a", "b"]).select("band", "id")
+        left = pairs.select(bands.columns).distinct().join(done, ["band", "id"], "left_anti")
+    return links.distinct() if links is not None else spark.createDataFrame([], "a bigint, b bigint, similarity double")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:

@@ -31,7 +31,7 @@ from quarry.sources.tables import create_table_as, read_table
 SNAPSHOT = ["site", "env"]
 ENVIRONMENTS = ("DEV", "SIT", "UAT", "PRD")
 PRODUCTION = "PRD"
-SITE_PATTERN = r"^[A-Za-z0-9]{5}$"
+SITE_PATTERN = r"[A-Za-z0-9]{5}"
 # Ordinary type names (compared ignoring case); anything else is nonstandard.
 ORDINARY_TYPES = ("char", "nchar", "varchar", "nvarchar", "numeric", "date", "datetime")
 SIGNATURE = ["data_type", "eff_length", "num_precision", "num_scale"]
@@ -250,7 +250,7 @@ def load_catalog_snapshot(columns: DataFrame, site: str | None = None, env: str
     smallest upper-cased site present is used."""
     if env is None or env.upper() not in ENVIRONMENTS:
         raise ValueError(f"environment must be one of {', '.join(ENVIRONMENTS)}, got {env!r}")
-    if site is not None and not re.match(SITE_PATTERN, site):
+    if site is not None and not re.fullmatch(SITE_PATTERN, site):
         raise ValueError(f"site must be five letters or digits, got {site!r}")
     snap = snapshots(columns)
     wanted = F.lit(site.upper()) if site is not None else snap.agg(F.min("site")).scalar()

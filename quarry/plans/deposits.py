@@ -126,11 +126,11 @@ def deposits_csv_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
 
 def commodity_part_counts(deposits: DataFrame) -> DataFrame:
     """Deposits per country and single commodity: compound strings are split
-    on commas and trimmed, empty parts dropped, and each deposit (dep_id)
+    on commas, trimmed and lower-cased, empty parts dropped, and each deposit (dep_id)
     counts once per commodity however often it is repeated or listed."""
     parts = deposits.filter(F.col("commodity").isNotNull()).select(
         "country", "dep_id", F.explode(F.split("commodity", ",")).alias("part"))
-    named = parts.select("country", "dep_id", trim_ws("part").alias("commodity")).filter(F.length("commodity") > 0)
+    named = parts.select("country", "dep_id", F.lower(trim_ws("part")).alias("commodity")).filter(F.length("commodity") > 0)
     return named.distinct().groupBy("country", "commodity").agg(F.count(F.lit(1)).alias("deposits"))
 
 
@@ -141,11 +141,11 @@ def commodity_part_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def commodity_by_status(deposits: DataFrame) -> DataFrame:
     """Deposits (distinct dep_id) per single commodity and development
-    status as delivered, compound commodity strings split on commas and
-    trimmed, to see which commodities are mined and which are prospects."""
+    status as delivered, compound commodity strings split on commas, trimmed
+    and lower-cased, to see which commodities are mined and which are prospects."""
     parts = deposits.filter(F.col("commodity").isNotNull()).select(
         "dep_id", "dev_status", F.explode(F.split("commodity", ",")).alias("part"))
-    named = parts.select("dep_id", "dev_status", trim_ws("part").alias("commodity")).filter(F.length("commodity") > 0)
+    named = parts.select("dep_id", "dev_status", F.lower(trim_ws("part")).alias("commodity")).filter(F.length("commodity") > 0)
     return named.distinct().groupBy("commodity", "dev_status").agg(F.count(F.lit(1)).alias("deposits"))
 
 
@@ -180,3 +180,17 @@ def deposits_by_province(deposits: DataFrame) -> DataFrame:
 def deposits_by_province_job(spark: SparkSession, root: str) -> DataFrame:
     """Deposits per country, province and development status."""
     return deposits_by_province(read_deposits(spark, root))
+
+
+def ore_type_mix(deposits: DataFrame) -> DataFrame:
+    """Deposits (distinct dep_id) per ore type and single commodity, in lower
+    case, to see which ore types carry which commodities. A null ore type is a
+    group of its own."""
+    parts = deposits.select("ore_type", "dep_id", F.explode(F.split("commodity", ",")).alias("part"))
+    named = parts.select("ore_type", "dep_id", F.lower(trim_ws("part")).alias("commodity")).filter(F.length("commodity") > 0)
+    return named.distinct().groupBy("ore_type", "commodity").agg(F.count(F.lit(1)).alias("deposit_count"))
+
+
+def ore_type_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits per ore type and single commodity."""
+    return ore_type_mix(read_deposits(spark, root))

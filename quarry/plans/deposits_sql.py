@@ -38,7 +38,7 @@ FROM deposits
 
 COMMODITY_PART_COUNTS_SQL = """
 SELECT country, commodity, CAST(count(*) AS BIGINT) AS deposits FROM (
-  SELECT DISTINCT country, dep_id, trim(part, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS commodity
+  SELECT DISTINCT country, dep_id, lower(trim(part, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS commodity
   FROM (SELECT country, dep_id, unnest(string_split(commodity, ',')) AS part FROM deposits
         WHERE commodity IS NOT NULL))
 WHERE length(commodity) > 0
@@ -48,7 +48,7 @@ GROUP BY ALL
 COMMODITY_BY_STATUS_SQL = """
 SELECT commodity, dev_status, CAST(count(*) AS BIGINT) AS deposits FROM (
   SELECT DISTINCT dep_id, dev_status,
-         trim(part, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS commodity
+         lower(trim(part, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS commodity
   FROM (SELECT dep_id, dev_status, unnest(string_split(commodity, ',')) AS part FROM deposits
         WHERE commodity IS NOT NULL))
 WHERE length(commodity) > 0

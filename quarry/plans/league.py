@@ -120,3 +120,27 @@ def append_match_result_job(spark: SparkSession, root: str, row: tuple = (357, 3
     table = fresh_table_name("match_results")
     store_table(matches, table, fresh_dir(spark, table))
     return append_to_table(spark.createDataFrame([row], matches.schema), table)
+
+
+def head_to_head(matches: DataFrame) -> DataFrame:
+    """Record of every two teams that met: matches, wins of each and draws.
+
+    The rows of a team in a match are first folded into their lowest and
+    highest score, so copies add nothing. A team wins a match if its lowest
+    score is above the other's highest; a draw needs all scores equal. Matches
+    with a null score or mixed results count in ``matches`` only."""
+    folded = matches.groupBy("match_id", "team_id").agg(
+        F.min("score").alias("low"), F.max("score").alias("high"), F.bool_or(F.col("score").isNull()).alias("open"))
+    a, b = (folded.toDF("match_id", *(f"{c}_{side}" for c in ("team", "low", "high", "open"))) for side in "ab")
+    met = a.join(b, "match_id").where("team_a < team_b")
+    known = ~F.col("open_a") & ~F.col("open_b")
+    count = lambda result: F.count(F.when(known & result, 1))
+    return met.groupBy("team_a", "team_b").agg(
+        F.count(F.lit(1)).alias("matches"), count(F.col("low_a") > F.col("high_b")).alias("wins_a"),
+        count(F.col("low_b") > F.col("high_a")).alias("wins_b"),
+        count((F.col("low_a") == F.col("high_b")) & (F.col("high_a") == F.col("low_b"))).alias("draws"))
+
+
+def head_to_head_job(spark: SparkSession, root: str) -> DataFrame:
+    """Record of every two teams that met."""
+    return head_to_head(read_matches(spark, root))

@@ -279,10 +279,12 @@ def rating_trend_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviewer_consistency(ratings: DataFrame) -> DataFrame:
-    """Per reviewer who rated some movie more than once with stars: the
+    """Per reviewer who rated some movie more than once with stars, exact
+    copies of a rating aside: the
     number of such movies, how many of them got differing stars, and the
     widest spread of stars given to one movie."""
-    per_pair = ratings.filter(F.col("stars").isNotNull()).groupBy("reviewer_id", "movie_id").agg(
+    distinct = ratings.filter(F.col("stars").isNotNull()).distinct()
+    per_pair = distinct.groupBy("reviewer_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n"), (F.max("stars") - F.min("stars")).alias("spread"))
     again = per_pair.filter(F.col("n") > 1)
     return again.groupBy("reviewer_id").agg(

@@ -94,7 +94,7 @@ REVIEWER_CONSISTENCY_SQL = """
 SELECT reviewer_id, CAST(count(*) AS BIGINT) AS rerated_movies,
        CAST(count(*) FILTER (WHERE spread > 0) AS BIGINT) AS changed_movies, max(spread) AS max_spread
 FROM (SELECT reviewer_id, movie_id, count(*) AS n, max(stars) - min(stars) AS spread
-      FROM ratings WHERE stars IS NOT NULL GROUP BY reviewer_id, movie_id)
+      FROM (SELECT DISTINCT * FROM ratings WHERE stars IS NOT NULL) GROUP BY reviewer_id, movie_id)
 WHERE n > 1 GROUP BY reviewer_id
 """
 

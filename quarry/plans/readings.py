@@ -525,11 +525,11 @@ def hottest_station_per_state_job(spark: SparkSession, root: str) -> DataFrame:
 
 def readings_daily_range(loaded: DataFrame) -> DataFrame:
     """Per station and day (month and whole-number day) with at least two
-    readings in Celsius: the lowest, the highest, their spread and the number
-    of readings, to find days with implausible swings."""
+    readings in Celsius (repeated deliveries count once): the lowest, the
+    highest, their spread and the number of readings, to find days with implausible swings."""
     days = loaded.filter(F.col("day").isNotNull() & F.col("celsius").isNotNull())
     return (
-        days.groupBy("station", "month", "day")
+        days.select("station", "month", "day", "hour", "celsius").distinct().groupBy("station", "month", "day")
         .agg(F.min("celsius").alias("min_celsius"), F.max("celsius").alias("max_celsius"),
              F.count(F.lit(1)).alias("readings"))
         .filter(F.col("readings") > 1)

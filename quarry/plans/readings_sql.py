@@ -205,5 +205,6 @@ READINGS_DAILY_RANGE_SQL = f"""
 WITH loaded AS ({LOADED_READINGS_SQL})
 SELECT station, month, day, min(celsius) AS min_celsius, max(celsius) AS max_celsius,
        CAST(count(*) AS BIGINT) AS readings, max(celsius) - min(celsius) AS spread
-FROM loaded WHERE day IS NOT NULL AND celsius IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+FROM (SELECT DISTINCT station, month, day, hour, celsius FROM loaded WHERE day IS NOT NULL AND celsius IS NOT NULL)
+GROUP BY ALL HAVING count(*) > 1
 """

@@ -21,7 +21,8 @@ SELECT site, env, segment_type, sum(bytes) / 1073741824.0 AS size_gb FROM {_SEGS
 
 SEGMENT_ORPHANS_SQL = f"""
 SELECT site, env, segment_name, segment_type, CAST(sum(bytes) AS BIGINT) AS bytes FROM {_SEGS} s
-WHERE NOT EXISTS (SELECT 1 FROM {_COLS} c WHERE c.site = s.site AND c.env = s.env AND c.table_name = s.segment_name)
+WHERE segment_type = 'TABLE'
+  AND NOT EXISTS (SELECT 1 FROM {_COLS} c WHERE c.site = s.site AND c.env = s.env AND c.table_name = s.segment_name)
 GROUP BY ALL
 """
 

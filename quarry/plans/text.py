@@ -26,7 +26,6 @@ from quarry.functions.text import (
     ASCII_PUNCTUATION_NO_DQUOTE, DISTINCT_WORDS_DELETE, EDGE_PUNCTUATION,
     delete_chars, keyed_ref, keyed_text, strip_chars, tokens,
 )
-from quarry.operators.spread import spread
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
@@ -39,12 +38,6 @@ def read_verses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "verses")
 
 
-def _tokenising(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed lines for the jobs that split every line into tokens: spread
-    over the cores when the table arrives as one narrow file."""
-    return spread(read_verses(spark, root))
-
-
 def read_roster(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "roster_lines")
 
@@ -192,10 +185,9 @@ def approx_top_words(lines: DataFrame, k: int = 10, counters: int = SKETCH_COUNT
     return merged.orderBy(F.desc("count"), F.asc("word")).limit(k)
 
 
-def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++ with 2^14 registers
-    at the default relative standard deviation of 1%, so a 3% error is more
-    than three deviations away). Each task keeps one fixed-size sketch."""
+def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Estimated number of distinct words (HyperLogLog++, with a relative
+    standard deviation of 0.5% by default). Each task keeps one fixed-size sketch."""
     return word_tokens(lines).agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words"))
 
 
@@ -249,7 +241,7 @@ def parse_keyed_text_job(spark: SparkSession, root: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Count words and save them as 'word<TAB>count' lines; returns the saved counts."""
-    counts = word_count(_tokenising(spark, root))
+    counts = word_count(read_verses(spark, root))
     out = fresh_dir(spark, "word_count")
     counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value")) \
         .write.mode("errorifexists").text(out)
@@ -262,22 +254,22 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 def word_length_histogram_job(spark: SparkSession, root: str) -> DataFrame:
     """Verse tokens counted by length, emptied tokens kept as length 0."""
-    return word_length_histogram(_tokenising(spark, root))
+    return word_length_histogram(read_verses(spark, root))
 
 
 def top_words_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent verse words, ASCII punctuation but the double quote trimmed."""
-    return top_words(_tokenising(spark, root), 10)
+    return top_words(read_verses(spark, root), 10)
 
 
 def longest_records_job(spark: SparkSession, root: str) -> DataFrame:
     """The verse with the most raw tokens, label lower-cased."""
-    return longest_records(_tokenising(spark, root), 1)
+    return longest_records(read_verses(spark, root), 1)
 
 
 def most_distinct_words_job(spark: SparkSession, root: str) -> DataFrame:
     """The verse with the most distinct words after deleting , . ; ? ! -."""
-    return most_distinct_words(_tokenising(spark, root), 1)
+    return most_distinct_words(read_verses(spark, root), 1)
 
 
 def count_records_with_word_job(spark: SparkSession, root: str) -> DataFrame:
@@ -302,12 +294,12 @@ def oversized_values_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_words_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent verse words from mergeable frequent-item summaries."""
-    return approx_top_words(_tokenising(spark, root), 10)
+    return approx_top_words(read_verses(spark, root), 10)
 
 
 def approx_vocabulary_size_job(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct verse words."""
-    return approx_vocabulary_size(_tokenising(spark, root))
+    return approx_vocabulary_size(read_verses(spark, root))
 
 
 def players_by_federation_sex_job(spark: SparkSession, root: str) -> DataFrame:
@@ -335,4 +327,4 @@ def record_lengths_by_book(lines: DataFrame) -> DataFrame:
 
 def record_lengths_by_book_job(spark: SparkSession, root: str) -> DataFrame:
     """Records, mean and largest token count per book of the verses."""
-    return record_lengths_by_book(_tokenising(spark, root))
+    return record_lengths_by_book(read_verses(spark, root))

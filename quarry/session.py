@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "quarry",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     AQE stays on so shuffle sizes, join strategies and skewed partitions are
@@ -16,7 +16,6 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -24,6 +23,8 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -37,8 +38,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Uses the checkpoint folder the cluster names in ``spark.checkpoint.dir``
-    (or the one already set on the context); without one, the session's
-    warehouse folder, which a cluster keeps on shared storage.
+    (or the one already set on the context). Without one, a local session uses
+    its warehouse folder; on a cluster that is an error, since its machines
+    may not share that folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +49,8 @@ def shared_root(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     return _strip_scheme(spark.conf.get("spark.sql.warehouse.dir")).rstrip("/") + "/_quarry"
 
 
@@ -69,7 +73,7 @@ def fresh_table_name(purpose: str) -> str:
 
 
 def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * 1024 ** 2,
-                   max_split_bytes: int = 256 * 1024 ** 2, max_partitions: int = 100_000) -> dict[str, str]:
+                   max_split_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
     """Session settings sized for a run over ``input_bytes`` on ``total_cores``.
 
     Shuffles start with enough partitions that each holds about
@@ -77,11 +81,8 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
     coalesces them to that advisory size at run time, splitting skewed join
     partitions over five times the median. Scans read splits of up to
     ``max_split_bytes``. Broadcasts stay at Spark's measured-size threshold.
-    The partition count is capped at ``max_partitions``: beyond that the
-    driver's bookkeeping of map outputs costs more than smaller tasks save.
     """
-    wanted = -(-input_bytes // target_partition_bytes)
-    partitions = max(2 * total_cores, min(wanted, max_partitions))
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "true",
@@ -91,4 +92,6 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
         "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

@@ -26,19 +26,17 @@ def _log_updates(batch: DataFrame, epoch_id: int, log: str) -> None:
 
 # ---------------------------------------------------------------- word counts
 
-def verses_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                  file_filter: str | None = None) -> DataFrame:
-    return file_stream(spark, "line_no bigint, line string", source, max_files_per_trigger, file_filter)
+def verses_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return file_stream(spark, "line_no bigint, line string", source, max_files_per_trigger)
 
 
 def start_word_count(spark: SparkSession, source: str, log: str, checkpoint: str,
-                     available_now: bool = True, max_files_per_trigger: int | None = None,
-                     file_filter: str | None = None, snapshot_every: int = 20):
+                     available_now: bool = True, max_files_per_trigger: int | None = None, snapshot_every: int = 20):
     """Keep word counts (word-count tokens) of the text lines streaming into
     ``source``; changed counts are logged after each batch, and every
     ``snapshot_every`` batches the current counts are written as a snapshot
     so that reading them never has to go through the whole log."""
-    counts = word_tokens(verses_stream(spark, source, max_files_per_trigger, file_filter)) \
+    counts = word_tokens(verses_stream(spark, source, max_files_per_trigger)) \
         .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
@@ -91,15 +89,14 @@ def monthly_answer(totals: DataFrame) -> DataFrame:
 
 
 def start_top_state_per_month(spark: SparkSession, source: str, answer: str, checkpoint: str,
-                              available_now: bool = True, max_files_per_trigger: int | None = None,
-                              file_filter: str | None = None):
+                              available_now: bool = True, max_files_per_trigger: int | None = None):
     """Keep running sums and counts of Celsius per (state, month) in the
     state store and, after each batch, publish the hottest state(s) per
     month to ``answer``. The totals have one row per state and month, so
     each batch receives all of them (complete mode) and the answer is
     rewritten whole, which also makes a replayed batch harmless. Late rows
     for a month already published change that month's answer."""
-    loaded = typed_readings(raw_readings_stream(spark, source, max_files_per_trigger, file_filter))
+    loaded = typed_readings(raw_readings_stream(spark, source, max_files_per_trigger))
     totals = loaded.groupBy("state", "month").agg(
         F.sum("celsius").alias("total"), F.count("celsius").alias("n"))
 

@@ -7,33 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.plans.readings import RAW_SCHEMA, typed_readings
 
 
-def file_stream(spark: SparkSession, schema, source: str, max_files_per_trigger: int | None = None,
-                file_filter: str | None = None) -> DataFrame:
-    """Parquet files as they arrive in the folder ``source``; ``file_filter``
-    (a glob on file names) picks one table out of a shared folder."""
+def file_stream(spark: SparkSession, schema, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files as they arrive in ``source``, a folder or a pattern."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     return reader.parquet(source)
 
 
-def raw_readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                        file_filter: str | None = None) -> DataFrame:
+def raw_readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw readings files (Parquet, all-string schema) as they arrive in ``source``."""
-    return file_stream(spark, RAW_SCHEMA, source, max_files_per_trigger, file_filter)
+    return file_stream(spark, RAW_SCHEMA, source, max_files_per_trigger)
 
 
 def ingest_readings(spark: SparkSession, source: str, table: str, checkpoint: str,
-                    available_now: bool = True, max_files_per_trigger: int | None = None,
-                    file_filter: str | None = None):
+                    available_now: bool = True, max_files_per_trigger: int | None = None):
     """Append each batch of new raw files, converted like the batch load, to
     the Parquet table at ``table``. The file sink commits a batch's files in
     its own log together with the checkpoint, so a restarted job neither
     loses nor repeats rows. Returns the started query; with
     ``available_now`` it stops by itself once the current files are done."""
-    typed = typed_readings(raw_readings_stream(spark, source, max_files_per_trigger, file_filter))
+    typed = typed_readings(raw_readings_stream(spark, source, max_files_per_trigger))
     writer = (
         typed.writeStream.format("parquet").outputMode("append")
         .option("path", table).option("checkpointLocation", checkpoint)

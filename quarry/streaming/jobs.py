@@ -12,30 +12,29 @@ from quarry.streaming.counts import current_word_counts, start_top_state_per_mon
 from quarry.streaming.ingest import ingest_readings, read_ingested
 
 
-def table_file(root: str, name: str) -> str:
-    """File-name filter selecting one table's file in a folder of tables."""
-    return table_path(root, name).rsplit("/", 1)[-1]
+def table_glob(root: str, name: str) -> str:
+    """A pattern that matches only the path of one table. Streams read the
+    files it matches or, where a table is a folder, the files inside."""
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def readings_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Streams the readings file into the typed table and returns the table."""
     work = fresh_dir(spark, "readings_stream")
-    ingest_readings(spark, root, work + "/table", work + "/checkpoint",
-                    file_filter=table_file(root, "readings")).awaitTermination()
+    ingest_readings(spark, table_glob(root, "readings"), work + "/table", work + "/checkpoint").awaitTermination()
     return read_ingested(spark, work + "/table")
 
 
 def word_count_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Streams the verses into running word counts and returns the counts."""
     work = fresh_dir(spark, "word_count_stream")
-    start_word_count(spark, root, work + "/log", work + "/checkpoint",
-                     file_filter=table_file(root, "verses")).awaitTermination()
+    start_word_count(spark, table_glob(root, "verses"), work + "/log", work + "/checkpoint").awaitTermination()
     return current_word_counts(spark, work + "/log")
 
 
 def top_state_per_month_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Streams the readings into running totals and returns the published answer."""
     work = fresh_dir(spark, "top_state_stream")
-    start_top_state_per_month(spark, root, work + "/answer", work + "/checkpoint",
-                              file_filter=table_file(root, "readings")).awaitTermination()
+    start_top_state_per_month(spark, table_glob(root, "readings"), work + "/answer", work + "/checkpoint").awaitTermination()
     return spark.read.parquet(work + "/answer")

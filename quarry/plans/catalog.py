@@ -58,10 +58,16 @@ def read_catalog(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tables and keys
 
-def list_tables(tables: DataFrame) -> DataFrame:
-    """Base tables of each snapshot, sorted by site, env and name."""
+def list_tables(tables: DataFrame, catalog: str | None = None, schema: str | None = None,
+                names: list[str] | None = None) -> DataFrame:
+    """Base tables of each snapshot, sorted by site, env and name; on request
+    only those of one catalog or schema, or on a list of names."""
+    scope = F.col("table_type") == "BASE TABLE"
+    for column, values in (("table_catalog", catalog and [catalog]), ("table_schema", schema and [schema]), ("table_name", names)):
+        if values is not None:
+            scope = scope & F.col(column).isin(values)
     return (
-        snapshots(tables).filter(F.col("table_type") == "BASE TABLE")
+        snapshots(tables).filter(scope)
         .select("site", "env", "table_catalog", "table_schema", "table_name").distinct()
         .orderBy("site", "env", "table_name", F.asc_nulls_first("table_catalog"), F.asc_nulls_first("table_schema"))
     )

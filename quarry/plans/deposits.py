@@ -45,10 +45,11 @@ def dedupe_and_number(deposits: DataFrame, cols: tuple[str, ...] = ("country", "
 
 def commodity_sets(deposits: DataFrame) -> DataFrame:
     """(country, min_list): the sorted distinct non-null commodity strings of
-    each country; all-null countries get an empty list. The set is built
-    map-side first, so repeats of a pair never cross the shuffle and one
-    exchange suffices."""
-    return deposits.groupBy("country").agg(F.sort_array(F.collect_set("commodity")).alias("min_list"))
+    each country; all-null countries get an empty list. Pairs are made
+    distinct before they are grouped, so a country with most of the rows
+    sends each commodity once, not once per map task."""
+    pairs = deposits.select("country", "commodity").distinct()
+    return pairs.groupBy("country").agg(F.sort_array(F.collect_set("commodity")).alias("min_list"))
 
 
 def countries_with_commodity(deposits: DataFrame, item: str = "Diamond") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.constraints import constraint_violations
 from quarry.session import fresh_dir, fresh_table_name
-from quarry.sources.tables import append_to_table, read_table, replace_table, store_table
+from quarry.sources.tables import append_to_table, read_table, replace_table, store_table, table_path
 
 
 def read_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -55,10 +55,16 @@ def latest_reviewed_year(details: DataFrame, movies: DataFrame) -> DataFrame:
     return rated.join(years, "title").groupBy("name").agg(F.max("year").alias("latest_year"))
 
 
-def rating_stats(details: DataFrame) -> DataFrame:
-    """Per exact title: number of non-null stars and their mean."""
-    return details.groupBy("title").agg(
-        F.count("stars").alias("rating_count"), F.avg("stars").alias("avg_stars"))
+def rating_stats(ratings: DataFrame, movies: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Per exact title: number of non-null stars and their mean, over the rows
+    of ``rating_details``. Ratings are summed per movie before they meet the
+    titles, so the most rated movie crosses no join on movie_id."""
+    known = reviewers.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_movie = ratings.join(known, "reviewer_id").groupBy("movie_id").agg(
+        F.sum(F.when(F.col("stars").isNotNull(), F.col("rows")).otherwise(0)).alias("n"),
+        F.sum(F.col("stars") * F.col("rows")).alias("total"))
+    return movies.select("movie_id", "title").join(per_movie, "movie_id").groupBy("title").agg(
+        F.sum("n").alias("rating_count"), F.try_divide(F.sum("total"), F.sum("n")).cast("double").alias("avg_stars"))
 
 
 def top_rated(stats: DataFrame, min_count: int = 3, best_only: bool = False) -> DataFrame:
@@ -163,6 +169,10 @@ def _details(spark: SparkSession, root: str) -> DataFrame:
     return rating_details(read_ratings(spark, root), read_movies(spark, root), read_reviewers(spark, root))
 
 
+def _stats(spark: SparkSession, root: str) -> DataFrame:
+    return rating_stats(read_ratings(spark, root), read_movies(spark, root), read_reviewers(spark, root))
+
+
 def rating_details_job(spark: SparkSession, root: str) -> DataFrame:
     """Each rating with its movie title and reviewer name."""
     return _details(spark, root)
@@ -175,17 +185,17 @@ def latest_reviewed_year_job(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Star ratings and mean stars per title."""
-    return rating_stats(_details(spark, root))
+    return _stats(spark, root)
 
 
 def top_rated_job(spark: SparkSession, root: str) -> DataFrame:
     """Titles with at least three star ratings and their mean."""
-    return top_rated(rating_stats(_details(spark, root)), 3)
+    return top_rated(_stats(spark, root), 3)
 
 
 def best_rated_titles_job(spark: SparkSession, root: str) -> DataFrame:
     """Among titles with at least three star ratings, those with the best mean."""
-    return top_rated(rating_stats(_details(spark, root)), 3, best_only=True)
+    return top_rated(_stats(spark, root), 3, best_only=True)
 
 
 def reviewer_favorites_job(spark: SparkSession, root: str) -> DataFrame:
@@ -203,8 +213,17 @@ def low_ratings_outside_years_job(spark: SparkSession, root: str) -> DataFrame:
     return low_ratings_outside_years(read_ratings(spark, root), read_movies(spark, root))
 
 
+def _named(spark: SparkSession, root: str, name: str) -> str:
+    """Name a table of ``root`` where it lies, without a copy; returns the
+    name. For changes that write new contents to a new folder."""
+    table = fresh_table_name(name)
+    spark.catalog.createTable(table, path=table_path(root, name), source="parquet")
+    return table
+
+
 def _stored(spark: SparkSession, root: str, name: str) -> str:
-    """Store a table of ``root`` as a named table of this run; returns its name."""
+    """Copy a table of ``root`` to a named table of this run, which rows can
+    be appended to; returns its name."""
     table = fresh_table_name(name)
     store_table(read_table(spark, root, name), table, fresh_dir(spark, table))
     return table
@@ -212,7 +231,7 @@ def _stored(spark: SparkSession, root: str, name: str) -> str:
 
 def delete_low_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace a stored ratings table with the ratings left after the delete."""
-    table = _stored(spark, root, "ratings")
+    table = _named(spark, root, "ratings")
     movies = read_movies(spark, root)
     return replace_table(spark, table, lambda current: delete_matching_ratings(current, movies),
                          fresh_dir(spark, table))
@@ -220,7 +239,7 @@ def delete_low_ratings_job(spark: SparkSession, root: str) -> DataFrame:
 
 def raise_year_of_top_movies_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace a stored movies table with the updated movies."""
-    table = _stored(spark, root, "movies")
+    table = _named(spark, root, "movies")
     ratings = read_ratings(spark, root)
     return replace_table(spark, table, lambda current: raise_year_of_top_movies(current, ratings),
                          fresh_dir(spark, table))

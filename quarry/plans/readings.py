@@ -25,7 +25,7 @@ from quarry.functions.parsing import (
 )
 from quarry.session import fresh_dir
 from quarry.sources.csv import merge_csv_parts, read_csv_inferred, write_delimited
-from quarry.sources.tables import read_table, write_new_parquet
+from quarry.sources.tables import read_table, replace_table, store_table, write_new_parquet
 
 RAW_COLUMNS = ["station", "month", "day", "hour", "temp", "flag", "latitude",
                "longitude", "elevation", "state", "name"]
@@ -194,6 +194,12 @@ def step_deltas(loaded: DataFrame) -> DataFrame:
     return out.withColumn("delta", F.col("prev_celsius") - F.col("celsius"))
 
 
+def _hourly_only(deltas: DataFrame) -> DataFrame:
+    """``deltas`` with null for changes between readings not one hour apart."""
+    step = hour_of_year("month", "day", "hour") - hour_of_year("prev_month", "prev_day", "prev_hour")
+    return deltas.withColumn("delta", F.when(step == 1, F.col("delta")))
+
+
 def step_change_extremes(loaded: DataFrame, consecutive_only: bool = False) -> DataFrame:
     """(state, station, max_delta, min_delta) of previous-minus-current
     changes, grouped by station and the state of the later reading; positive
@@ -201,8 +207,7 @@ def step_change_extremes(loaded: DataFrame, consecutive_only: bool = False) -> D
     exactly one hour apart count and groups without one are left out."""
     d = step_deltas(loaded)
     if consecutive_only:
-        step = hour_of_year("month", "day", "hour") - hour_of_year("prev_month", "prev_day", "prev_hour")
-        d = d.withColumn("delta", F.when(step == 1, F.col("delta")))
+        d = _hourly_only(d)
     out = d.groupBy("station", "state").agg(
         F.max("delta").alias("max_delta"), F.min("delta").alias("min_delta"))
     if consecutive_only:
@@ -210,11 +215,15 @@ def step_change_extremes(loaded: DataFrame, consecutive_only: bool = False) -> D
     return out.select("state", "station", "max_delta", "min_delta")
 
 
-def largest_step_change(loaded: DataFrame) -> DataFrame:
+def largest_step_change(loaded: DataFrame, consecutive_only: bool = False) -> DataFrame:
     """Per (station, state of the later reading) the change with the largest
     absolute value and the later reading's time; ties go to the earliest time
-    (nulls first), then the larger change."""
-    d = step_deltas(loaded).filter(F.col("delta").isNotNull())
+    (nulls first), then the larger change. With ``consecutive_only``, only
+    changes from one hour to the next count."""
+    d = step_deltas(loaded)
+    if consecutive_only:
+        d = _hourly_only(d)
+    d = d.filter(F.col("delta").isNotNull())
     never = F.lit(-(2 ** 40)).cast("bigint")
     best = F.struct(
         F.abs("delta").alias("a"),
@@ -271,12 +280,16 @@ def count_readings_at(raw: DataFrame, month: int = 9, day: int = 22, hour: int =
 
 # ---------------------------------------------------------------- jobs
 
-def load_readings_job(spark: SparkSession, root: str) -> DataFrame:
-    """Read raw readings with the declared schema, convert them and store
-    them as a new typed Parquet table (a new version for every load);
-    returns the stored table."""
-    typed = typed_readings(read_raw_readings(spark, root))
-    return write_new_parquet(typed, fresh_dir(spark, "readings_typed"))
+def load_readings_job(spark: SparkSession, root: str, table: str = "readings_typed") -> DataFrame:
+    """Read raw readings with the declared schema, convert them and make them
+    the contents of the typed Parquet table named ``table``, in place of those
+    of an earlier load; returns the rows of this load."""
+    typed, path = typed_readings(read_raw_readings(spark, root)), fresh_dir(spark, table)
+    if spark.catalog.tableExists(table):
+        replace_table(spark, table, lambda _: typed, path)
+    else:
+        store_table(typed, table, path)
+    return spark.read.parquet(path)
 
 
 def _loaded(spark: SparkSession, root: str) -> DataFrame:
@@ -441,11 +454,14 @@ def monthly_anomalies(loaded: DataFrame, z: float = 3.0) -> DataFrame:
     """Readings more than ``z`` sample standard deviations from the mean of
     their (state, month), to flag sensor faults before ranking.
 
-    The per-(state, month) statistics are one aggregate (combined map-side);
-    that table has one row per state and month and is joined back on those
-    keys, null state included, so no state or month is ever one task."""
-    stats = loaded.groupBy("state", "month").agg(
-        F.avg("celsius").alias("mean_celsius"), F.stddev_samp("celsius").alias("sd_celsius"))
+    The per-(state, month) statistics are one aggregate (combined map-side),
+    null state included. They are stored first: Spark then knows the size of
+    that small table and sends it to the readings, so that no state's readings
+    are shuffled into one task."""
+    stats = write_new_parquet(
+        loaded.groupBy("state", "month").agg(
+            F.avg("celsius").alias("mean_celsius"), F.stddev_samp("celsius").alias("sd_celsius")),
+        fresh_dir(loaded.sparkSession, "monthly_statistics"))
     rows = loaded.filter(F.col("celsius").isNotNull()).select("station", "state", "month", "day", "hour", "celsius")
     joined = rows.join(stats.withColumnRenamed("state", "_state").withColumnRenamed("month", "_month"),
                        rows["state"].eqNullSafe(F.col("_state")) & (rows["month"] == F.col("_month")))

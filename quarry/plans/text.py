@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,37 +151,24 @@ def oversized_values(df: DataFrame, col: str = "line", key: str = "line_no", lim
 
 # ---------------------------------------------------------------- approximate
 
-# Counters kept per summary by the heavy-hitter sketch; counts are
-# under-estimated by at most (tokens seen) / (counters + 1).
-SKETCH_COUNTERS = 2000
-
-
-def _misra_gries(counters: int):
-    """Per-partition frequent-items summary (Misra-Gries), fed by batches.
-
-    Each batch is counted exactly, merged into the running summary and pruned
-    back to ``counters`` entries by subtracting the next-largest count; the
-    memory held is bounded by the counters plus one batch."""
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf["word"].value_counts()
-            summary = summary.add(batch, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.to_numpy(dtype="int64")})
-    return run
-
-
-def approx_top_words(lines: DataFrame, k: int = 10, counters: int = SKETCH_COUNTERS) -> DataFrame:
-    """The k most frequent words (top-words tokens), counted with mergeable
-    Misra-Gries summaries: one per partition, merged by summing. A reported
-    count is at most total_tokens / (counters + 1) below the true count."""
+# Words that a frequent-items sketch keeps track of, and the number of
+# sketches, each for the words of one hash group.
+SKETCH_WORDS = 10_000
+SKETCHES = 64
+
+
+def approx_top_words(lines: DataFrame, k: int = 10, tracked: int = SKETCH_WORDS) -> DataFrame:
+    """The k most frequent words (top-words tokens), counted approximately in
+    bounded memory. Words are dealt to groups by their hash, each group is
+    summarised by frequent-items sketches that combine map-side, and the
+    groups' sketches are combined at last. A count is off by at most
+    3.5 / ``tracked`` of all tokens."""
     words = word_tokens(lines, strip=ASCII_PUNCTUATION_NO_DQUOTE)
-    summaries = words.mapInPandas(_misra_gries(counters), "word string, count bigint")
-    merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
-    return merged.orderBy(F.desc("count"), F.asc("word")).limit(k)
+    sketches = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SKETCHES))).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
+    top = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"), "t.count") \
+        .orderBy(F.desc("count"), F.asc("word"))
 
 
 def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -11,9 +11,11 @@ RFC_QUOTING = {"quote": '"', "escape": '"'}
 
 
 def read_csv(spark: SparkSession, paths, schema: StructType, sep: str = ",", header: bool = False,
-             quote: str = '"', escape: str = '"', check_header: bool = True) -> DataFrame:
-    """Read CSV with a declared schema. Commas inside quotes stay in the
-    value; CR LF and LF line ends both work; empty fields read as null. With
+             quote: str = '"', escape: str = '"', check_header: bool = True, line_breaks: bool = True) -> DataFrame:
+    """Read CSV with a declared schema. Commas and line breaks inside quotes
+    stay in the value; CR LF and LF line ends both work; empty fields read as
+    null. A file is then read by one task; without ``line_breaks``, large files
+    whose values hold none are split. With
     ``header``, each file's first line is skipped and, with
     ``check_header``, must name the schema's columns in the same order."""
     return (
@@ -21,7 +23,7 @@ def read_csv(spark: SparkSession, paths, schema: StructType, sep: str = ",", hea
         .option("sep", sep).option("header", header)
         .option("quote", quote).option("escape", escape)
         .option("enforceSchema", not (header and check_header))
-        .option("mode", "FAILFAST")
+        .option("mode", "FAILFAST").option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(paths)
     )
@@ -37,7 +39,7 @@ def read_csv_inferred(spark: SparkSession, paths, sep: str = ",") -> DataFrame:
     (one extra pass over the data)."""
     return (
         spark.read.option("header", True).option("inferSchema", True)
-        .option("sep", sep).option("quote", '"').option("escape", '"')
+        .option("sep", sep).option("quote", '"').option("escape", '"').option("multiLine", True)
         .csv(paths)
     )
 
@@ -63,7 +65,7 @@ def register_external_csv(spark: SparkSession, name: str, path: str, schema: Str
     """Name a CSV folder as a new table without copying it; the data stays
     at ``path`` and the declared schema is applied on every read. An
     existing table of that name is an error."""
-    opts = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+    opts = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", **{k: str(v) for k, v in options.items()}}
     spark.catalog.createTable(name, path=path, source="csv", schema=schema, **opts)
     return spark.table(name)

@@ -10,8 +10,6 @@ import pytest
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 WORKLOADS = ["readings", "text", "deposits", "league", "ratings", "catalog", "sizing"]
-# The heavy-hitter sketch is the one job that runs Python inside tasks.
-PYTHON_ALLOWED = {"approx_top_words"}
 # Jobs whose plans are built around side effects or schemas only.
 SKIP = {"catalog_from_tables"}
 
@@ -36,7 +34,7 @@ def _executed_plan(df) -> str:
 def test_no_python_in_plans(spark, data_dir, name, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     found = [n for n in PYTHON_NODES if n in plan]
-    assert not found or name in PYTHON_ALLOWED, found
+    assert not found, found
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
@@ -52,6 +50,21 @@ def test_profiles_scan_each_table_once(spark, data_dir):
         plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         scanned = re.findall(r"/([a-z_]+)\.parquet\]", plan)
         assert sorted(scanned) == sorted(t for t in DATA_TABLES if job is table_row_counts_job or t != "ratings")
+        assert plan.count("Exchange") == 1
+
+
+def test_sum_of_ratings_precedes_the_titles(spark, data_dir):
+    """Raw ratings are never shuffled by movie, of which one can be hot."""
+    from quarry.plans.ratings import rating_stats_job
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rating_stats_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_movie = [line for line in plan.splitlines() if "hashpartitioning(movie_id" in line]
+    below = plan.splitlines()[plan.splitlines().index(by_movie[-1]) + 1]
+    assert len(by_movie) == 2 and ("partial_sum" in plan) and ("Aggregate" in below or "Filter" in below or "Project" in below)
 
 
 def test_step_changes_scan_readings_once(spark, data_dir):

@@ -30,6 +30,31 @@ def test_csv_round_trip_keeps_quotes_commas_and_spaces(spark):
     assert not any("\r" in (v or "") for r in back.collect() for v in r[1:])
 
 
+@pytest.mark.parametrize("line_sep", ["\n", "\r\n"])
+def test_csv_values_keep_line_breaks(spark, line_sep):
+    rows = [(1, "two\nlines", "Gold"), (2, "A", "x\n\ny")]
+    path = tempfile.mkdtemp(prefix="csvb-") + "/out"
+    write_delimited(spark.createDataFrame(rows, CSV_SCHEMA), path, header=True, line_sep=line_sep)
+    named = register_external_csv(spark, f"csv_line_breaks_{len(line_sep)}", path, CSV_SCHEMA)
+    assert sorted(map(tuple, named.collect())) == rows
+    assert sorted(map(tuple, merge_csv_parts(spark, [path], CSV_SCHEMA).collect())) == rows
+
+
+def test_a_second_load_replaces_the_first(spark, data_dir):
+    from quarry.plans.readings import load_readings_job
+    first = load_readings_job(spark, f"{data_dir}/sf0.01", "loaded_twice").count()
+    second = load_readings_job(spark, f"{data_dir}/sf0.001", "loaded_twice").count()
+    assert spark.table("loaded_twice").count() == second < first
+
+
+def test_changes_leave_the_input_as_it_is(spark, data_dir):
+    from quarry.plans.ratings import delete_low_ratings_job, raise_year_of_top_movies_job
+    root = f"{data_dir}/sf0.001"
+    before = read_ratings(spark, root).count()
+    assert delete_low_ratings_job(spark, root).count() < before == read_ratings(spark, root).count()
+    assert raise_year_of_top_movies_job(spark, root).count() == read_movies(spark, root).count()
+
+
 def test_csv_header_in_other_order_fails(spark):
     folder = tempfile.mkdtemp(prefix="csvh-")
     good, bad = folder + "/good", folder + "/bad"

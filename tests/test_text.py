@@ -63,7 +63,9 @@ def test_approximate_counts_within_bounds(spark, data_dir):
                     .groupBy("word").count().collect()})
     n = sum(true.values())
     tenth = sorted(true.values(), reverse=True)[9]
-    got = {r.word: r["count"] for r in approx_top_words(verses, 10, counters=200).collect()}
+    rough = approx_top_words(verses, 10, tracked=200).collect()
+    assert all(abs(r["count"] - true[r.word]) <= 3.5 / 200 * n for r in rough)
+    got = {r.word: r["count"] for r in approx_top_words(verses, 10).collect()}
     assert len(got) == 10
     for w, c in got.items():
         assert abs(c - true[w]) <= 0.001 * n

@@ -5,7 +5,7 @@ counts grow with the vocabulary, so each micro-batch emits only the words it
 changed and ``foreachBatch`` writes them into an update log partitioned by
 batch id, replacing that partition if a batch is replayed after a failure;
 the current count of a word is its latest logged value. The hottest-state
-answer has one row per state and month, so it is republished whole."""
+answer has one row per state and month, so every batch logs it whole."""
 
 from __future__ import annotations
 
@@ -93,16 +93,23 @@ def start_top_state_per_month(spark: SparkSession, source: str, answer: str, che
     """Keep running sums and counts of Celsius per (state, month) in the
     state store and, after each batch, publish the hottest state(s) per
     month to ``answer``. The totals have one row per state and month, so
-    each batch receives all of them (complete mode) and the answer is
-    rewritten whole, which also makes a replayed batch harmless. Late rows
-    for a month already published change that month's answer."""
+    each batch receives all of them (complete mode) and logs a whole answer
+    beside the earlier ones, so a reader always finds one
+    (``current_top_states``). Late rows for a month already published change
+    that month's answer."""
     loaded = typed_readings(raw_readings_stream(spark, source, max_files_per_trigger))
     totals = loaded.groupBy("state", "month").agg(
         F.sum("celsius").alias("total"), F.count("celsius").alias("n"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        monthly_answer(batch).write.mode("overwrite").parquet(answer)
+        _log_updates(monthly_answer(batch), epoch, answer)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def current_top_states(spark: SparkSession, answer: str) -> DataFrame:
+    """The hottest state(s) per month as of the newest published answer."""
+    published = spark.read.schema("state string, month int, avg_temp double, epoch bigint").parquet(answer)
+    return published.filter(F.col("epoch") == published.agg(F.max("epoch")).scalar()).drop("epoch")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import fresh_dir
 from quarry.sources.tables import table_path
-from quarry.streaming.counts import current_word_counts, start_top_state_per_month, start_word_count
+from quarry.streaming.counts import current_top_states, current_word_counts, start_top_state_per_month, start_word_count
 from quarry.streaming.ingest import ingest_readings, read_ingested
 
 
@@ -37,4 +37,4 @@ def top_state_per_month_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Streams the readings into running totals and returns the published answer."""
     work = fresh_dir(spark, "top_state_stream")
     start_top_state_per_month(spark, table_glob(root, "readings"), work + "/answer", work + "/checkpoint").awaitTermination()
-    return spark.read.parquet(work + "/answer")
+    return current_top_states(spark, work + "/answer")

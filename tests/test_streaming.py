@@ -7,7 +7,7 @@ import tempfile
 
 from quarry.plans.readings import RAW_SCHEMA, typed_readings
 from quarry.plans.text import word_count
-from quarry.streaming.counts import current_word_counts, start_top_state_per_month, start_word_count
+from quarry.streaming.counts import current_top_states, current_word_counts, start_top_state_per_month, start_word_count
 from quarry.streaming.ingest import ingest_readings, read_ingested
 from tests.oracle import rows_of_spark
 
@@ -72,8 +72,8 @@ def test_top_state_stream_updates_late_months(spark):
     os.makedirs(src)
     _batch(spark, [_reading("S1", "7", "900", "AA"), _reading("S2", "7", "800", "BB")], src, "b1")
     start_top_state_per_month(spark, src + "/*", work + "/answer", work + "/ckpt").awaitTermination()
-    assert [r.state for r in spark.read.parquet(work + "/answer").collect()] == ["AA"]
+    assert [r.state for r in current_top_states(spark, work + "/answer").collect()] == ["AA"]
     # late, hotter readings for the same month change the answer
     _batch(spark, [_reading("S2", "7", "1200", "BB"), _reading("S2", "7", "1200", "BB")], src, "b2")
     start_top_state_per_month(spark, src + "/*", work + "/answer", work + "/ckpt").awaitTermination()
-    assert [r.state for r in spark.read.parquet(work + "/answer").collect()] == ["BB"]
+    assert [r.state for r in current_top_states(spark, work + "/answer").collect()] == ["BB"]

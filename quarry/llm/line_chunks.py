@@ -1,10 +1,10 @@
-"""Removal of passages that repeat across documents, by chunks of lines.
+"""Removal of passages that repeat across documents, by windows of lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk
-ends, so the same passage is cut alike wherever it stands. Chunks found more
-than once are compared with their first occurrence on their bytes, and the
-match is followed into the lines before and after. Matches of enough words
-are removed; the first occurrence stays. DataFrame functions do all the work."""
+From every line on, and back from every line, the shortest run of lines with
+enough words is a window. A passage with enough words holds a window around
+each of its lines, wherever it stands and whatever surrounds it. Windows are
+compared by the SHA-256 of their bytes. Those found before are removed; the
+first occurrence stays. DataFrame functions do all the work."""
 
 from __future__ import annotations
 
@@ -17,10 +17,6 @@ from quarry.session import fresh_dir
 from quarry.sources.tables import read_table, write_new_parquet
 
 LEAST_WORDS = 50
-#: How many lines a match is followed to either side of a chunk. A longer
-#: passage has further chunks, which cover the rest.
-CONTEXT = 12
-_WORD_BITS = 12
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,72 +28,74 @@ def _lines() -> Column:
     return F.split(F.col("text"), "\n", -1)
 
 
-def _line_key(line: Column) -> Column:
-    """Hash of a line with its number of words in the lowest bits."""
-    words = F.when(F.trim(line) == "", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1)
-    high = F.shiftleft(F.shiftright(F.xxhash64(line), _WORD_BITS), _WORD_BITS)
-    return high.bitwiseOR(F.least(words, F.lit(2**_WORD_BITS - 1)).cast("bigint"))
+def _words(line: Column) -> Column:
+    """Number of words of a line."""
+    return F.when(F.trim(line) == "", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1)
 
 
-def _words(key: Column) -> Column:
-    return key.bitwiseAND(F.lit(2**_WORD_BITS - 1))
+def _reach(filled: Column, least_words: int) -> Column:
+    """How many lines of ``filled`` it takes to have enough words; null if all
+    have too few."""
+    start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"))
+    return F.aggregate(
+        filled, start, lambda sum_, line: F.when(sum_.words >= least_words, sum_).otherwise(
+            F.struct((sum_.words + line.words).alias("words"), (sum_.lines + 1).alias("lines"))),
+        lambda sum_: F.when(sum_.words >= least_words, sum_.lines))
 
 
-def _chunks(lines: Column, keys: Column, least_words: int) -> Column:
-    """The chunks of one text. A line ends a chunk if the rolling hash chooses
-    it or has not chosen the line before, so that a chunk has two lines at
-    most and six lines hold a whole chunk wherever they stand. A line with
-    enough words to be removed alone is a chunk of its own."""
-    def ends(key: Column, i: Column) -> Column:
-        chosen = lambda i: F.pmod(F.xxhash64(F.get(keys, i - 1), F.get(keys, i)), F.lit(2)) == 0
-        return (chosen(i) | ~chosen(i - 1) | (_words(key) >= least_words)
-                | (F.coalesce(_words(F.get(keys, i + 1)), F.lit(least_words)) >= least_words))
+def _windows(lines: Column, least_words: int) -> Column:
+    """The windows of one text. They begin and end with lines that have words,
+    so ``least_words`` such lines are always enough. ``blank_to`` is the last
+    of the blank lines after a window."""
+    most = F.lit(least_words)
 
-    numbered = F.transform(keys, lambda key, i: F.when(ends(key, i), i))
-    return let(F.filter(numbered, lambda i: i.isNotNull()), lambda last: F.transform(last, lambda to, n: let(
-        F.coalesce(F.get(last, n - 1) + 1, F.lit(0)), lambda begin: F.struct(
-            begin.alias("line_from"), to.alias("line_to"),
-            F.array_join(F.slice(lines, begin + 1, to - begin + 1), "\n").alias("chunk"),
-            F.aggregate(F.slice(keys, begin + 1, to - begin + 1), F.lit(0).cast("bigint"), lambda n, k: n + _words(k)).alias("words"),
-            F.reverse(F.slice(keys, F.greatest(begin - CONTEXT, F.lit(0)) + 1, F.least(begin, F.lit(CONTEXT)))).alias("before"),
-            F.slice(keys, to + 2, F.lit(CONTEXT)).alias("after")))))
+    def windows(filled: Column, ahead: Column) -> Column:
+        back = F.transform(filled, lambda line, i: F.struct((i + 1 - _reach(F.reverse(F.slice(
+            filled, F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, most))), least_words)).alias("first"), i.alias("last")))
+        new = F.filter(back, lambda w: w.first.isNotNull() & ~F.coalesce(F.get(ahead, w.first).last == w.last, F.lit(False)))
+        return F.transform(F.concat(F.filter(ahead, lambda w: w.last.isNotNull()), new), lambda w: let(
+            F.struct(F.get(filled, w.first).at.alias("begin"), F.get(filled, w.last).at.alias("end")), lambda at: F.struct(
+                at.begin.alias("line_from"), at.end.alias("line_to"),
+                (F.coalesce(F.get(filled, w.last + 1).at, F.size(lines)) - 1).alias("blank_to"),
+                F.unhex(F.sha2(F.array_join(F.slice(lines, at.begin + 1, at.end - at.begin + 1), "\n"), 256)).alias("digest"))))
 
+    numbered = F.transform(lines, lambda line, i: F.struct(i.alias("at"), _words(line).alias("words")))
+    return let(F.filter(numbered, lambda line: line.words > 0), lambda filled: let(
+        F.transform(filled, lambda line, i: F.struct(
+            i.alias("first"), (i - 1 + _reach(F.slice(filled, i + 1, most), least_words)).alias("last"))),
+        lambda ahead: windows(filled, ahead)))
 
-def line_chunks(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Chunks of the texts of ``docs``, with the keys of the lines around them."""
-    chunks = let(_lines(), lambda lines: let(
-        F.transform(lines, _line_key), lambda keys: _chunks(lines, keys, least_words)))
-    return (docs.where("doc_id is not null and text <> ''").select("doc_id", F.explode(chunks).alias("c"))
-            .select("doc_id", "c.*").where("words > 0").withColumn("hash", F.xxhash64("chunk")))
 
-
-def _same(one: str, other: str) -> Column:
-    """Keys at the start of two lists that are equal."""
-    equal = F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return let(F.array_position(equal, False), lambda at: F.when(at == 0, F.col(one)).otherwise(
-        F.slice(F.col(one), F.lit(1), F.greatest(at - 1, F.lit(0)).cast("int"))))
+def line_windows(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Windows of the texts of ``docs``: doc_id, line_from, line_to, blank_to, digest."""
+    return (docs.where("doc_id is not null and text <> ''")
+            .select("doc_id", F.explode(let(_lines(), lambda lines: _windows(lines, least_words))).alias("w"))
+            .select("doc_id", "w.*"))
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Runs of lines (doc_id, line_from, line_to) that repeat an earlier place
-    and have at least ``least_words`` words together. Places are ordered by
-    doc_id and line, so of any passage the first occurrence is in no run."""
+    and have at least ``least_words`` words, with the blank lines after them.
+    Places are ordered by doc_id and line. A run that overlaps its first
+    occurrence does not count, so that one stays whole."""
     spark = docs.sparkSession
-    chunks = line_chunks(docs, least_words)
-    firsts = (chunks.groupBy("hash").agg(F.min(F.struct("doc_id", "line_from")).alias("first"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").drop("n"))
-    repeated = write_new_parquet(chunks.join(firsts, "hash"), fresh_dir(spark, "chunks"))
-    is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("line_from") == F.col("first.line_from"))
-    original = repeated.where(is_first).select(
-        "hash", F.col("chunk").alias("first_chunk"), F.col("before").alias("first_before"),
-        F.col("after").alias("first_after")).dropDuplicates(["hash"])
-    matched = repeated.where(~is_first).join(original, "hash").where("chunk = first_chunk").select(
-        "doc_id", "line_from", "line_to", "words",
-        _same("before", "first_before").alias("before"), _same("after", "first_after").alias("after"))
-    count = lambda keys: F.aggregate(keys, F.lit(0).cast("bigint"), lambda n, k: n + _words(k))
-    return matched.where(F.col("words") + count("before") + count("after") >= least_words).select(
-        "doc_id", (F.col("line_from") - F.size("before")).alias("line_from"),
-        (F.col("line_to") + F.size("after")).alias("line_to"))
+    windows = write_new_parquet(line_windows(docs, least_words), fresh_dir(spark, "windows"))
+    firsts = write_new_parquet(
+        windows.groupBy("digest").agg(F.min(F.struct("doc_id", "line_from", "line_to")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").drop("n"), fresh_dir(spark, "firsts"))
+    return windows.join(firsts, "digest").where("doc_id <> first.doc_id or line_from > first.line_to").select(
+        "doc_id", "line_from", F.col("blank_to").alias("line_to"))
+
+
+def _joined(runs: Column) -> Column:
+    """Sorted runs, with those that overlap or touch made one."""
+    def add(done: Column, run: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last.line_from.alias("line_from"), F.greatest(last.line_to, run.line_to).alias("line_to"))
+        return F.when(last.line_to >= run.line_from - 1, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(
+            F.concat(done, F.array(run)))
+
+    return F.aggregate(runs, F.array().cast("array<struct<line_from: int, line_to: int>>"), add)
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -109,7 +107,7 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     as one place and are cut alike. Other columns are kept; one that is named
     ``removed_lines`` is replaced."""
     runs = repeated_runs(docs, least_words).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set(F.struct("line_from", "line_to")).alias("_runs"))
+        _joined(F.sort_array(F.collect_set(F.struct("line_from", "line_to")))).alias("_runs"))
     in_run = lambda i: F.exists("_runs", lambda r: (i >= r.line_from) & (i <= r.line_to))
     kept = F.filter(_lines(), lambda line, i: ~in_run(i))
     joined = docs.join(runs, F.col("doc_id") == F.col("_id"), "left").withColumn(

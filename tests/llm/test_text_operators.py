@@ -159,6 +159,24 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert all(cut[i] == "\n".join([*own[i], "All rights reserved."]) for i in range(2, 60))
 
 
+def test_short_passages_go_whatever_surrounds_them(spark):
+    rnd = random.Random(12)
+    passages = ["\n".join(words(rnd, -(-56 // n)) for _ in range(n)) for n in (2, 3, 4) for _ in range(40)]
+    around = lambda: "\n".join(words(rnd, rnd.randint(3, 40)) for _ in range(rnd.randint(1, 5)))
+    docs, expected = [], {}
+    for i, passage in enumerate(passages * 2):
+        before, after = around(), around()
+        docs.append((i, f"{before}\n{passage}\n\n{after}"))
+        expected[i] = docs[-1][1] if i < len(passages) else f"{before}\n{after}"
+    cut = line_chunks.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == expected
+
+
+def test_a_line_said_over_and_over_keeps_its_first_passage(spark):
+    cut = line_chunks.remove_repeated_lines(spark.createDataFrame([(1, "\n".join([words(random.Random(1), 30)] * 9))], "doc_id long, text string"))
+    assert cut.first().removed_lines == 7
+
+
 def test_fingerprints_follow_shared_text(spark):
     rnd = random.Random(6)
     base, other = words(rnd, 300, 10**6), words(rnd, 300, 10**6)

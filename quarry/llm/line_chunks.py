@@ -17,6 +17,8 @@ from quarry.session import fresh_dir
 from quarry.sources.tables import read_table, write_new_parquet
 
 LEAST_WORDS = 50
+#: Characters of scripts without spaces between words count as a word each.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -30,7 +32,9 @@ def _lines() -> Column:
 
 def _words(line: Column) -> Column:
     """Number of words of a line."""
-    return F.when(F.trim(line) == "", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1)
+    spaced = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+    return F.when(F.trim(line) == "", 0).when(F.octet_length(line) == F.length(line), spaced).otherwise(
+        F.greatest(spaced, F.regexp_count(line, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))))
 
 
 def _reach(filled: Column, least_words: int) -> Column:

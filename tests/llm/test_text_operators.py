@@ -172,6 +172,15 @@ def test_short_passages_go_whatever_surrounds_them(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == expected
 
 
+def test_long_passages_of_short_or_unspaced_lines_go(spark):
+    rnd = random.Random(13)
+    unspaced = "\n".join("".join(chr(rnd.randrange(0x4E00, 0x9000)) for _ in range(20)) for _ in range(6))
+    for passage in ("\n".join(words(rnd, 1) for _ in range(200)), unspaced):
+        docs = [(i, f"{words(rnd, 9)}\n{passage}\n{words(rnd, 9)}") for i in range(3)]
+        cut = line_chunks.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+        assert [r.removed_lines for r in cut.orderBy("doc_id").collect()] == [0, passage.count("\n") + 1, passage.count("\n") + 1]
+
+
 def test_a_line_said_over_and_over_keeps_its_first_passage(spark):
     cut = line_chunks.remove_repeated_lines(spark.createDataFrame([(1, "\n".join([words(random.Random(1), 30)] * 9))], "doc_id long, text string"))
     assert cut.first().removed_lines == 7

@@ -4,7 +4,9 @@ A text is a set of five-word shingles, each weighted by how often it occurs
 and how rare it is (TF-IDF). Improved consistent weighted sampling draws
 samples that two texts share with a probability equal to their weighted
 Jaccard similarity. Texts that agree in a band of samples are compared on all
-their shingles, and the links found are joined into groups."""
+their shingles: first with a few of them, then, where that leaves several
+groups in a band, with every text whose rarest shingles allow for enough
+similarity. The links found are joined into groups."""
 
 from __future__ import annotations
 
@@ -25,8 +27,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: A pair at the threshold shares no band in 1 of 5,000 cases: (1 - 0.8**4)**16.
 BANDS, ROWS = 16, 4
-#: Which keys texts are grouped by in each turn of comparisons, and how many lead a group.
-TURNS = (("band", 1), ("band", 4), ("band_2", 1), ("band_3", 1), ("band_4", 1))
+#: How many texts of a band the others are compared with in each turn.
+LEADERS = (1, 4)
 #: Document counts of shingles are kept by hash in this many buckets. Against
 #: the number of documents, unrelated shingles add about (shingles of a text /
 #: buckets) to a count, at any size of the corpus.
@@ -72,14 +74,17 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
 
 
+def _documents_by_bucket(texts: DataFrame) -> DataFrame:
+    return texts.select("text").mapInArrow(_count_buckets, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+
+
 def shingle_rarity(texts: DataFrame) -> np.ndarray:
     """Inverse document frequency by count bucket, over all of ``texts``
     (text as UTF-8 bytes). Its size does not depend on the data, and only
     buckets that common shingles fall into differ from the rest."""
     documents = texts.count()
-    counts = texts.select("text").mapInArrow(_count_buckets, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
     rarity = np.full(COUNT_BUCKETS, np.log(1 + 1 / RARE), dtype=np.float32)
-    for bucket, n in counts.where(F.col("n") > RARE * documents).toLocalIterator():
+    for bucket, n in _documents_by_bucket(texts).where(F.col("n") > RARE * documents).toLocalIterator():
         rarity[bucket] = np.log(1 + documents / n)
     return rarity
 
@@ -144,37 +149,87 @@ def _compared(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator
                                          names=["a", "b", "similarity"])
 
 
+def _rarest(batches: Iterator[pa.RecordBatch], rarity: np.ndarray, documents: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each text, up to the first that has more than
+    ``1 - threshold`` of the weight before it and itself. ``rest`` is the weight
+    from a shingle on, ``total`` that of the text."""
+    for batch in slices(batches, "text"):
+        shingles = Shingles(batch.column("text").to_pylist())
+        order = np.lexsort((shingles.key, documents[shingles.bucket()], shingles.doc))
+        weight, doc = shingles.weights(rarity)[order].astype(np.float64), shingles.doc[order]
+        total = np.bincount(doc, weight, batch.num_rows)[doc]
+        before = np.cumsum(weight) - weight
+        rest = total - (before - before[shingles.begin[doc]])
+        kept = np.flatnonzero(rest >= threshold * total - 1e-6)
+        columns = [batch.column(c).take(pa.array(doc[kept])) for c in ("id", "component", "open")]
+        yield pa.RecordBatch.from_arrays(
+            [*columns, pa.array(shingles.key[order][kept].view(np.int64)), pa.array(rest[kept]), pa.array(total[kept])],
+            names=["id", "component", "open", "shingle", "rest", "total"])
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, rarity: Broadcast) -> DataFrame:
+    """``pairs`` (a, b) with their similarity."""
+    with_texts = pairs.select("a", "b").distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return write_new_parquet(
+        with_texts.mapInArrow(lambda batches: _compared(batches, rarity.value), "a bigint, b bigint, similarity double"),
+        fresh_dir(pairs.sparkSession, "compared"))
+
+
 def similar_pairs(bands: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
-    """Links (a, b, similarity) between texts that agree in a band.
-
-    ``bands`` has id, band, and finer keys that join a band with those after
-    it. Of the texts with equal keys one leads, another one in each band, and
-    the others are compared with it. Those that are not similar to it are
-    compared with four more leaders. What is left
-    shares a band with many texts that are not similar, so it goes on in ever
-    finer groups with a leader each. Comparisons thus grow with the number of
-    texts, not with the square of a group."""
+    """Links (a, b, similarity) that connect all similar texts of each band.
+
+    ``bands`` has id and band. Of the texts of a band one leads, and the others
+    are compared with it; those that are not similar to it are compared with
+    four more leaders. Where a band then still has several groups,
+    ``missing_pairs`` finds the links between them."""
     spark = bands.sparkSession
-    left, links = bands, None
-    for key, leaders in TURNS:
-        group = F.col(key).alias("group")
+    left, links = bands, spark.createDataFrame([], "a bigint, b bigint, similarity double")
+    for leaders in LEADERS:
         part = F.pmod(F.xxhash64("id", "band"), F.lit(leaders))
-        led = bands.groupBy(group, part.alias("part")).agg(
-            F.min(F.struct(F.xxhash64("id", "band", F.lit(1)), "id")).alias("first")).select("group", F.col("first.id").alias("leader"))
-        pairs = left.withColumn("group", group).join(led, "group").where("id <> leader").select(
-            *bands.columns, "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        led = bands.groupBy("band", part.alias("part")).agg(
+            F.min(F.struct(F.xxhash64("id", "band", F.lit(1)), "id")).alias("first")).select("band", F.col("first.id").alias("leader"))
+        pairs = left.join(led, "band").where("id <> leader").select(
+            "id", "band", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         pairs = write_new_parquet(pairs, fresh_dir(spark, "pairs"))
         if pairs.isEmpty():
-            break
-        with_texts = pairs.select("a", "b").distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        compared = write_new_parquet(
-            with_texts.mapInArrow(lambda batches: _compared(batches, rarity.value), "a bigint, b bigint, similarity double"),
-            fresh_dir(spark, "compared"))
-        similar = compared.where(F.col("similarity") >= threshold)
-        links = similar if links is None else links.union(similar)
+            return links
+        similar = _compare(pairs, texts, rarity).where(F.col("similarity") >= threshold)
+        links = links.union(similar)
         done = pairs.join(similar, ["a", "b"]).select("band", "id")
-        left = pairs.select(bands.columns).distinct().join(done, ["band", "id"], "left_anti")
-    return links.distinct() if links is not None else spark.createDataFrame([], "a bigint, b bigint, similarity double")
+        left = pairs.select("id", "band").distinct().join(done, ["band", "id"], "left_anti")
+    missing = missing_pairs(bands, texts, links, rarity, threshold)
+    return links.union(_compare(missing, texts, rarity).where(F.col("similarity") >= threshold)).distinct()
+
+
+def missing_pairs(bands: DataFrame, texts: DataFrame, links: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
+    """Pairs (a, b) that ``links`` don't connect and that may be similar,
+    among them all similar ones that share a band.
+
+    In each band, the texts outside its largest group are open: one of each
+    missing pair is. Two similar texts share one of their rarest shingles, and
+    from the first they share on, both have the weight that their similarity
+    takes. Few other pairs do, as what many texts have in common comes last."""
+    spark = bands.sparkSession
+    members = bands.join(connected_components(links.select("a", "b")), "id", "left").select(
+        "id", "band", F.coalesce("component", "id").alias("component"))
+    members = write_new_parquet(members, fresh_dir(spark, "members"))
+    groups = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    mixed = members.join(groups, "band").groupBy("id").agg(
+        F.first("component").alias("component"), F.max(F.col("component") != F.col("largest.component")).alias("open"))
+    mixed = write_new_parquet(mixed.join(texts, "id"), fresh_dir(spark, "mixed"))
+    documents = np.zeros(COUNT_BUCKETS, dtype=np.int64)
+    for bucket, n in _documents_by_bucket(mixed).toLocalIterator():
+        documents[bucket] = n
+    documents = spark.sparkContext.broadcast(documents)
+    rarest = write_new_parquet(mixed.mapInArrow(
+        lambda batches: _rarest(batches, rarity.value, documents.value, threshold),
+        "id bigint, component bigint, open boolean, shingle bigint, rest double, total double"), fresh_dir(spark, "rarest"))
+    one, other = rarest.where("open").alias("one"), rarest.alias("other")
+    enough = F.least("one.rest", "other.rest") * (1 + threshold) >= (F.col("one.total") + F.col("other.total")) * threshold - 1e-6
+    return one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.component") != F.col("other.component"))
+                    & (~F.col("other.open") | (F.col("one.id") < F.col("other.id"))) & enough).select(
+        F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -196,10 +251,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
             lambda batches: _signed(batches, rarity.value), "id bigint, digest string, bands array<bigint>"),
         fresh_dir(spark, "signed"))
     first = signed.groupBy("digest").agg(F.min("id").alias("copy_of"))
-    finer = lambda i, n: F.xxhash64(*[F.element_at("bands", (i + j) % BANDS + 1) for j in range(n)])
-    keys = F.transform("bands", lambda band, i: F.struct(band.alias("band"), *[finer(i, n).alias(f"band_{n}") for n in (2, 3, 4)]))
     bands = (signed.join(first.select(F.col("copy_of").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-             .select("id", F.explode(keys).alias("key")).select("id", "key.*"))
+             .select("id", F.explode("bands").alias("band")))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     bands = write_new_parquet(bands.join(shared, "band", "left_semi"), fresh_dir(spark, "bands"))
     texts = write_new_parquet(filled.join(bands.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]),

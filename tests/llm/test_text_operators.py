@@ -112,6 +112,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == _groups(texts)
 
 
+def test_near_duplicates_are_found_among_texts_with_a_long_common_passage(spark):
+    rnd = random.Random(8)
+    passage, texts = words(rnd, 400), []
+    for _ in range(600):
+        shared = words(rnd, 6, 10**6)
+        texts += [(len(texts) + i, f"{passage} {shared} {words(rnd, 6, 10**6)}") for i in range(2)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i, _ in texts}
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     rnd, sampler, equal, expected = random.Random(1), near_duplicates.Sampler(), [], []
     for _ in range(80):

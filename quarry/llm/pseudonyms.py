@@ -32,7 +32,7 @@ PATTERN = re.compile(r"""(?<![\w.+-])(?=[+(\dA-Z])(?:
   | (?P<ssn>\d{3}-\d{2}-\d{4})
   | (?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})
   | (?P<card>\d(?:[ -]?\d){12,18})
-)(?![\w-]|\.\d)""", re.X)
+)(?(date)(?!(?!T\d\d)[\w-]|\.\d)|(?![\w-]|\.\d))""", re.X)
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -75,11 +75,20 @@ def _card(text: str, key: bytes) -> str | None:
     return _fill(text, body + luhn_digit(body))
 
 
+def _unassigned_phone(area: int, exchange: int, line: int, key: bytes) -> str:
+    """Another of the numbers whose area or exchange is below 200, which the
+    numbering plan does not assign."""
+    rank = area * 1000 + exchange if area < 200 else 200_000 + (area - 200) * 200 + exchange
+    rank, line = divmod(permute(rank * 10_000 + line, 3_600_000_000, key, "unassigned phone"), 10_000)
+    area, exchange = divmod(rank, 1000) if rank < 200_000 else (200 + (rank - 200_000) // 200, rank % 200)
+    return f"{area:03}{exchange:03}{line:04}"
+
+
 def _phone(text: str, key: bytes) -> str | None:
     digits = _digits(text)
     country, area, exchange, line = digits[:-10], int(digits[-10:-7]), int(digits[-7:-4]), int(digits[-4:])
     if area < 200 or exchange < 200:
-        return None
+        return _fill(text, country + _unassigned_phone(area, exchange, line, key))
     rest, line = divmod(permute(((area - 200) * 800 + exchange - 200) * 10_000 + line, 6_400_000_000, key, "phone"), 10_000)
     return _fill(text, f"{country}{rest // 800 + 200}{rest % 800 + 200}{line:04}")
 
@@ -141,18 +150,29 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return KINDS[kind](text, key)
 
 
-def replace_values(text: str, key: bytes) -> tuple[str, list[str]]:
-    """``text`` with pseudonyms, and the kinds of values replaced, in order."""
-    kinds = []
+def _card_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Where a card number may stand in a run of digit groups, longest first
+    from each begin. Begins after a space are left to the next search."""
+    groups = [m.span() for m in re.finditer(r"\d+", text)]
+    for i, (begin, _) in enumerate(groups):
+        if i == 0 or text[begin - 1] == "-":
+            for _, end in reversed(groups[i:]):
+                if 13 <= len(_digits(text[begin:end])) <= 19:
+                    yield begin, end
 
-    def swap(match: re.Match) -> str:
-        new = pseudonym(match.lastgroup, match[0], key)
-        if new is None:
-            return match[0]
-        kinds.append(match.lastgroup)
-        return new
 
-    return PATTERN.sub(swap, text), kinds
+def replace_values(text: str, key: bytes) -> tuple[str, list[str]]:
+    """``text`` with pseudonyms, and the kinds of values replaced, in order."""
+    kinds, parts, done, at = [], [], 0, 0
+    while match := PATTERN.search(text, at):
+        kind, at = match.lastgroup, match.start() + 1
+        for begin, end in _card_runs(match[0]) if kind == "card" else [(0, len(match[0]))]:
+            if (new := pseudonym(kind, match[0][begin:end], key)) is not None:
+                parts += [text[done:match.start() + begin], new]
+                done = at = match.start() + end
+                kinds.append(kind)
+                break
+    return "".join([*parts, text[done:]]), kinds
 
 
 def _replaced(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:

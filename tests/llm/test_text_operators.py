@@ -253,6 +253,21 @@ def test_licences_come_from_headers_or_folders(spark):
                      "z.py": (None, None), "top.py": (None, None)}
 
 
+def test_licence_texts_are_known_when_wrapped_over_lines(spark):
+    files = [
+        ("bsd/LICENSE", "Copyright (c) 2020, Someone\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+         "modification, are permitted provided that the following conditions are met:"),
+        ("bsd/x.py", "code"), ("tag.py", "# SPDX-License-Identifier: MIT\nimport os"), ("two.py", "// SPDX-License-Identifier: MIT OR Apache-2.0"),
+        ("mit.txt", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+         'files (the "Software"), to deal\nin the Software without restriction'),
+        ("gpl/COPYING", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n"),
+        ("gpl.c", " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as "
+         "published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.")]
+    found = {r.path: r.licence for r in licenses.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"bsd/LICENSE": "BSD-3-Clause", "bsd/x.py": "BSD-3-Clause", "tag.py": "MIT", "two.py": "MIT OR Apache-2.0", "mit.txt": "MIT",
+                     "gpl/COPYING": "GPL-3.0", "gpl.c": "GPL-3.0"}
+
+
 def test_archives_read_back_and_broken_ones_are_refused(spark):
     from quarry.session import fresh_dir
 

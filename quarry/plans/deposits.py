@@ -195,3 +195,31 @@ def ore_type_mix(deposits: DataFrame) -> DataFrame:
 def ore_type_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """Deposits per ore type and single commodity."""
     return ore_type_mix(read_deposits(spark, root))
+
+
+def commodity_associations(deposits: DataFrame) -> DataFrame:
+    """(commodity_a, commodity_b, deposits_both, deposits_a, deposits_b, lift):
+    pairs of commodities that deposits carry together, a before b. Compound
+    strings are split on commas, trimmed and lower-cased; a deposit counts once
+    per pair, however often it is repeated. A lift above 1 means more often
+    together than by chance.
+
+    Rows are reduced to one sorted list per deposit before pairs are made, so
+    pairs only arise within what one deposit carries."""
+    parts = F.transform(F.split(F.concat_ws(",", F.collect_set("commodity")), ","), lambda part: F.lower(trim_ws(part)))
+    carried = deposits.groupBy("dep_id").agg(F.array_sort(F.array_distinct(F.filter(parts, lambda p: F.length(p) > 0))).alias("carried")) \
+        .filter(F.size("carried") > 0)
+    single = carried.select(F.explode("carried").alias("commodity")).groupBy("commodity").agg(F.count(F.lit(1)).alias("n"))
+    later = F.slice("carried", F.col("i") + 2, F.size("carried"))
+    both = carried.select("carried", F.posexplode("carried").alias("i", "commodity_a")) \
+        .select("commodity_a", F.explode(later).alias("commodity_b")) \
+        .groupBy("commodity_a", "commodity_b").agg(F.count(F.lit(1)).alias("deposits_both"))
+    known = both.join(single.toDF("commodity_a", "deposits_a"), "commodity_a").join(single.toDF("commodity_b", "deposits_b"), "commodity_b")
+    n = carried.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return known.select("commodity_a", "commodity_b", "deposits_both", "deposits_a", "deposits_b",
+                        (F.col("deposits_both") * n / (F.col("deposits_a").cast("double") * F.col("deposits_b"))).alias("lift"))
+
+
+def commodity_associations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Commodities that occur together in one deposit, with their lift."""
+    return commodity_associations(read_deposits(spark, root))

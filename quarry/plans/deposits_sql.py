@@ -66,3 +66,13 @@ DEPOSITS_BY_PROVINCE_SQL = """
 SELECT country, province, dev_status, CAST(count(*) AS BIGINT) AS deposits
 FROM (SELECT DISTINCT country, province, dev_status, dep_id FROM deposits) GROUP BY ALL
 """
+
+COMMODITY_ASSOCIATIONS_SQL = """
+WITH c AS (SELECT DISTINCT dep_id, lower(trim(part, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS c
+           FROM (SELECT dep_id, unnest(string_split(commodity, ',')) AS part FROM deposits)
+           WHERE length(trim(part, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) > 0),
+n AS (SELECT c, count(*) AS n FROM c GROUP BY c), t AS (SELECT count(DISTINCT dep_id) AS t FROM c),
+p AS (SELECT a.c AS a, b.c AS b, count(*) AS n FROM c a JOIN c b ON a.dep_id = b.dep_id AND a.c < b.c GROUP BY ALL)
+SELECT a AS commodity_a, b AS commodity_b, p.n AS deposits_both, x.n AS deposits_a, y.n AS deposits_b, p.n * t / (x.n * y.n) AS lift
+FROM p JOIN n x ON x.c = a JOIN n y ON y.c = b, t
+"""

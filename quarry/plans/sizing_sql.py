@@ -86,3 +86,15 @@ _STRING_COLUMNS = {
 MAX_VALUE_BYTES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(max(strlen({c})) AS BIGINT) AS max_bytes FROM {t}"
     for t, cols in _STRING_COLUMNS.items() for c in cols)
+
+SCOPE_VOLUME_REPORT_SQL = f"""
+WITH t AS (SELECT upper(site) AS site, upper(env) AS env, * EXCLUDE (site, env) FROM catalog_tables),
+b AS (SELECT * FROM t WHERE table_type = 'BASE TABLE' AND table_catalog = 'main' AND table_schema = 'dbo'),
+s AS (SELECT DISTINCT n.site, e.env, n.table_name FROM b n JOIN t e ON e.site = n.site WHERE n.env = 'PRD'),
+c AS (SELECT upper(site) AS site, upper(env) AS env, table_name, count(DISTINCT column_name) AS n FROM catalog_columns GROUP BY ALL),
+r AS (SELECT site, env, table_name, max(TRY_CAST(trim(rows_reported) AS BIGINT)) AS row_count,
+             max(TRY_CAST(trim(left(data, -3)) AS BIGINT)) / 1024 AS data_mb FROM b GROUP BY ALL)
+SELECT s.site, s.env, s.table_name, r.site IS NOT NULL AS found, row_count,
+       CASE WHEN r.site IS NOT NULL THEN coalesce(n, 0) END AS column_count, data_mb
+FROM s LEFT JOIN r USING (site, env, table_name) LEFT JOIN c ON c.site = s.site AND c.env = s.env AND c.table_name = s.table_name
+"""

@@ -166,7 +166,8 @@ def approx_top_words(lines: DataFrame, k: int = 10, tracked: int = SKETCH_WORDS)
     words = word_tokens(lines, strip=ASCII_PUNCTUATION_NO_DQUOTE)
     sketches = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SKETCHES))).agg(
         F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
-    top = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k})").alias("top"))
+    # grouped by a constant, so that there is no row to combine without words
+    top = sketches.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k})").alias("top"))
     return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"), "t.count") \
         .orderBy(F.desc("count"), F.asc("word"))
 

@@ -26,6 +26,9 @@ def _log_updates(batch: DataFrame, epoch_id: int, log: str) -> None:
 
 # ---------------------------------------------------------------- word counts
 
+LOGGED_COUNTS = "word string, count bigint, epoch bigint"
+
+
 def verses_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, "line_no bigint, line string", source, max_files_per_trigger)
 
@@ -69,7 +72,7 @@ def _latest_snapshot(spark: SparkSession, log: str, upto: int | None) -> int | N
 
 def current_word_counts(spark: SparkSession, log: str, upto: int | None = None) -> DataFrame:
     """Current counts: the newest snapshot plus the words logged after it."""
-    logged = spark.read.parquet(log)
+    logged = spark.read.schema(LOGGED_COUNTS).parquet(log)
     if upto is not None:
         logged = logged.filter(F.col("epoch") <= upto)
     base = _latest_snapshot(spark, log, upto)

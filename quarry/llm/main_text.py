@@ -3,14 +3,14 @@
 The blocks of an article share few tag paths (the tags and classes from the
 root to a block) and are long and full of punctuation; menus, adverts and the like are
 short, or all links. So text, punctuation and links are summed up per path,
-smoothed over paths that follow each other, and fused into one score. Paths
+smoothed over neighbouring paths with the same parent, and fused into one score. Paths
 with a high score hold the article. Tags and class names that say what a part
 of a page is for are heeded first."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -23,7 +23,7 @@ from quarry.llm.words import slices
 from quarry.sources.tables import read_table
 
 #: Share of the best score that a path needs.
-LEAST_SHARE = 0.15
+LEAST_SHARE = 0.3
 #: A path of several blocks that are links for the most part is a menu.
 MENU_BLOCKS, MENU_LINKS = 3, 0.8
 
@@ -191,10 +191,16 @@ def read_page(html: str) -> Page:
     return page
 
 
-def smoothed(values: list[float]) -> list[float]:
-    """Each value with half its weight, and its neighbours with a quarter each."""
-    padded = [values[0], *values, values[-1]]
-    return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
+def smoothed(page: Page, values: dict[int, float]) -> dict[int, float]:
+    """The value of each path with half its weight, and with a quarter each those
+    of the paths before and after it that have the same parent."""
+    families, found = defaultdict(list), {}
+    for path in values:
+        families[page.paths[path][0]].append(path)
+    for family in families.values():
+        padded = [family[0], *family, family[-1]]
+        found |= {b: (values[a] + 2 * values[b] + values[c]) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])}
+    return found
 
 
 def article_paths(page: Page) -> set[int]:
@@ -208,8 +214,8 @@ def article_paths(page: Page) -> set[int]:
         if in_article:
             marked.add(path)
     order = list(blocks)
-    length, punctuation = (smoothed([of[p] / blocks[p] for p in order]) for of in (chars, marks))
-    score = {p: a * (1 + b) * (1 - links[p] / chars[p]) for p, a, b in zip(order, length, punctuation)}
+    length, punctuation = (smoothed(page, {p: of[p] / blocks[p] for p in order}) for of in (chars, marks))
+    score = {p: length[p] * (1 + punctuation[p]) * (1 - links[p] / chars[p]) for p in order}
     menus = {p for p in order if blocks[p] >= MENU_BLOCKS and links[p] >= MENU_LINKS * chars[p]}
     if marked:
         return marked - menus

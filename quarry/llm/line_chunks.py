@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import fresh_dir
@@ -31,10 +31,14 @@ def _lines() -> Column:
 
 
 def _words(line: Column) -> Column:
-    """Number of words of a line."""
-    spaced = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-    return F.when(F.trim(line) == "", 0).when(F.octet_length(line) == F.length(line), spaced).otherwise(
-        F.greatest(spaced, F.regexp_count(line, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))))
+    """Number of words of a line: runs of characters other than white space."""
+    def count(trimmed: Column) -> Column:
+        plain = (F.octet_length(line) == F.length(line)) & ~F.contains(trimmed, F.lit("  ")) & ~F.contains(trimmed, F.lit("\t"))
+        spaces = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" ")))
+        return F.when(trimmed == "", 0).when(plain, spaces + 1).otherwise(
+            F.regexp_count(trimmed, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")))
+
+    return let(F.trim(line), count)
 
 
 def _reach(filled: Column, least_words: int) -> Column:
@@ -91,15 +95,24 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
         "doc_id", "line_from", F.col("blank_to").alias("line_to"))
 
 
-def _joined(runs: Column) -> Column:
-    """Sorted runs, with those that overlap or touch made one."""
-    def add(done: Column, run: Column) -> Column:
-        last = F.get(done, F.size(done) - 1)
-        longer = F.struct(last.line_from.alias("line_from"), F.greatest(last.line_to, run.line_to).alias("line_to"))
-        return F.when(last.line_to >= run.line_from - 1, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(
-            F.concat(done, F.array(run)))
+def joined_runs(runs: DataFrame) -> DataFrame:
+    """``runs`` (doc_id, line_from, line_to), with those that overlap or touch
+    made one."""
+    in_order = Window.partitionBy("doc_id").orderBy("line_from", "line_to")
+    reached = F.max("line_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("line_from") > F.col("reached") + 1, F.lit(True)).cast("int")
+    return (runs.withColumn("reached", reached).withColumn("run", F.sum(begins).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "run").agg(F.min("line_from").alias("line_from"), F.max("line_to").alias("line_to")).drop("run"))
+
+
+def _without(lines: Column, runs: Column) -> Column:
+    """``lines`` outside of ``runs``, which are sorted and apart: the lines
+    between each run and the one before it, and those after the last."""
+    def between(i: Column) -> Column:
+        begin = F.coalesce(F.get(runs, i - 1).line_to + 1, F.lit(0))
+        return F.slice(lines, begin + 1, F.coalesce(F.get(runs, i).line_from, F.size(lines)) - begin)
 
-    return F.aggregate(runs, F.array().cast("array<struct<line_from: int, line_to: int>>"), add)
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(runs)), between))
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -110,16 +123,15 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     and rows without a doc_id stay as they are. Rows that share a doc_id count
     as one place and are cut alike. Other columns are kept; one that is named
     ``removed_lines`` is replaced."""
-    runs = repeated_runs(docs, least_words).groupBy(F.col("doc_id").alias("_id")).agg(
-        _joined(F.sort_array(F.collect_set(F.struct("line_from", "line_to")))).alias("_runs"))
-    in_run = lambda i: F.exists("_runs", lambda r: (i >= r.line_from) & (i <= r.line_to))
-    kept = F.filter(_lines(), lambda line, i: ~in_run(i))
-    joined = docs.join(runs, F.col("doc_id") == F.col("_id"), "left").withColumn(
-        "_kept", F.when(F.col("_runs").isNotNull(), kept))
-    text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
-    removed = F.when(F.col("_kept").isNull(), 0).otherwise(F.size(_lines()) - F.size("_kept"))
+    runs = joined_runs(repeated_runs(docs, least_words)).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.sort_array(F.collect_list(F.struct("line_from", "line_to"))).alias("_runs"))
+    cut = F.when(F.col("_runs").isNotNull() & F.col("text").isNotNull(), let(_lines(), lambda lines: let(
+        _without(lines, F.col("_runs")), lambda kept: F.struct(
+            F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).alias("removed")))))
+    joined = docs.join(runs, F.col("doc_id") == F.col("_id"), "left").withColumn("_cut", cut)
+    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.col("_cut.text"))
     return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"],
-                         removed.cast("bigint").alias("removed_lines"))
+                         F.coalesce("_cut.removed", F.lit(0)).cast("bigint").alias("removed_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

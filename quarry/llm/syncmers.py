@@ -1,22 +1,25 @@
 """Fingerprints of texts from closed syncmers.
 
 A text is cut into pieces of up to four characters that start anew at every
-word. Of all runs of five pieces, those are chosen whose smallest inner pair
-stands at either edge. The choice depends on the run alone, so a passage has
-the same anchors in every text. The smallest hashes of the anchors are the
-fingerprint. DataFrame functions do all the work."""
+word and punctuation mark; in scripts without spaces every character is one.
+Of all runs of five pieces, those are chosen whose smallest inner pair stands
+at either edge. The choice depends on the run alone, so a passage has the same
+anchors in every text. The smallest hashes of the anchors are the fingerprint;
+two versions of a text are matched by the positions of their anchors.
+DataFrame functions do all the work."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarry.llm.line_chunks import let
+from quarry.llm.line_chunks import UNSPACED, let
 
-PIECE = r"(\S{1,4})"
+PIECE = rf"([{UNSPACED}\p{{Punct}}]|[^\s{UNSPACED}\p{{Punct}}]{{1,4}})"
 RUN = 5
-#: Hashes kept of a text.
+#: Hashes kept of a text: at least so many, and one in so many.
 SKETCH = 64
+ONE_IN = 16
 
 
 def anchors(text: Column) -> Column:
@@ -38,18 +41,33 @@ def anchors(text: Column) -> Column:
         F.array(F.struct(F.xxhash64(whole).alias("hash"), F.lit(0).alias("position")))))
 
 
+def hashes(found: Column) -> Column:
+    """The smallest distinct hashes of anchors, in order: 64, or a sixteenth of
+    them if that is more, so that long texts that share little still show it."""
+    return let(F.sort_array(F.array_distinct(F.transform(found, lambda a: a.hash))), lambda all_: F.slice(
+        all_, F.lit(1), F.greatest(F.lit(SKETCH), F.ceil(F.size(all_) / ONE_IN).cast("int"))))
+
+
 def sketch(text: Column) -> Column:
     """The smallest distinct hashes of the anchors of a text, in order."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors(text), lambda a: a.hash))), 1, SKETCH)
+    return hashes(anchors(text))
 
 
-def fingerprint(hashes: Column) -> Column:
+def fingerprint(sketched: Column) -> Column:
     """A sketch as text, 16 hexadecimal digits a hash."""
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    return F.array_join(F.transform(sketched, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Estimated share of anchors that two texts have in common, from their
-    sketches: how many of the smallest hashes of both are in either."""
-    both = F.slice(F.sort_array(F.array_union(one, other)), 1, SKETCH)
-    return let(both, lambda b: F.size(F.array_intersect(b, F.array_intersect(one, other))) / F.size(b))
+    sketches: how many of the smallest hashes of both are in either. Both
+    sketches are complete up to the largest hash of the shorter one."""
+    known = F.greatest(F.lit(SKETCH), F.least(F.size(one), F.size(other)))
+    return let(F.slice(F.sort_array(F.array_union(one, other)), F.lit(1), known), lambda b: F.size(
+        F.array_intersect(b, F.array_intersect(one, other))) / F.size(b))
+
+
+def unmoved(one: Column, other: Column) -> Column:
+    """How many anchors two versions of a text have at the same position."""
+    places = lambda found: F.transform(found, lambda a: F.xxhash64(a.hash, a.position))
+    return F.size(F.array_intersect(places(one), places(other)))

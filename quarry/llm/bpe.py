@@ -33,7 +33,8 @@ from quarry.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.json"
 #: Letters and numbers below this code point are the same in all Unicode versions in use.
 _STABLE = 0x530
-_MAX_CACHED = 800_000
+#: Words whose encoding a worker remembers, at about 140 bytes each.
+_MAX_CACHED = 400_000
 
 
 def _char_class(first_letters: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quarry.llm.words import Words, find_words, run_hashes, slices
+from quarry.llm.words import Words, find_words, return_memory, run_hashes, slices
 from quarry.sources.tables import read_table
 
 BUCKETS = 1 << 17
@@ -203,7 +203,10 @@ def train_model(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from the texts of ``docs`` (doc_id, text) that ``labels``
     (doc_id, toxic) marks."""
     rows = training_sample(docs, labels)
-    return train([r.text.encode() for r in rows], np.array([r.toxic for r in rows], dtype=np.int64))
+    model = train([r.text.encode() for r in rows], np.array([r.toxic for r in rows], dtype=np.int64))
+    del rows
+    return_memory()
+    return model
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,8 @@ numpy, so no Python code runs per word."""
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -98,10 +100,21 @@ def run_hashes(words: Words, n: int, chosen: np.ndarray) -> tuple[np.ndarray, np
     return at, mix((words.sums[at + n] - words.sums[at]) * inverse[at])
 
 
+def return_memory() -> None:
+    """Give memory that is free but still held by the allocators back to the
+    system. Python workers outlive their tasks, and what one stage holds back
+    the next one lacks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds at most ``max_bytes`` in
     each piece (one longer text makes a piece of its own): memory in a task
-    stays in proportion to the longest text, not to the batch."""
+    stays in proportion to the longest text, not to the batch. Free memory is
+    returned at the end."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
         ends = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64))
@@ -111,6 +124,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 <<
             to = max(at + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(at, to - at)
             at = to
+        del batch
+    return_memory()
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

@@ -61,6 +61,19 @@ def test_found_passages_are_cut_out(spark):
     assert {r.doc_id for r in decontamination.drop_leaking(docs, leaks).collect()} == {2, 3}
 
 
+def test_any_block_size_gives_the_same_rows(spark):
+    """Repeated rows and different texts without a doc_id stay apart."""
+    rnd = random.Random(5)
+    items = [(i, words(rnd, 12)) for i in range(6)]
+    docs = [(1, f"a b {items[0][1]}"), (1, f"a b {items[0][1]}"), (None, f"x y {items[1][1]}"), (None, f"y x {items[2][1]}"), (None, None)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'mine' as spans")
+    tables = docs, spark.createDataFrame(items, "item_id long, text string")
+    found = [sorted(map(str, decontamination.find_leaks(*tables, max_block_bytes=size).collect())) for size in (1 << 20, 90)]
+    assert found[0] == found[1] and len(found[0]) == 5
+    cut = decontamination.remove_spans(docs, decontamination.find_leaks(*tables)).collect()
+    assert sorted((r.text or "")[:5] for r in cut) == ["", "a b ", "a b ", "x y w", "y x w"] and {r.spans for r in cut} == {"mine"}
+
+
 def test_token_ids_equal_the_library():
     from tokenizers import Tokenizer
 

@@ -179,8 +179,11 @@ def rating_details_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_reviewed_year_job(spark: SparkSession, root: str) -> DataFrame:
-    """Latest release year among the titles each reviewer name rated."""
-    return latest_reviewed_year(_details(spark, root), read_movies(spark, root))
+    """Latest release year among the titles each reviewer name rated. Repeated
+    ratings of a movie by a reviewer are folded before any join."""
+    pairs = read_ratings(spark, root).select("reviewer_id", "movie_id", F.lit(None).alias("stars"), F.lit(None).alias("rating_date"))
+    movies = read_movies(spark, root)
+    return latest_reviewed_year(rating_details(pairs.distinct(), movies, read_reviewers(spark, root)), movies)
 
 
 def rating_stats_job(spark: SparkSession, root: str) -> DataFrame:

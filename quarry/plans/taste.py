@@ -53,12 +53,12 @@ def learn_taste(pairs: DataFrame, path: str) -> Taste:
     rest = pairs.select("reviewer_id", "movie_id", (F.col("actual") - mean.scalar()).alias("rest")).checkpoint()
     generosity = None
     for _ in range(TURNS):
-        liking = _offsets(rest, "movie_id", "liking", "reviewer_id", generosity)
-        generosity = _offsets(rest, "reviewer_id", "generosity", "movie_id", liking)
+        liking = damped_offsets(rest, "movie_id", "liking", "reviewer_id", generosity)
+        generosity = damped_offsets(rest, "reviewer_id", "generosity", "movie_id", liking)
     return Taste(mean, write_new_parquet(liking, path + "/movies"), write_new_parquet(generosity, path + "/reviewers"))
 
 
-def _offsets(rest: DataFrame, key: str, name: str, other: str, known: DataFrame | None) -> DataFrame:
+def damped_offsets(rest: DataFrame, key: str, name: str, other: str | None = None, known: DataFrame | None = None) -> DataFrame:
     """Per ``key``, the damped mean of what the offsets in ``known`` leave
     unexplained. The damping is the variance within keys over that between
     them, both estimated from the sums per key; without any variance between

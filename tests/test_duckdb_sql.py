@@ -11,7 +11,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duckdb_connection
 
-WORKLOADS = ["readings", "series", "text", "text_index", "players", "deposits", "league", "ratings", "catalog", "sync", "sizing"]
+WORKLOADS = ["readings", "series", "text", "text_index", "players", "deposits", "league", "ratings", "similar", "catalog", "sync", "sizing"]
 ORDERED = {"snapshot_at", "list_tables", "summer_state_ranking", "temporal_columns", "char_width_per_table",
            "row_width_per_table", "top_words"}
 

@@ -9,7 +9,7 @@ import re
 import pytest
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
-WORKLOADS = ["readings", "series", "text", "text_index", "players", "deposits", "league", "ratings", "catalog", "sync", "sizing"]
+WORKLOADS = ["readings", "series", "text", "text_index", "players", "deposits", "league", "ratings", "similar", "catalog", "sync", "sizing"]
 # Jobs whose plans are built around side effects or schemas only.
 SKIP = {"catalog_from_tables"}
 

@@ -14,9 +14,10 @@ import numpy as np
 import pytest
 
 from quarry.llm import (
-    bpe, chat, components, decontamination, licenses, line_chunks, near_duplicates, pseudonyms, syncmers, toxicity, warc,
+    bpe, chat, decontamination, licenses, line_chunks, near_duplicates, pseudonyms, syncmers, toxicity, warc,
 )
 from pyspark.sql import functions as F
+from quarry.operators import components
 
 ODD = [(1, None), (2, ""), (3, " \n\n "), (4, "é"), (5, "one two three"), (5, "one two three"), (None, "no id"), (6, "w " * 30_000)]
 

@@ -26,8 +26,9 @@ from quarry.sources.tables import read_table, write_new_parquet
 
 KINDS = {StringType: "text", ByteType: "number", ShortType: "number", IntegerType: "number", LongType: "number"}
 COLUMN = ["table_name", "column_name"]
-# Sketches are off by one part in a hundred as a rule; five times that counts as a no.
-SKETCH_ERROR = 0.01
+# Sketches of 2**12 buckets are off by under two parts in a hundred as a rule; five times that counts as a no.
+SKETCH_BUCKETS = 12
+LEAST_SHARE = 0.9
 SETS_AT_ONCE = 100
 
 
@@ -75,8 +76,8 @@ def _keys_among(df: DataFrame, sets: Iterable[tuple[str, ...]], rows: int) -> li
     """Those of ``sets`` of columns that have ``rows`` distinct combinations of values."""
     found, left = [], iter(sets)
     while some := list(islice(left, SETS_AT_ONCE)):
-        about = df.agg(*[F.approx_count_distinct(F.xxhash64(_identity(s)), SKETCH_ERROR) for s in some]).first()
-        some = [s for s, n in zip(some, about) if n >= rows * (1 - 5 * SKETCH_ERROR)]
+        about = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_identity(s)["a"], SKETCH_BUCKETS)) for s in some]).first()
+        some = [s for s, n in zip(some, about) if n >= rows * LEAST_SHARE]
         if some:
             each = df.select(F.posexplode(F.array(*[_identity(s) for s in some])).alias("i", "values")).distinct()
             exact = {r.i: r.n for r in each.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}

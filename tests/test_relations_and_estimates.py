@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from quarry.plans import expected, relations, stored_files
+from quarry.plans.readings import read_raw_readings
 from quarry.plans.sizing import DATA_TABLES
 from quarry.session import fresh_dir
 
@@ -69,6 +70,10 @@ def test_estimates_of_held_out_days(spark, data_dir):
     rows = found.collect()
     assert len({tuple(r)[:5] for r in rows}) == len(rows) > 0 and all(r.expected is not None for r in rows)
     assert {r.day for r in rows} == {5, 15, 25}
+    readings = expected.usable_readings(read_raw_readings(spark, f"{data_dir}/sf0.01"))
+    model = expected.learn_climate(readings.filter("day not in (5, 15, 25)"), fresh_dir(spark, "climate"))
+    errors = expected.estimate_errors(expected.estimate_readings(found.withColumnRenamed("expected", "before"), model)).first()
+    assert errors.error < 1.05 * errors.error_of_typical
 
 
 def test_contents_are_stored_once(spark):

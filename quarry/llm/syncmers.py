@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarry.llm.line_chunks import UNSPACED, let
+from quarry.llm.line_chunks import let
 
-PIECE = rf"([{UNSPACED}\p{{Punct}}]|[^\s{UNSPACED}\p{{Punct}}]{{1,4}})"
+# Letters and digits of scripts with spaces between words, up to four at a time; any other character alone.
+PIECE = r"([a-z0-9A-Z\x{80}-\x{DFF}\x{10A0}-\x{167F}\x{1E00}-\x{1FFF}\x{A000}-\x{F8FF}]{1,4}|\S)"
 RUN = 5
 #: Hashes kept of a text: at least so many, and one in so many.
 SKETCH = 64

@@ -219,6 +219,19 @@ def test_fingerprints_follow_shared_text(spark):
     assert found[0] == found[3] == found[4] == 1 and found[1] > 0.9 and found[2] < 0.05
 
 
+def test_long_texts_and_unspaced_scripts_are_matched(spark):
+    rnd = random.Random(9)
+    han = "".join(chr(rnd.randrange(0x4E00, 0x9000)) for _ in range(400))
+    shared, one, other = words(rnd, 1500, 10**6), words(rnd, 14_000, 10**6), words(rnd, 14_000, 10**6)
+    rows = [(han, han[:200] + "新" + han[200:]), (f"{shared} {one}", f"{shared} {other}")]
+    found = spark.createDataFrame(rows, "one string, two string").select(
+        syncmers.likeness(*[syncmers.sketch(F.col(c)) for c in ("one", "two")]).alias("likeness"),
+        syncmers.unmoved(*[syncmers.anchors(F.col(c)) for c in ("one", "two")]).alias("unmoved"),
+        F.size(syncmers.anchors(F.col("one"))).alias("n")).collect()
+    assert found[0].likeness > 0.9 and 0.4 < found[0].unmoved / found[0].n < 0.6
+    assert 0.02 < found[1].likeness < 0.1 and 0.05 < found[1].unmoved / found[1].n < 0.15
+
+
 def test_pseudonyms_are_valid_unique_and_stable():
     key = b"a key for tests"
     samples = {"date": "2024-02-29", "ip": "10.0.0.1", "ssn": "123-45-6789", "phone": "+1 (234) 555-0199",

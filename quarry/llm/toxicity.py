@@ -113,6 +113,7 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
     if not texts:
         return Model(np.zeros(BUCKETS, dtype=np.float32), -1.0)
     f = _joined([features(find_words(texts[i:i + 100])) for i in range(0, len(texts), 100)], 100)
+    return_memory()
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     model = Model(np.zeros(BUCKETS, dtype=np.float32), float(np.log(share / (1 - share))))
     if len(np.unique(toxic[f.doc])) < 2:
@@ -134,13 +135,19 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Model:
         divisor = np.maximum(LEAST_SUBWORDS, sizes).astype(np.float32)
         row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         shift = (low - np.cumsum(sizes) + sizes).astype(np.int32)
-        bucket = f.bucket[np.arange(len(row), dtype=np.int32) + shift[row]]
-        row, bucket = row[kept[bucket]], bucket[kept[bucket]]
+        place = shift[row]
+        place += np.arange(len(row), dtype=np.int32)
+        bucket = f.bucket[place]
+        known = kept[bucket]
+        row, bucket = row[known], bucket[known]
+        del place, known
         order = np.argsort(bucket, kind="stable")
-        used, begins = np.unique(bucket[order], return_index=True)
-        full, starts = np.unique(row, return_index=True)
-        by_bucket = row[order]
-        del row, order
+        by_bucket, in_order = row[order], bucket[order]
+        del order
+        # both are sorted, so values begin where they change
+        begins, starts = (np.flatnonzero(np.diff(x, prepend=np.int32(-1))) for x in (in_order, row))
+        used, full = in_order[begins], row[starts]
+        del row, in_order
         weight = 0.5 / np.bincount(is_toxic, minlength=2)[is_toxic]
         for epoch in range(EPOCHS):
             mean = np.zeros((len(sizes), DIMENSIONS + 1), dtype=np.float32)

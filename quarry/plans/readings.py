@@ -142,12 +142,14 @@ def hour_of_year(month, day, hour):
 
 
 def step_deltas(loaded: DataFrame) -> DataFrame:
-    """Every loaded reading with its station's previous reading.
-
-    Readings of a station are ordered by (month, day, hour), nulls first, and
-    equal times by Celsius, nulls first; rows equal in all of these are
-    ordered by state (nulls first) so that the result does not depend on
-    the input order. Adds prev_month, prev_day, prev_hour,
+    """Every distinct loaded reading with its station's previous reading and
+    the number of its exact ``copies``.
+
+    Copies are folded before readings are ordered, so that a flooded station
+    costs no task more than its hours. Each further copy follows the one before
+    without a change; ``unchanged_copies`` is that change. Readings of a station are ordered by (month, day, hour), nulls first, and
+    equal times by Celsius, nulls first, then by state (nulls first), so that
+    the result does not depend on the input order. Adds prev_month, prev_day, prev_hour,
     prev_celsius (null for a station's first reading, which also gets
     has_prev = false) and delta = prev_celsius - celsius.
 
@@ -159,7 +161,8 @@ def step_deltas(loaded: DataFrame) -> DataFrame:
     # station is never null in readings; stating it lets both branches below
     # share one exchange (the boundary join would otherwise add the filter
     # to one side only).
-    base = loaded.select("station", "state", "month", "day", "hour", "celsius").filter(F.col("station").isNotNull())
+    base = loaded.filter(F.col("station").isNotNull()).groupBy("station", "state", "month", "day", "hour", "celsius").agg(
+        F.count(F.lit(1)).alias("copies"))
     w = Window.partitionBy("station", "month").orderBy(
         F.asc_nulls_first("day"), F.asc_nulls_first("hour"), F.asc_nulls_first("celsius"),
         F.asc_nulls_first("state"))
@@ -184,7 +187,7 @@ def step_deltas(loaded: DataFrame) -> DataFrame:
     first = F.col("_rn") == 1
     joined = seq.join(boundary, ["station", "month"], "left")
     out = joined.select(
-        "station", "state", "month", "day", "hour", "celsius",
+        "station", "state", "month", "day", "hour", "celsius", "copies",
         F.when(first, F.col("_b_month")).otherwise(F.col("month")).alias("prev_month"),
         F.when(first, F.col("_b.d")).otherwise(F.col("_lag_day")).alias("prev_day"),
         F.when(first, F.col("_b.h")).otherwise(F.col("_lag_hour")).alias("prev_hour"),
@@ -194,6 +197,12 @@ def step_deltas(loaded: DataFrame) -> DataFrame:
     return out.withColumn("delta", F.col("prev_celsius") - F.col("celsius"))
 
 
+def unchanged_copies() -> Column:
+    """0.0 for a reading with a temperature that was delivered more than once:
+    the change from one copy to the next."""
+    return F.when((F.col("copies") > 1) & F.col("celsius").isNotNull(), F.lit(0.0))
+
+
 def _hourly_only(deltas: DataFrame) -> DataFrame:
     """``deltas`` with null for changes between readings not one hour apart."""
     step = hour_of_year("month", "day", "hour") - hour_of_year("prev_month", "prev_day", "prev_hour")
@@ -206,10 +215,9 @@ def step_change_extremes(loaded: DataFrame, consecutive_only: bool = False) -> D
     means cooling. With ``consecutive_only``, only changes between readings
     exactly one hour apart count and groups without one are left out."""
     d = step_deltas(loaded)
-    if consecutive_only:
-        d = _hourly_only(d)
-    out = d.groupBy("station", "state").agg(
-        F.max("delta").alias("max_delta"), F.min("delta").alias("min_delta"))
+    d = _hourly_only(d) if consecutive_only else d.withColumn("unchanged", unchanged_copies())
+    high, low = ("delta", "delta") if consecutive_only else (F.greatest("delta", "unchanged"), F.least("delta", "unchanged"))
+    out = d.groupBy("station", "state").agg(F.max(high).alias("max_delta"), F.min(low).alias("min_delta"))
     if consecutive_only:
         out = out.filter(F.col("max_delta").isNotNull())
     return out.select("state", "station", "max_delta", "min_delta")
@@ -221,8 +229,7 @@ def largest_step_change(loaded: DataFrame, consecutive_only: bool = False) -> Da
     (nulls first), then the larger change. With ``consecutive_only``, only
     changes from one hour to the next count."""
     d = step_deltas(loaded)
-    if consecutive_only:
-        d = _hourly_only(d)
+    d = _hourly_only(d) if consecutive_only else d.withColumn("delta", F.coalesce("delta", unchanged_copies()))
     d = d.filter(F.col("delta").isNotNull())
     never = F.lit(-(2 ** 40)).cast("bigint")
     best = F.struct(
@@ -494,10 +501,11 @@ def seasonal_step_changes(loaded: DataFrame, labels: dict | None = None) -> Data
     change between a station's successive readings (previous minus
     current), and how many changes were measured, to see when stations
     swing most. Same ordering and null rules as ``step_change_extremes``."""
-    d = step_deltas(loaded).filter(F.col("delta").isNotNull())
+    d = step_deltas(loaded).withColumn("unchanged", unchanged_copies()).filter("delta is not null or unchanged is not null")
+    changes = F.col("delta").isNotNull().cast("bigint") + F.when(F.col("unchanged").isNotNull(), F.col("copies") - 1).otherwise(0)
     return d.groupBy("state", season_of("month", labels).alias("season")).agg(
-        F.max("delta").alias("max_delta"), F.min("delta").alias("min_delta"),
-        F.count(F.lit(1)).alias("changes"))
+        F.max(F.greatest("delta", "unchanged")).alias("max_delta"), F.min(F.least("delta", "unchanged")).alias("min_delta"),
+        F.sum(changes).alias("changes"))
 
 
 def seasonal_step_changes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from quarry.plans.readings import largest_step_change, step_change_extremes, step_deltas
+from quarry.plans.readings import largest_step_change, seasonal_step_changes, step_change_extremes, step_deltas
 
 SCHEMA = "station string, state string, month int, day int, hour int, celsius double"
 
@@ -96,6 +96,18 @@ def test_first_reading_has_no_previous(spark):
     assert got == {(3, False, None), (5, True, 4.0), (1, False, None)}
 
 
+def test_copies_are_folded_before_readings_are_ordered(spark):
+    rows = [("S", "A", 7, 1, 0, 3.0)] * 500 + [("S", "A", 7, 1, 1, 5.0), ("S", "A", 7, 1, 2, None), ("S", "A", 7, 1, 2, None)] \
+        + [("T", "B", 1, 1, 0, 2.0)] * 2 + [("U", "C", 1, 1, 0, None)] * 2
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    assert step_deltas(df).count() == 5
+    assert {(r.station, r.max_delta, r.min_delta) for r in step_change_extremes(df).collect()} == {
+        ("S", 0.0, -2.0), ("T", 0.0, 0.0), ("U", None, None)}
+    assert {tuple(r) for r in largest_step_change(df).collect()} == {("A", "S", -2.0, 7, 1, 1), ("B", "T", 0.0, 1, 1, 0)}
+    assert {(r.state, r.max_delta, r.min_delta, r.changes) for r in seasonal_step_changes(df).collect()} == {
+        ("A", 0.0, -2.0, 500), ("B", 0.0, 0.0, 1)}
+
+
 def test_largest_step_change_ties_go_to_earliest(spark):
     rows = [("S", "A", 1, 1, 0, 0.0), ("S", "A", 1, 1, 1, 2.0), ("S", "A", 1, 1, 2, 0.0), ("S", "A", 1, 1, 3, 2.0)]
     got = [tuple(r) for r in largest_step_change(spark.createDataFrame(rows, SCHEMA)).collect()]

@@ -1,7 +1,7 @@
 """Licences of files, from their headers and from licence files above them.
 
-Passages that may state a licence, single lines and runs of neighbouring ones,
-are compared with notice templates by the cosine of their TF-IDF vectors. An
+Passages that may state a licence, single sentences and lines and runs of
+neighbouring ones, are compared with notice templates by the cosine of their TF-IDF vectors. An
 SPDX tag is taken at its word. A file without a licence of its own takes that
 of the nearest directory above it that has a licence file."""
 
@@ -51,9 +51,11 @@ HINT = r"(?i)licen[cs]|hereby granted|redistribution and use|copyright|\(c\)|rig
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([.-].*)?$"
 SPDX = r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)"
 LEAST_COSINE = 0.6
-#: Lines before and after a hint that a notice may be wrapped over, and the
-#: most characters of such a run: more than any template has.
-BEFORE, AFTER, LONGEST = 1, 3, 600
+#: Pieces before and after a hint that a notice may be wrapped over.
+BEFORE, AFTER = 1, 3
+#: A piece of text: up to the end of its sentence or line, or, in longer ones, to
+#: the last space before this many characters.
+PIECE = r"[^\n]{1,400}?(?:[.;!?](?=\s)|(?=\n)|$)|[^\n]{1,400}(?=\s)|[^\n]{1,400}"
 
 
 def _terms(text: Column) -> Column:
@@ -76,11 +78,11 @@ def _vectors(texts: DataFrame, key: str, rarity: DataFrame) -> DataFrame:
 
 
 def _passages(lines: Column) -> Column:
-    """Each line with a hint, alone and with the lines around it."""
+    """Each piece of text with a hint, alone and with those around it."""
     def around(i: Column) -> Column:
         runs = [(b, F.array_join(F.slice(lines, F.greatest(i - b, F.lit(0)) + 1, F.lit(b + a + 1)), "\n"))
                 for b in range(BEFORE + 1) for a in range(AFTER + 1) if a or b]
-        return F.array(F.get(lines, i), *[F.when((i >= b) & (F.length(run) <= LONGEST), run) for b, run in runs])
+        return F.array(F.get(lines, i), *[F.when(i >= b, run) for b, run in runs])
 
     hints = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(HINT), i)), lambda i: i.isNotNull())
     return F.array_distinct(F.array_compact(F.flatten(F.transform(hints, around))))
@@ -114,7 +116,7 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] | None = No
     or null without a licence. A directory's licence comes from its licence
     files, of several the one with the higher cosine. Null texts and paths
     without slashes are allowed; rows without a path are left out."""
-    lines = files.where("path is not null").select("path", F.explode(let(F.split("text", "\n"), _passages)).alias("text"))
+    lines = files.where("path is not null").select("path", F.explode(let(F.regexp_extract_all("text", F.lit(PIECE), F.lit(0)), _passages)).alias("text"))
     nearest = F.min(F.struct((F.col("licence") == "proprietary").alias("reserved"), (-F.col("cosine")).alias("distance"), "licence")).alias("best")
     own = lines.join(classify(lines, templates), "text").groupBy("path").agg(nearest)
     name = F.regexp_extract("path", r"([^/]*)$", 1)

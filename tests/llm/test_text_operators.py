@@ -295,6 +295,17 @@ def test_licence_texts_are_known_when_wrapped_over_lines(spark):
                      "gpl/COPYING": "GPL-3.0", "gpl.c": "GPL-3.0"}
 
 
+def test_licences_are_found_within_long_lines(spark):
+    """Notices in one long line, wrapped over two, and without any punctuation."""
+    rnd = random.Random(5)
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    files = [("one", f"{words(rnd, 300)}. {grant}. {words(rnd, 300)}."),
+             ("two", f"{words(rnd, 200)}. {grant[:40]}\n{grant[40:]}. {words(rnd, 200)}"),
+             ("none", f"{words(rnd, 2000)}"), ("spaceless", "x" * 100_000 + "\nLicensed under CC BY 4.0\n" + "y" * 5000)]
+    found = {r.path: r.licence for r in licenses.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"one": "MIT", "two": "MIT", "none": None, "spaceless": "CC-BY-4.0"}
+
+
 def test_archives_read_back_and_broken_ones_are_refused(spark):
     from quarry.session import fresh_dir
 

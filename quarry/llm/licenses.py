@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.line_chunks import let
+from quarry.session import fresh_dir
+from quarry.sources.tables import write_new_parquet
 
 #: SPDX identifiers with what notices usually say, and how licence files begin.
 TEMPLATES = [
@@ -117,6 +119,7 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] | None = No
     files, of several the one with the higher cosine. Null texts and paths
     without slashes are allowed; rows without a path are left out."""
     lines = files.where("path is not null").select("path", F.explode(let(F.regexp_extract_all("text", F.lit(PIECE), F.lit(0)), _passages)).alias("text"))
+    lines = write_new_parquet(lines, fresh_dir(files.sparkSession, "passages"))
     nearest = F.min(F.struct((F.col("licence") == "proprietary").alias("reserved"), (-F.col("cosine")).alias("distance"), "licence")).alias("best")
     own = lines.join(classify(lines, templates), "text").groupBy("path").agg(nearest)
     name = F.regexp_extract("path", r"([^/]*)$", 1)

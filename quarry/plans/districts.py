@@ -4,17 +4,17 @@ Places are points on a sphere in a grid of cubes, so the 180th meridian and
 the poles are no borders. A cube is so small that all its places are
 neighbours.
 
-Scale notes: deposits at one place are one point, and a cube links its points
-to one of them instead of to each other. Whether two cubes are linked is first
-seen from one point of each of their small parts, of which a cube has a
-limited number. Only pairs of parts that may hold the one missing link between
-two cubes are compared point by point.
+Scale notes: of each cube one row is compared with those around it, and the
+groups are found among cubes, whose number the sphere limits. Cubes meet in
+blocks, so a cube is sent to at most eight blocks instead of to every cube
+around it. Most cubes are then in one group with all their neighbours. Where
+they aren't, one point of each small part of a cube is compared, and only
+pairs of parts that may hold the one missing link are compared point by point.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,10 @@ from quarry.session import fresh_dir
 from quarry.sources.tables import write_new_parquet
 
 EARTH_KM = 6371.0
-#: A cube has this many parts along each side.
-PARTS = 8
+#: A cube has this many parts along each side, a block this many cubes.
+PARTS, BLOCK = 8, 6
+#: Places of cubes further apart than this, counted in cubes, are no neighbours.
+AROUND = 2
 AXES = ("x", "y", "z")
 
 
@@ -35,39 +37,53 @@ def _distance(a: str, b: str) -> Column:
     return F.sqrt(sum(((F.col(f"{a}.{c}") - F.col(f"{b}.{c}")) ** 2 for c in AXES), F.lit(0.0)))
 
 
+def _gap(a: str, b: str, side: float) -> Column:
+    """The least distance between points of two boxes of a grid."""
+    return F.sqrt(sum((F.pow(F.greatest(F.abs(F.col(f"{a}.{c}") - F.col(f"{b}.{c}")) - 1, F.lit(0)) * side, F.lit(2.0)) for c in AXES), F.lit(0.0)))
+
+
 def _points(deposits: DataFrame, side: float) -> DataFrame:
-    """(dep_id, place, at, part, cube) of every deposit with a place: ``place``
-    is the smallest dep_id there, ``at`` a point in kilometres."""
+    """(dep_id, at, part, cube) of every deposit with a place; ``at`` is a
+    point in kilometres."""
     valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     spots = deposits.filter(valid & F.col("dep_id").isNotNull()).groupBy("dep_id").agg(F.min(F.struct("latitude", "longitude")).alias("spot"))
     lat, lon = F.radians("spot.latitude"), F.radians("spot.longitude")
     at = F.struct((EARTH_KM * F.cos(lat) * F.cos(lon)).alias("x"), (EARTH_KM * F.cos(lat) * F.sin(lon)).alias("y"), (EARTH_KM * F.sin(lat)).alias("z"))
     part = F.struct(*[F.floor(F.col(f"at.{c}") / (side / PARTS)).alias(c) for c in AXES])
     cube = F.struct(*[F.floor(F.col(f"part.{c}") / PARTS).alias(c) for c in AXES])
-    first = spots.groupBy("spot").agg(F.min("dep_id").alias("place"))
-    return spots.join(first, "spot").select("dep_id", "place", at.alias("at")).withColumn("part", part).withColumn("cube", cube)
+    return spots.select("dep_id", at.alias("at")).withColumn("part", part).withColumn("cube", cube)
+
+
+def _cubes_around(cubes: DataFrame) -> DataFrame:
+    """Each two cubes of ``cubes`` (name, cube and more) that are near each
+    other once, as ``a`` and ``b``."""
+    def block(*steps: int) -> Column:
+        return F.struct(*[F.floor((F.col(f"cube.{c}") + step) / BLOCK).alias(c) for c, step in zip(AXES, steps)])
+
+    row, ends = F.struct(*cubes.columns), (-AROUND, AROUND)
+    blocks = F.array_distinct(F.array(*[block(x, y, z) for x in ends for y in ends for z in ends]))
+    near = [F.abs(F.col(f"a.cube.{c}") - F.col(f"b.cube.{c}")) <= AROUND for c in AXES]
+    return cubes.select(row.alias("a"), F.explode(blocks).alias("block")).join(cubes.select(row.alias("b"), block(0, 0, 0).alias("block")), "block") \
+        .filter((F.col("a.name") < F.col("b.name")) & near[0] & near[1] & near[2]).select("a", "b")
 
 
-def _close_cubes(points: DataFrame, side: float, chord: float) -> DataFrame:
-    """(a, b) of cubes linked by at least one pair of points, each named by its smallest place."""
+def _missing_links(points: DataFrame, cubes: DataFrame, side: float, chord: float) -> DataFrame:
+    """(a, b) of groups of cubes that a pair of points links, other than the
+    points by which ``cubes`` were compared."""
     spark = points.sparkSession
-    names = points.groupBy("cube").agg(F.min("place").alias("name"))
-    parts = points.groupBy("cube", "part").agg(F.min(F.struct("place", "at")).alias("one")).join(names, "cube") \
-        .select("cube", "part", "name", F.col("one.at").alias("at"))
-    steps = [s for s in product(range(-2, 3), repeat=3) if s > (0, 0, 0)]
-    around = F.array(*[F.struct(*[(F.col(f"cube.{c}") + d).alias(c) for c, d in zip(AXES, step)]) for step in steps])
-    left = parts.select(F.explode(around).alias("cube"), F.struct("name", "part", "at").alias("a"))
-    gap = F.sqrt(sum((F.pow(F.greatest(F.abs(F.col(f"a.part.{c}") - F.col(f"b.part.{c}")) - 1, F.lit(0)) * (side / PARTS), F.lit(2.0))
-                      for c in AXES), F.lit(0.0)))
+    apart = (F.col("a.district") != F.col("b.district")) & (F.col("a.more") | F.col("b.more"))
+    pairs = write_new_parquet(
+        _cubes_around(cubes.select("name", "cube", "district", "more")).filter(apart & (_gap("a.cube", "b.cube", side) <= chord))
+        .select(F.col("a.cube").alias("cube_a"), F.col("b.cube").alias("cube_b"), F.col("a.district").alias("a"), F.col("b.district").alias("b")),
+        fresh_dir(spark, "cubes_apart"))
+    parts = points.groupBy("cube", "part").agg(F.min("at").alias("at"))
     close = write_new_parquet(
-        left.join(parts.select("cube", F.struct("name", "part", "at").alias("b")), "cube").filter(gap <= chord)
-        .select(F.col("a.name").alias("a"), F.col("b.name").alias("b"), F.col("a.part").alias("part_a"), F.col("b.part").alias("part_b"),
-                (_distance("a.at", "b.at") <= chord).alias("linked")), fresh_dir(spark, "close_cubes"))
+        pairs.join(parts.toDF("cube_a", "part_a", "one"), "cube_a").join(parts.toDF("cube_b", "part_b", "other"), "cube_b")
+        .filter(_gap("part_a", "part_b", side / PARTS) <= chord)
+        .select("a", "b", "part_a", "part_b", (_distance("one", "other") <= chord).alias("linked")), fresh_dir(spark, "close_parts"))
     linked = close.filter("linked").select("a", "b").distinct()
-    spots = points.select("part", "place", "at").distinct()
-    open_ = close.join(linked, ["a", "b"], "left_anti")
-    last = open_.join(spots.select(F.col("part").alias("part_a"), F.col("at").alias("one")), "part_a") \
-        .join(spots.select(F.col("part").alias("part_b"), F.col("at").alias("other")), "part_b") \
+    spots = points.select("part", "at").distinct()
+    last = close.join(linked, ["a", "b"], "left_anti").join(spots.toDF("part_a", "one"), "part_a").join(spots.toDF("part_b", "other"), "part_b") \
         .filter(_distance("one", "other") <= chord).select("a", "b").distinct()
     return linked.union(last)
 
@@ -79,13 +95,22 @@ def mining_districts(deposits: DataFrame, reach_km: float = 25.0) -> DataFrame:
     smallest dep_id."""
     chord = 2 * EARTH_KM * math.sin(min(reach_km / (2 * EARTH_KM), math.pi / 2))
     side = chord / math.sqrt(3)
-    points = write_new_parquet(_points(deposits, side), fresh_dir(deposits.sparkSession, "places"))
-    inside = points.join(points.groupBy("cube").agg(F.min("place").alias("name")), "cube").select("place", "name").distinct()
-    links = inside.toDF("a", "b").union(_close_cubes(points, side, chord))
-    groups = connected_components(links).select(F.col("id").alias("place"), "component")
-    named = points.join(groups, "place", "left").select("dep_id", F.coalesce("component", "place").alias("district_id"))
-    return named.join(named.groupBy("district_id").agg(F.count(F.lit(1)).alias("deposit_count")), "district_id") \
-        .select("dep_id", "district_id", "deposit_count")
+    spark = deposits.sparkSession
+    points = write_new_parquet(_points(deposits, side), fresh_dir(spark, "places"))
+    cubes = write_new_parquet(
+        points.groupBy("cube").agg(F.min("dep_id").alias("name"), F.min("at").alias("at"), (F.min("at") != F.max("at")).alias("more"),
+                                   F.count(F.lit(1)).alias("n")),
+        fresh_dir(spark, "cubes"))
+    links = write_new_parquet(
+        _cubes_around(cubes.select("name", "cube", "at")).filter(_distance("a.at", "b.at") <= chord)
+        .select(F.col("a.name").alias("a"), F.col("b.name").alias("b")), fresh_dir(spark, "cube_links"))
+    cubes = write_new_parquet(
+        cubes.join(connected_components(links).toDF("name", "component"), "name", "left").withColumn("district", F.coalesce("component", "name")).drop("component"),
+        fresh_dir(spark, "grouped_cubes"))
+    merged = connected_components(_missing_links(points, cubes, side, chord)).toDF("district", "component")
+    named = cubes.join(merged, "district", "left").select("cube", "n", F.coalesce("component", "district").alias("district_id"))
+    sizes = named.groupBy("district_id").agg(F.sum("n").alias("deposit_count"))
+    return points.select("dep_id", "cube").join(named.join(sizes, "district_id"), "cube").select("dep_id", "district_id", "deposit_count")
 
 
 def mining_districts_job(spark: SparkSession, root: str) -> DataFrame:

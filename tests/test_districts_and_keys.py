@@ -57,6 +57,15 @@ def test_districts_of_given_deposits(spark, data_dir):
     assert {r.dep_id: r.district_id for r in found} == grouped({i: (a, b) for i, a, b in rows}, 25)
 
 
+def test_groups_are_found_among_cubes_not_deposits(spark, monkeypatch):
+    linked = []
+    whole = districts.connected_components
+    monkeypatch.setattr(districts, "connected_components", lambda links: linked.append(links.count()) or whole(links))
+    close = spark.range(3000).selectExpr("id AS dep_id", "45 + (id % 50) / 500 AS latitude", "7 + (id DIV 50) / 500 AS longitude")
+    assert {r.district_id for r in districts.mining_districts(close).collect()} == {0}
+    assert sum(linked) < 100
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
 def test_keys_equal_a_trial_of_all_sets(spark, data_dir, tables):
     root, expected = os.path.join(data_dir, tables), set()

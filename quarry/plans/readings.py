@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quarry.functions.parsing import (
     decimal_number, season_of, tenths_f_to_celsius, whole_number,
 )
+from quarry.operators.dealing import distinct_in_shares
 from quarry.session import fresh_dir
 from quarry.sources.csv import merge_csv_parts, read_csv_inferred, write_delimited
 from quarry.sources.tables import read_table, replace_table, store_table, write_new_parquet
@@ -174,9 +175,10 @@ def step_deltas(loaded: DataFrame) -> DataFrame:
     )
     # The last reading of each (station, month), taken from the window's own
     # numbering: the aggregate reuses the window's partitioning, and both
-    # branches share one exchange, so the readings are scanned once.
+    # branches share one exchange, so the readings are scanned once. They only
+    # do while both need the same columns, hence the copies here.
     last = seq.groupBy("station", "month").agg(
-        F.max_by(F.struct(F.col("day").alias("d"), F.col("hour").alias("h"), F.col("celsius").alias("c")),
+        F.max_by(F.struct(F.col("day").alias("d"), F.col("hour").alias("h"), F.col("celsius").alias("c"), F.col("copies").alias("n")),
                  "_rn").alias("_last"))
     wm = Window.partitionBy("station").orderBy("month")
     boundary = last.select(
@@ -392,8 +394,8 @@ def restated_readings(loaded: DataFrame) -> DataFrame:
     """Station hours reported with more than one distinct Celsius value:
     (station, month, day, hour, min_celsius, max_celsius, distinct_values).
     Repeats of the same value are not restatements."""
-    values = loaded.filter(F.col("day").isNotNull() & F.col("hour").isNotNull() & F.col("celsius").isNotNull()) \
-        .select("station", "month", "day", "hour", "celsius").distinct()
+    timed = loaded.filter(F.col("day").isNotNull() & F.col("hour").isNotNull() & F.col("celsius").isNotNull())
+    values = distinct_in_shares(timed.select("station", "month", "day", "hour", "celsius"), "station", "month", "day", "hour")
     return (
         values.groupBy("station", "month", "day", "hour")
         .agg(F.min("celsius").alias("min_celsius"), F.max("celsius").alias("max_celsius"),
@@ -409,9 +411,8 @@ def station_coverage(loaded: DataFrame) -> DataFrame:
 
     Distinct usable hours of a station are bounded by the hours of a year,
     so the per-station window holds at most 8,760 rows whatever the input."""
-    hours = loaded.filter(F.col("celsius").isNotNull()) \
-        .select("station", hour_of_year("month", "day", "hour").alias("h")) \
-        .filter(F.col("h").isNotNull()).distinct()
+    timed = loaded.filter(F.col("celsius").isNotNull()).select("station", hour_of_year("month", "day", "hour").alias("h"))
+    hours = distinct_in_shares(timed.filter(F.col("h").isNotNull()), "station")
     w = Window.partitionBy("station").orderBy("h")
     gaps = hours.withColumn("_gap", F.col("h") - F.lag("h").over(w) - 1)
     return gaps.groupBy("station").agg(
@@ -553,7 +554,7 @@ def readings_daily_range(loaded: DataFrame) -> DataFrame:
     highest, their spread and the number of readings, to find days with implausible swings."""
     days = loaded.filter(F.col("day").isNotNull() & F.col("celsius").isNotNull())
     return (
-        days.select("station", "month", "day", "hour", "celsius").distinct().groupBy("station", "month", "day")
+        distinct_in_shares(days.select("station", "month", "day", "hour", "celsius"), "station", "month", "day").groupBy("station", "month", "day")
         .agg(F.min("celsius").alias("min_celsius"), F.max("celsius").alias("max_celsius"),
              F.count(F.lit(1)).alias("readings"))
         .filter(F.col("readings") > 1)

@@ -71,3 +71,18 @@ def test_step_changes_scan_readings_once(spark, data_dir):
     from quarry.plans.readings import step_change_extremes_job
     plan = _executed_plan(step_change_extremes_job(spark, f"{data_dir}/sf0.01"))
     assert plan.count("FileScan parquet") == 1 or "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["restated_readings", "station_coverage", "readings_daily_range"])
+def test_rows_are_dealt_out_before_they_are_folded(spark, data_dir, name):
+    """A task folds its share of the rows, not all that one stored file holds."""
+    from quarry.plans import readings, series, text, text_index
+    root = f"{data_dir}/sf0.001"
+    if name == "concordance":
+        df = text_index.concordance(text.read_verses(spark, root))
+    elif hasattr(series, name):
+        df = getattr(series, name)(series.parsed_hours(readings.read_raw_readings(spark, root)))
+    else:
+        df = getattr(readings, name)(readings.typed_readings(readings.read_raw_readings(spark, root)))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan[plan.rindex("HashAggregate"):]

@@ -1,7 +1,7 @@
 """Gapless hourly series: one Celsius value per station and hour, bad rows set
 aside, and the sharpest changes from one hour to the next.
 
-Scale notes: readings are reduced to one row per station and hour (in several
+Scale notes: readings are dealt out to tasks and reduced to one row per station and hour (in several
 steps that all combine map-side, so copies and restated hours cost nothing
 later) before anything is ordered. What a station then sends to one task is at
 most the 8,760 hours of a year, per state it was reported in.
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import decimal_number, tenths_f_to_celsius, whole_number
+from quarry.operators.dealing import deal_out, distinct_in_shares
 from quarry.plans.readings import hour_of_year, read_raw_readings
 from quarry.session import fresh_dir, fresh_table_name
 from quarry.sources.tables import create_table_as, write_new_parquet
@@ -47,8 +48,8 @@ def hourly_station_series(parsed: DataFrame) -> DataFrame:
     station's first to its last usable one. A measured hour has the mean of its
     distinct Celsius values; the others lie on the straight line between the
     measured hours around them. The year doesn't wrap around."""
-    hours = _usable(parsed).select("station", "_hour", tenths_f_to_celsius("_temp").alias("celsius")) \
-        .groupBy("station", "_hour").agg(F.expr("avg(DISTINCT celsius)").alias("celsius"))
+    values = distinct_in_shares(_usable(parsed).select("station", "_hour", tenths_f_to_celsius("_temp").alias("celsius")), "station", "_hour")
+    hours = deal_out(values.groupBy("station", "_hour").agg(F.avg("celsius").alias("celsius")), "station")
     following = Window.partitionBy("station").orderBy("_hour")
     pairs = hours.select("station", "_hour", "celsius", F.lead("_hour").over(following).alias("_next_hour"),
                          F.lead("celsius").over(following).alias("_next"))

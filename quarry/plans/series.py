@@ -68,7 +68,8 @@ def largest_hourly_changes(parsed: DataFrame) -> DataFrame:
     the later row's time; the earliest of equal ones. Any usable row is
     compared with any of the hour before. Only the extremes of an hour can
     take part, so those are all that is kept of it."""
-    hours = _usable(parsed).groupBy("station", "state", "_hour").agg(F.min("_temp").alias("low"), F.max("_temp").alias("high"))
+    values = distinct_in_shares(_usable(parsed).select("station", "state", "_hour", "_temp"), "station", "_hour")
+    hours = deal_out(values.groupBy("station", "state", "_hour").agg(F.min("_temp").alias("low"), F.max("_temp").alias("high")), "station")
     before = Window.partitionBy("station").orderBy("_hour").rangeBetween(-1, -1)
     pairs = hours.select("*", F.min("low").over(before).alias("low_before"), F.max("high").over(before).alias("high_before"))
 

@@ -1,7 +1,7 @@
 """An index of the words of keyed lines, and the words that mark each book.
 
-Scale notes: the tokens of a line are counted where the line is read, so the
-most frequent word reaches the shuffle as one row per line. The stored index
+Scale notes: lines are dealt out by number before they are split, so each task
+counts the words of its share of lines, and the counts need no further shuffle. The stored index
 is laid out by ranges of (word group, word, line): a lookup opens the files of
 one group and skips those whose words lie elsewhere, while a word that holds a
 large part of the index is spread over many tasks and files.
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import strip_trailing_cr
 from quarry.functions.text import EDGE_PUNCTUATION, keyed_ref, keyed_text, strip_chars, tokens
+from quarry.operators.dealing import deal_out
 from quarry.plans.text import read_verses
 from quarry.session import fresh_dir
 
@@ -31,7 +32,7 @@ def _labelled_words(lines: DataFrame) -> DataFrame:
 def concordance(lines: DataFrame) -> DataFrame:
     """(word, line_no, label, occurrences): every word with each line that
     holds it and how often it stands there."""
-    return _labelled_words(lines).groupBy("word", "line_no", "label").agg(F.count(F.lit(1)).alias("occurrences")) \
+    return _labelled_words(deal_out(lines, "line_no")).groupBy("word", "line_no", "label").agg(F.count(F.lit(1)).alias("occurrences")) \
         .select("word", "line_no", "label", "occurrences")
 
 

@@ -73,7 +73,7 @@ def test_step_changes_scan_readings_once(spark, data_dir):
     assert plan.count("FileScan parquet") == 1 or "ReusedExchange" in plan
 
 
-@pytest.mark.parametrize("name", ["restated_readings", "hourly_station_series", "largest_hourly_changes", "station_coverage", "readings_daily_range"])
+@pytest.mark.parametrize("name", ["restated_readings", "hourly_station_series", "largest_hourly_changes", "station_coverage", "readings_daily_range", "concordance"])
 def test_rows_are_dealt_out_before_they_are_folded(spark, data_dir, name):
     """A task folds its share of the rows, not all that one stored file holds."""
     from quarry.plans import readings, series, text, text_index

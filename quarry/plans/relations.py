find_foreign_keys counts lists of columns instead of rereading values

Symptom: find_foreign_keys stored every distinct value and read the stored values four times, to find the keys and to match columns.
Evidence: 7.65 million input rows led to 16.99 million rows read, and 387 MB were shuffled, about 90 MB of them only to join the values with a list of some 70 columns.
Fix: Each value is grouped once with the columns that hold it. Equal lists of columns are counted, and keys and references are worked out from these counts, which are all that is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1449 -> 1169 s, shuffle 3.66 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 0.71 GB, longest task 67 -> 54 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 6284 -> 5812 s, shuffle 21.65 -> 15.48 GB, spill 0.00 -> 0.00 GB, read 23.29 -> 4.25 GB, longest task 110 -> 104 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1693 -> 1390 s, shuffle 3.67 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 0.73 GB, longest task 87 -> 67 s, peak JVM execution memory of a task 252 -> 168 MB.

@@ -5,9 +5,10 @@ of a table apart.
 Scale notes: every table is read once. Values are reduced, where they are
 read, to one row per column and distinct value, of a fixed width whatever the
 text. A value then meets only the columns that hold it, so no group is larger
-than the number of columns, and the number of pairs of columns compared does
-not matter. Sets of columns are tried as keys by sketches of their distinct
-values, which move no rows; only those that may be keys are counted exactly.
+than the number of columns. Most values are held by the same few lists of
+columns; these are counted, and only they are compared. Sets of columns are
+tried as keys by sketches of their distinct values, which move no rows; only
+those that may be keys are counted exactly.
 """
 
 from __future__ import annotations
@@ -47,6 +48,15 @@ def column_values(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts).groupBy(*COLUMN, "kind", "value").agg((F.min("row") != F.max("row")).alias("repeated"))
 
 
+def _columns_together(values: DataFrame) -> DataFrame:
+    """(columns, found): each list of columns that values stand in, and how
+    many do, not counting null. ``no_key`` marks a column in which they are
+    null or stand in two different rows."""
+    column = F.struct(*COLUMN, (F.col("value").isNull() | F.col("repeated")).alias("no_key"))
+    return values.groupBy("kind", "value").agg(F.sort_array(F.collect_list(column)).alias("columns")) \
+        .groupBy("columns").agg(F.count("value").alias("found"))
+
+
 def find_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, key_table, key_column, distinct_values,
     found_values, coverage) for every column that shares a value with a key
@@ -54,14 +64,14 @@ def find_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     and no value in two different rows; exact copies of a row count as one. A
     coverage of 1 means that no reference is broken."""
     first = next(iter(tables.values()))
-    values = write_new_parquet(column_values(tables), fresh_dir(first.sparkSession, "column_values"))
-    columns = values.groupBy(*COLUMN).agg(F.count("value").alias("distinct_values"),
-                                          F.max(F.col("value").isNull() | F.col("repeated")).alias("no_key"))
-    keys = values.join(columns.filter(~F.col("no_key")).select(*COLUMN), COLUMN) \
-        .select(F.col("table_name").alias("key_table"), F.col("column_name").alias("key_column"), "kind", "value")
+    together = write_new_parquet(_columns_together(column_values(tables)), fresh_dir(first.sparkSession, "columns_together"))
+    columns = together.select("found", F.inline("columns")).groupBy(*COLUMN) \
+        .agg(F.sum("found").alias("distinct_values"), F.max("no_key").alias("no_key"))
+    keys = columns.filter(~F.col("no_key")).select(F.col("table_name").alias("key_table"), F.col("column_name").alias("key_column"))
     other = (F.col("table_name") != F.col("key_table")) | (F.col("column_name") != F.col("key_column"))
-    found = values.join(keys, ["kind", "value"]).filter(other).groupBy(*COLUMN, "key_table", "key_column") \
-        .agg(F.count(F.lit(1)).alias("found_values"))
+    found = together.select("found", "columns", F.inline("columns").alias("key_table", "key_column", "_")) \
+        .join(keys, ["key_table", "key_column"]).select("found", "key_table", "key_column", F.inline("columns")).filter(other) \
+        .groupBy(*COLUMN, "key_table", "key_column").agg(F.sum("found").alias("found_values"))
     return found.join(columns, COLUMN).select(*COLUMN, "key_table", "key_column", "distinct_values", "found_values",
                                               (F.col("found_values") / F.col("distinct_values")).alias("coverage"))
 

@@ -48,6 +48,22 @@ def test_nulls_and_dates_are_no_keys(spark):
                      ("b", "n", "a", "id", 1, 1, 1.0)}
 
 
+def test_values_are_counted_by_the_columns_that_hold_them(spark, monkeypatch):
+    stored, write = [], relations.write_new_parquet
+    monkeypatch.setattr(relations, "write_new_parquet", lambda df, path: stored.append(write(df, path)) or stored[-1])
+    found = relations.find_foreign_keys({"a": spark.range(1000).toDF("id"), "b": spark.range(900, 1500).toDF("a_id")}).collect()
+    assert {tuple(r)[:6] for r in found} == {("a", "id", "b", "a_id", 1000, 100), ("b", "a_id", "a", "id", 600, 100)}
+    assert [s.count() for s in stored] == [3]
+
+
+def test_relations_of_odd_rows(spark):
+    tables = {"ids": spark.createDataFrame([(1, "x"), (2, "x"), (2, "x"), (3, None)], "id int, name string"),
+              "refs": spark.createDataFrame([(1, None, "X"), (1, None, "x"), (None, None, ""), (9, None, "x")], "id long, gone long, name string"),
+              "empty": spark.createDataFrame([], "id long, name string")}
+    assert [tuple(r) for r in relations.find_foreign_keys(tables).collect()] == [("refs", "id", "ids", "id", 2, 1, 0.5)]
+    assert relations.find_foreign_keys({"empty": tables["empty"]}).count() == 0
+
+
 def test_estimates_know_warm_stations(spark):
     rows = [(f"s{s}", None if s % 3 else "x", m, d, h, float(10 * m + h + (s - 5) * (3 if d % 2 else 2)))
             for s in range(10) for m in (1, 2) for d in range(1, 8) for h in (0, 12)]

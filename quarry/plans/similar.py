similar_movies pairs movies without wide rows of fan marks

Symptom: similar_movies spilled to disk: 566 MB over 3.18 million ratings in six tasks with 3 GB, an input of 33 MB.
Evidence: Each rating carried 256 bytes of marks of the movie's other fans into a sort. They compress so well that Spark merged them into few, large tasks; one held 327 MB with 1.06 million ratings.
Fix: Movies with several fans in common also meet if the most active fan of each is left out, so only the other fans' movies are paired and no marks are needed. Pairs with one fan in common are kept only if they can be among the best. Pairs are shuffled once for counting and for the check of the fan left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1099 -> 553 s, shuffle 3.06 -> 2.23 GB, spill 0.58 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 44 -> 9 s, peak JVM execution memory of a task 1845 -> 245 MB; at 6 GB of input CPU 3977 -> 2184 s, shuffle 20.45 -> 13.38 GB, spill 5.03 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 1380 -> 814 MB.

@@ -4,62 +4,61 @@ Scale notes: ratings are first folded into one row per fan and movie. Two
 movies meet at each fan of both, and nearly all that meet do so at one very
 active fan only. Such a pair can only be among the best if the other movie is
 one of those with the fewest fans among that fan's movies; so few are kept of
-each fan. All pairs with more fans in common are counted. They are told from
-the others where they meet, by marks of the movies' other fans, so that the
-others are never shuffled.
+each fan. Movies with more fans in common still meet if the most active fan
+of each is left out, so only the other fans' movies are paired. Thus a fan of
+very many movies, who is the most active one of nearly all, pairs few of them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.plans.ratings import read_ratings
 
 LEAST_STARS = 4
-#: The fans of a movie are marked in so many numbers of 64 bits.
-MARKS = 32
 
 
-def _with_marks(fans: DataFrame) -> DataFrame:
+def _with_most_active(fans: DataFrame) -> DataFrame:
     """``fans`` (movie_id, reviewer_id) with the number of the movie's
-    ``fans`` and a bit for each *other* fan of it in ``marks_0`` and so on.
-    Different fans can have the same bit, so movies without a common bit have
-    no other fan in common, while those with one may have."""
-    bit = F.pmod(F.xxhash64("reviewer_id"), F.lit(64 * MARKS)).cast("int")
-    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit") % 64)
-    of = [F.floor(F.col("bit") / 64) == i for i in range(MARKS)]
-    marked = fans.withColumn("bit", bit)
-    movies = marked.groupBy("movie_id", "bit").agg(F.count(F.lit(1)).alias("n")).groupBy("movie_id").agg(
-        F.sum("n").alias("fans"),
-        *[F.coalesce(F.bit_or(F.when(of[i], mark)), F.lit(0)).alias(f"any_{i}") for i in range(MARKS)],
-        *[F.coalesce(F.bit_or(F.when(of[i] & (F.col("n") > 1), mark)), F.lit(0)).alias(f"more_{i}") for i in range(MARKS)])
-
-    def others(i: int) -> Column:
-        alone = of[i] & (F.col(f"more_{i}").bitwiseAND(mark) == 0)
-        return F.when(alone, F.col(f"any_{i}").bitwiseXOR(mark)).otherwise(F.col(f"any_{i}"))
-
-    return marked.join(movies, "movie_id").select("movie_id", "reviewer_id", "fans", *[others(i).alias(f"marks_{i}") for i in range(MARKS)])
+    ``fans`` and the most active of them, ``top``: movies and reviewer_id."""
+    active = fans.join(fans.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("movies")), "reviewer_id", "left")
+    movies = active.groupBy("movie_id").agg(F.count(F.lit(1)).alias("fans"), F.max(F.struct("movies", "reviewer_id")).alias("top"))
+    return fans.join(movies, "movie_id")
 
 
 def _pairs_to_compare(fans: DataFrame, k: int) -> DataFrame:
-    """(movie_id, similar_id, shared_fans), movie_id being the smaller: every
-    pair with several fans in common, and of those with one in common all that
-    can be among the ``k`` most similar of either movie."""
-    marked = _with_marks(fans)
-    one, other = marked.alias("one"), marked.alias("other")
-    common = reduce(Column.__or__, [F.col(f"one.marks_{i}").bitwiseAND(F.col(f"other.marks_{i}")) != 0 for i in range(MARKS)])
-    several = one.join(other, (F.col("one.reviewer_id") == F.col("other.reviewer_id")) & (F.col("one.movie_id") < F.col("other.movie_id")) & common) \
-        .select("one.movie_id", F.col("other.movie_id").alias("similar_id"), F.lit(1).alias("met"))
+    """(movie_id, similar_id, shared_fans, all_fans), each two movies once:
+    every pair with several fans in common, and of those with one in common
+    all that can be among the ``k`` most similar of either movie. ``all_fans``
+    is the sum of both movies' fans."""
+    each = _with_most_active(fans)
     # one more than k, as the movie itself can be among them
     fewest = Window.partitionBy("reviewer_id").orderBy("fans", "movie_id")
-    small = marked.select("reviewer_id", "movie_id", "fans").withColumn("n", F.row_number().over(fewest)).filter(F.col("n") <= k + 1) \
-        .select("reviewer_id", F.col("movie_id").alias("small_id"))
-    single = fans.join(small, "reviewer_id").filter("movie_id <> small_id") \
-        .select(F.least("movie_id", "small_id"), F.greatest("movie_id", "small_id"), F.lit(0))
-    return several.union(single).groupBy("movie_id", "similar_id").agg(F.greatest(F.sum("met"), F.lit(1)).alias("shared_fans"))
+    small = each.withColumn("n", F.row_number().over(fewest)).filter(F.col("n") <= k + 1)
+    # a fan with so many small movies has k for each other movie; larger ones with one fan in common are less similar
+    enough = fans.join(small.filter(F.col("n") == k + 1).select("reviewer_id", F.col("fans").alias("enough")), "reviewer_id") \
+        .groupBy("movie_id").agg(F.min("enough").alias("enough"))
+    others = each.filter("reviewer_id <> top.reviewer_id")
+
+    def meetings(one: DataFrame, other: DataFrame, which: str, met: int) -> DataFrame:
+        """Pairs at a fan of both; first the movie whose most active fan is less active."""
+        sides = [F.struct(f"{side}.top", f"{side}.movie_id") for side in ("one", "other")]
+        first, second = F.least(*sides), F.greatest(*sides)
+        return one.alias("one").join(other.alias("other"), "reviewer_id").filter(which) \
+            .select(first["movie_id"].alias("movie_id"), second["movie_id"].alias("similar_id"), first["top"]["reviewer_id"].alias("top_fan"),
+                    (F.col("one.fans") + F.col("other.fans")).alias("all_fans"), F.lit(met).alias("met"))
+
+    several = meetings(others, others, "one.movie_id < other.movie_id", 1)
+    single = meetings(each.join(enough, "movie_id", "left"), small, "one.movie_id <> other.movie_id AND (enough IS NULL OR other.fans <= enough)", 0)
+    # dealt out once, for the sums and for the join; few pairs meet twice where they arise
+    pairs = several.union(single).repartition("similar_id", "top_fan").groupBy("similar_id", "top_fan", "movie_id") \
+        .agg(F.sum("met").alias("met"), F.max("all_fans").alias("all_fans"), (F.min("met") == 0).alias("single"))
+    # of the fans left out, only the first movie's can be one of both
+    left_out = fans.select(F.col("movie_id").alias("similar_id"), F.col("reviewer_id").alias("top_fan"), F.lit(1).alias("left_out"))
+    shared = F.when(F.col("met") == 0, 1).otherwise(F.col("met") + F.coalesce("left_out", F.lit(0)))
+    return pairs.join(left_out, ["similar_id", "top_fan"], "left").withColumn("shared_fans", shared).filter("shared_fans > 1 OR single") \
+        .select("movie_id", "similar_id", "shared_fans", "all_fans")
 
 
 def similar_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -68,11 +67,9 @@ def similar_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
     both among the fans of either. A fan gave four stars or more at least once.
     Equal similarities are ordered by similar_id; movies without a fan in
     common with any other have no rows."""
-    fans = ratings.filter(F.col("stars") >= LEAST_STARS).select("movie_id", "reviewer_id").distinct()
-    counts = fans.groupBy("movie_id").agg(F.count(F.lit(1)).alias("fans"))
+    fans = ratings.filter((F.col("stars") >= LEAST_STARS) & F.col("movie_id").isNotNull()).select("movie_id", "reviewer_id").distinct()
     # each two movies once; their similarity is the same both ways
-    pairs = _pairs_to_compare(fans, k).join(counts, "movie_id").join(counts.toDF("similar_id", "other_fans"), "similar_id") \
-        .withColumn("similarity", F.col("shared_fans") / (F.col("fans") + F.col("other_fans") - F.col("shared_fans")))
+    pairs = _pairs_to_compare(fans, k).withColumn("similarity", F.col("shared_fans") / (F.col("all_fans") - F.col("shared_fans")))
     both = pairs.select(F.inline(F.array(*[
         F.struct(F.col(a).alias("movie_id"), F.col(b).alias("similar_id"), "shared_fans", "similarity")
         for a, b in (("movie_id", "similar_id"), ("similar_id", "movie_id"))])))

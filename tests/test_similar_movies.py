@@ -33,3 +33,16 @@ def test_similar_movies_equal_a_comparison_of_all_pairs(spark):
 def test_a_very_active_fan_does_not_pair_all_movies(spark):
     fans = spark.createDataFrame([(m, r) for m in range(400) for r in (-1, m)], "movie_id long, reviewer_id long")
     assert similar._pairs_to_compare(fans, 10).count() < 400 * 399 / 2 / 5
+
+
+def test_a_very_active_fan_does_not_pair_movies_with_many_fans(spark):
+    fans = spark.range(300 * 100).selectExpr("id % 300 AS movie_id", "id AS reviewer_id").union(spark.range(300).selectExpr("id", "-1L"))
+    assert similar._pairs_to_compare(fans, 10).count() < 300 * 299 / 2 / 5
+
+
+def test_ratings_without_reviewer_or_movie(spark):
+    rows = [(1, 1, 4.0), (1, 2, 5.0), (1, None, 4.0), (1, None, 5.0), (2, 1, 4.0), (2, 1, 4.0), (2, 2, 4.0), (3, None, 4.0), (None, 1, 4.0), (None, 2, 4.0),
+            (4, 1, None)]
+    found = similar.similar_movies(spark.createDataFrame(rows, RATINGS)).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 2, 2, 2 / 3), (2, 1, 1, 2, 2 / 3)}
+    assert similar.similar_movies(spark.createDataFrame([], RATINGS)).count() == 0

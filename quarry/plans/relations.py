propose_primary_keys reads tables about half as often

Symptom: propose_primary_keys read its tables 4.2 times on average, even if one column is a key.
Evidence: 7.65 million input rows led to 31.99 million rows read, 316 MB shuffled and 127 exchanges.
Fix: One reading now finds the columns with nulls, those that may be keys alone and about how many rows there are; a second one confirms such a key. Keys are confirmed by looking for two different rows that agree, so rows need not be counted first, and sets already known are not tried again. As the number of rows is an estimate too, sets down to 85 % of it are checked exactly, not 90 %. Values are hashed in compiled code before they are sketched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 726 -> 515 s, shuffle 3.12 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.48 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 101 MB; at 6 GB of input CPU 2402 -> 1436 s, shuffle 17.91 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 21.28 -> 8.74 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 617 -> 522 s, shuffle 2.62 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.54 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -8,7 +8,7 @@ text. A value then meets only the columns that hold it, so no group is larger
 than the number of columns. Most values are held by the same few lists of
 columns; these are counted, and only they are compared. Sets of columns are
 tried as keys by sketches of their distinct values, which move no rows; only
-those that may be keys are counted exactly.
+those that may be keys are checked exactly.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from itertools import combinations, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StringType
 
@@ -27,9 +27,9 @@ from quarry.sources.tables import read_table, write_new_parquet
 
 KINDS = {StringType: "text", ByteType: "number", ShortType: "number", IntegerType: "number", LongType: "number"}
 COLUMN = ["table_name", "column_name"]
-# Sketches of 2**12 buckets are off by under two parts in a hundred as a rule; five times that counts as a no.
+# Sketches of 2**12 buckets are off by under two parts in a hundred as a rule. Two are compared; seven times that counts as a no.
 SKETCH_BUCKETS = 12
-LEAST_SHARE = 0.9
+LEAST_SHARE = 0.85
 SETS_AT_ONCE = 100
 
 
@@ -82,16 +82,35 @@ def _identity(columns: Iterable[str]) -> Column:
     return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit("second"), *parts).alias("b"))
 
 
-def _keys_among(df: DataFrame, sets: Iterable[tuple[str, ...]], rows: int) -> list[tuple[str, ...]]:
-    """Those of ``sets`` of columns that have ``rows`` distinct combinations of values."""
+def _about_distinct(df: DataFrame, sets: list[tuple[str, ...]], *more: Column) -> Row:
+    """Estimates of the distinct combinations of values in each of ``sets``,
+    and ``more`` flags, each true if it is for any row."""
+    # hashed first: sketches don't compile what they are given
+    hashed = df.select(*[_identity(s)["a"].alias(f"set_{i}") for i, s in enumerate(sets)], *[c.alias(f"flag_{i}") for i, c in enumerate(more)])
+    return hashed.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(f"set_{i}", SKETCH_BUCKETS)) for i in range(len(sets))],
+                      *[F.max(f"flag_{i}") for i in range(len(more))]).first()
+
+
+def _telling_apart(df: DataFrame, sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """Those of ``sets`` of columns in which no two different rows agree."""
+    if not sets:
+        return []
+    each = df.select(_identity(df.columns)["a"].alias("row"), F.posexplode(F.array(*[_identity(s) for s in sets])).alias("i", "values"))
+    repeated = each.groupBy("i", "values.a", "values.b").agg(F.min("row").alias("one"), F.max("row").alias("other")).filter("one <> other")
+    no_keys = {r.i for r in repeated.select("i").distinct().collect()}
+    return [s for i, s in enumerate(sets) if i not in no_keys]
+
+
+def _likely_keys(df: DataFrame, sets: list[tuple[str, ...]], least: float) -> list[tuple[str, ...]]:
+    """Those of ``sets`` with about ``least`` combinations of values or more."""
+    return [s for s, n in zip(sets, _about_distinct(df, sets)) if n >= least]
+
+
+def _keys_among(df: DataFrame, sets: Iterable[tuple[str, ...]], least: float) -> list[tuple[str, ...]]:
+    """Those of ``sets`` that tell all rows apart; likely ones are picked first if there are several."""
     found, left = [], iter(sets)
     while some := list(islice(left, SETS_AT_ONCE)):
-        about = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_identity(s)["a"], SKETCH_BUCKETS)) for s in some]).first()
-        some = [s for s, n in zip(some, about) if n >= rows * LEAST_SHARE]
-        if some:
-            each = df.select(F.posexplode(F.array(*[_identity(s) for s in some])).alias("i", "values")).distinct()
-            exact = {r.i: r.n for r in each.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
-            found += [s for i, s in enumerate(some) if exact.get(i) == rows]
+        found += _telling_apart(df, _likely_keys(df, some, least) if len(some) > 1 else some)
     return found
 
 
@@ -99,22 +118,30 @@ def smallest_keys(df: DataFrame) -> list[tuple[str, ...]]:
     """The smallest sets of columns without nulls that no two different rows
     agree in. Exact copies of a row count as one.
 
-    A column without which the others are no key belongs to every key. Often
-    those columns are a key already, and then it is the only smallest one."""
-    known = df.agg(*[F.count(F.when(F.col(f"`{c}`").isNull(), 1)) for c in df.columns]).first()
-    columns = tuple(sorted(c for c, nulls in zip(df.columns, known) if not nulls))
-    rows = df.select(_identity(df.columns)).distinct().count()
-    if not rows or not columns or not _keys_among(df, [columns], rows):
+    One reading tells which columns have nulls and which may be keys alone. If
+    none is, a column without which the others are no key belongs to every
+    key. Often those columns are a key already, and then it is the only
+    smallest one."""
+    names = sorted(df.columns)
+    rows, *about = _about_distinct(df, [tuple(names), *[(c,) for c in names]], *[F.col(f"`{c}`").isNull() for c in names])
+    least, distinct, nulls = rows * LEAST_SHARE, about[:len(names)], about[len(names):]
+    columns = tuple(c for c, null in zip(names, nulls) if not null)
+    if not least or not columns:
+        return []
+    if found := _telling_apart(df, [(c,) for c, n in zip(names, distinct) if c in columns and n >= least]):
+        return found
+    # without nulls, all columns tell different rows apart
+    if len(columns) == 1 or len(columns) < len(names) and not _telling_apart(df, _likely_keys(df, [columns], least)):
         return []
     without = {c: tuple(o for o in columns if o != c) for c in columns}
-    still_keys = set(_keys_among(df, [others for others in without.values() if others], rows))
-    spare = {c for c, others in without.items() if others in still_keys}
+    still_keys = _keys_among(df, without.values(), least) if len(columns) > 2 else []
+    spare = [c for c, others in without.items() if others in still_keys]
     needed = [c for c in columns if c not in spare]
-    for more in range(len(spare) + 1):
-        sets = (tuple(sorted([*needed, *extra])) for extra in combinations(sorted(spare), more))
-        if found := _keys_among(df, (s for s in sets if s), rows):
+    for size in range(max(2, len(needed)), len(columns) - 1):
+        sets = (tuple(sorted([*needed, *extra])) for extra in combinations(spare, size - len(needed)))
+        if found := _keys_among(df, sets, least):
             return found
-    return []
+    return still_keys or [columns]
 
 
 def propose_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:

@@ -6,10 +6,11 @@ from __future__ import annotations
 import math
 import os
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import districts, relations
 from quarry.plans.sizing import DATA_TABLES
@@ -85,3 +86,24 @@ def test_keys_of_tables_without_any(spark):
     assert relations.smallest_keys(one) == [("a",), ("b",)]
     assert relations.smallest_keys(one.limit(0)) == []
     assert relations.smallest_keys(spark.createDataFrame([(1, None), (1, 2)], "a int, b int")) == []
+
+
+def test_keys_of_several_columns(spark):
+    pairs = spark.createDataFrame([(a, b, (a + b) % 3, 7, None) for a, b in product(range(3), repeat=2)] * 2, "a int, b int, c int, d int, e int")
+    assert sorted(relations.smallest_keys(pairs)) == [("a", "b"), ("a", "c"), ("b", "c")]
+    triples = spark.createDataFrame([(a, b, c, (a + b + c) % 2) for a, b, c in product(range(2), repeat=3)], "a int, b int, c int, d int")
+    assert sorted(relations.smallest_keys(triples)) == [*combinations("abcd", 3)]
+    assert relations.smallest_keys(triples.select("a", "b", "c")) == [("a", "b", "c")]
+    assert relations.smallest_keys(triples.select("a", "b", F.when(F.col("c") == 1, 1).alias("c"))) == []
+
+
+def test_a_key_of_one_column_takes_two_readings(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(i):
+        read.add(1)
+        return i
+
+    rows = spark.range(50).select(F.udf(counted, "long")("id").alias("id"), (F.col("id") % 5).alias("a"), (F.col("id") % 7).alias("b"))
+    assert relations.smallest_keys(rows) == [("id",)]
+    assert read.value == 100

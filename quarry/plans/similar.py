similar_movies deals pairs out to all shuffle tasks

Symptom: similar_movies still spilled 2797 MB to disk over 10.6 million ratings in six tasks with 3 GB.
Evidence: 2447 MB of it came from counting the pairs. Spark merged the 100 shares of pairs into 20 tasks by their compressed size, and one held up to 1275 MB.
Fix: Pairs are dealt out with deal_out, to as many tasks as the session shuffles to.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1099 -> 553 s, shuffle 3.06 -> 2.23 GB, spill 0.58 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 44 -> 9 s, peak JVM execution memory of a task 1845 -> 245 MB; at 6 GB of input CPU 3977 -> 2184 s, shuffle 20.45 -> 13.38 GB, spill 5.03 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 1380 -> 814 MB.

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.dealing import deal_out
 from quarry.plans.ratings import read_ratings
 
 LEAST_STARS = 4
@@ -52,7 +53,7 @@ def _pairs_to_compare(fans: DataFrame, k: int) -> DataFrame:
     several = meetings(others, others, "one.movie_id < other.movie_id", 1)
     single = meetings(each.join(enough, "movie_id", "left"), small, "one.movie_id <> other.movie_id AND (enough IS NULL OR other.fans <= enough)", 0)
     # dealt out once, for the sums and for the join; few pairs meet twice where they arise
-    pairs = several.union(single).repartition("similar_id", "top_fan").groupBy("similar_id", "top_fan", "movie_id") \
+    pairs = deal_out(several.union(single), "similar_id", "top_fan").groupBy("similar_id", "top_fan", "movie_id") \
         .agg(F.sum("met").alias("met"), F.max("all_fans").alias("all_fans"), (F.min("met") == 0).alias("single"))
     # of the fans left out, only the first movie's can be one of both
     left_out = fans.select(F.col("movie_id").alias("similar_id"), F.col("reviewer_id").alias("top_fan"), F.lit(1).alias("left_out"))

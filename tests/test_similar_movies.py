@@ -46,3 +46,9 @@ def test_ratings_without_reviewer_or_movie(spark):
     found = similar.similar_movies(spark.createDataFrame(rows, RATINGS)).collect()
     assert {tuple(r) for r in found} == {(1, 1, 2, 2, 2 / 3), (2, 1, 1, 2, 2 / 3)}
     assert similar.similar_movies(spark.createDataFrame([], RATINGS)).count() == 0
+
+
+def test_pairs_are_dealt_out_to_all_tasks(spark):
+    fans = spark.createDataFrame([(m, r) for m in range(40) for r in (-1, m // 2, m // 3)], "movie_id long, reviewer_id long").distinct()
+    pairs = similar._pairs_to_compare(fans, 10)
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
